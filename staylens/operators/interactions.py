@@ -139,16 +139,17 @@ def neighbourhood_reviews_by_year(joined: DataFrame) -> DataFrame:
             .select("neighbourhood_id", "neighbourhood", "year", "reviews", "reviewers"))
 
 
-def approx_distinct_reviewers_by_neighbourhood(joined: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact review rows and HyperLogLog++ distinct reviewers per district.
+def approx_distinct_reviewers_by_neighbourhood(joined: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Exact review rows and sketched distinct reviewers per district.
 
-    Each task keeps one fixed-size sketch per district, so memory does not
-    grow with the number of reviewers.
+    Each task keeps one fixed-size HLL sketch per district, so memory does
+    not grow with the number of reviewers (relative error about 0.8%).
     """
     return (joined.groupBy("neighbourhood_id")
             .agg(F.first("neighbourhood").alias("neighbourhood"),
                  F.count(F.lit(1)).alias("reviews"),
-                 F.approx_count_distinct("reviewer_id", rsd).alias("reviewers"))
+                 F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("reviewer_id", lg_k)), F.lit(0))
+                 .cast("bigint").alias("reviewers"))
             .select("neighbourhood_id", "neighbourhood", "reviews", "reviewers"))
 
 
