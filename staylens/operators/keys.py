@@ -13,19 +13,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from staylens.operators.joins import fits_broadcast
+from staylens.session import checkpoint_root
+
+# Up to this many distinct values one ordered task is the cheapest way.
+SINGLE_TASK_LIMIT = 1_000_000
+
 # monotonically_increasing_id() puts the partition index above bit 33 and
 # the position inside the partition below it.
 _POSITION_BITS = 33
 
 
 def dense_rank_index(values: DataFrame, column: str, index_column: str,
-                     num_partitions: int | None = None) -> DataFrame:
+                     num_partitions: int | None = None,
+                     single_task_limit: int = SINGLE_TASK_LIMIT) -> DataFrame:
     """One row per distinct non-null ``column`` value with its 0-based rank.
 
     Ranks follow ascending order of the value (code-point order for text),
-    with no gaps: 0 .. n-1.
+    with no gaps: 0 .. n-1.  A proven-small set of values is ranked by one
+    ordered window; a larger one by range partitions and offsets.
     """
     distinct = values.select(column).where(F.col(column).isNotNull()).distinct()
+    if fits_broadcast(distinct, single_task_limit):
+        rank = F.row_number().over(Window.orderBy(F.col(column).asc())) - 1
+        return distinct.select(column, rank.cast("bigint").alias(index_column))
     if num_partitions is None:
         ordered = distinct.repartitionByRange(F.col(column).asc())
     else:
@@ -34,6 +45,11 @@ def dense_rank_index(values: DataFrame, column: str, index_column: str,
               .withColumn("_tag", F.monotonically_increasing_id())
               .withColumn("_part", F.shiftright("_tag", _POSITION_BITS))
               .withColumn("_pos", F.col("_tag").bitwiseAND((1 << _POSITION_BITS) - 1)))
+    # Both uses below must see the same range partitioning: a second range
+    # shuffle would sample its own bounds.  A reliable checkpoint fixes the
+    # tagged rows once, in the shared checkpoint folder.
+    checkpoint_root(values.sparkSession)
+    tagged = tagged.checkpoint(eager=True)
     # One row per partition: bounded by the partition count, not the data.
     offsets = (tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
                .withColumn("_offset", F.sum("_n").over(

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staylens.operators.joins import small_side
+from staylens.session import checkpoint_root
 
 
 def _running_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -49,7 +50,11 @@ def ranked_frequencies(df: DataFrame, value: str, group: Sequence[str]) -> DataF
     tagged = freq.repartitionByRange(*order).sortWithinPartitions(*order)
     schema = T.StructType(tagged.schema.fields + [T.StructField("_part", T.LongType()),
                                                   T.StructField("_end", T.LongType())])
-    local = tagged.mapInPandas(_running_counts, schema)
+    # The offsets and the rows must come from one range partitioning (a second
+    # range shuffle would sample its own bounds), so the running counts are
+    # written once to the shared checkpoint folder.
+    checkpoint_root(df.sparkSession)
+    local = tagged.mapInPandas(_running_counts, schema).checkpoint(eager=True)
     offsets = (local.groupBy("_part").agg(F.max("_end").alias("_t"))
                .withColumn("_off", F.coalesce(F.sum("_t").over(
                    Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
