@@ -20,7 +20,8 @@ def neighbourhood_keys(neighbourhoods: DataFrame) -> DataFrame:
     """(neighbourhood, neighbourhood_id): one dense 0-based id per distinct name.
 
     Ids follow ascending code-point order of the name; a name listed twice
-    gets one id.
+    gets one id.  A district list proven small comes back marked for
+    broadcast, so joins against it need no further size check.
     """
     return dense_rank_index(neighbourhoods, "neighbourhood", "neighbourhood_id")
 
@@ -36,10 +37,11 @@ def complete_reviews(reviews: DataFrame) -> DataFrame:
 def listing_neighbourhood_join(listings: DataFrame, keys: DataFrame) -> DataFrame:
     """Listings whose district is known, with the district id.
 
-    The key table has one row per name, so no listing is duplicated.
+    The key table has one row per name, so no listing is duplicated.  It is
+    broadcast when ``neighbourhood_keys`` proved it small.
     """
     return (listings.select("id", "host_id", "host_name", "neighbourhood")
-            .join(small_side(keys), "neighbourhood", "inner")
+            .join(keys, "neighbourhood", "inner")
             .select("id", "host_id", "host_name", "neighbourhood", "neighbourhood_id"))
 
 
@@ -97,8 +99,7 @@ def most_visited_names(ratings: DataFrame, names: DataFrame, keys: DataFrame,
     user are bounded by the number of districts, so the per-user ordering
     never holds more than that many rows.
     """
-    named = (ratings.join(small_side(keys.withColumnRenamed("neighbourhood_id", "item")),
-                          "item", "left")
+    named = (ratings.join(keys.withColumnRenamed("neighbourhood_id", "item"), "item", "left")
              .withColumn("name", F.coalesce("neighbourhood", F.lit(missing))))
     ranked = named.groupBy("user").agg(
         F.sort_array(F.collect_list(F.struct((-F.col("rating")).alias("neg_rating"),
@@ -157,9 +158,10 @@ def neighbourhood_market_summary(keys: DataFrame, listings: DataFrame, joined: D
     """One row per known district: listings, mean price, entire-home share, reviews, reviewers.
 
     Listings and reviews are aggregated per district before they meet the
-    district list, so only one row per district is joined.
+    district list, so only one row per district is joined; those aggregates
+    have no more rows than the district list itself.
     """
-    supply = (listings.join(small_side(keys), "neighbourhood", "inner")
+    supply = (listings.join(keys, "neighbourhood", "inner")
               .groupBy("neighbourhood_id")
               .agg(F.count(F.lit(1)).alias("listings"),
                    F.avg("price").alias("mean_price"),
@@ -168,8 +170,8 @@ def neighbourhood_market_summary(keys: DataFrame, listings: DataFrame, joined: D
     demand = joined.groupBy("neighbourhood_id").agg(
         F.count(F.lit(1)).alias("reviews"),
         F.count_distinct("reviewer_id").alias("reviewers"))
-    return (keys.join(small_side(supply), "neighbourhood_id", "left")
-            .join(small_side(demand), "neighbourhood_id", "left")
+    return (keys.join(supply, "neighbourhood_id", "left")
+            .join(demand, "neighbourhood_id", "left")
             .select("neighbourhood_id", "neighbourhood",
                     F.coalesce("listings", F.lit(0)).cast("bigint").alias("listings"),
                     "mean_price",

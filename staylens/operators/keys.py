@@ -1,7 +1,8 @@
 """Dense integer keys in sort order, computed without a global window.
 
-``row_number().over(Window.orderBy(...))`` pulls every row into one task.
-Instead the distinct values are range-partitioned and sorted inside each
+``row_number().over(Window.orderBy(...))`` pulls every row into one task,
+which is only right for a set of values proven small.  Beyond that the
+distinct values are range-partitioned and sorted inside each
 partition; each row's position inside its partition plus the number of rows
 in all earlier partitions is its global rank.  Only one row per partition
 travels to the single-task step, so the work stays spread out however many
@@ -35,8 +36,9 @@ def dense_rank_index(values: DataFrame, column: str, index_column: str,
     """
     distinct = values.select(column).where(F.col(column).isNotNull()).distinct()
     if fits_broadcast(distinct, single_task_limit):
+        # Proven small: one ordered task ranks it, and it may be broadcast.
         rank = F.row_number().over(Window.orderBy(F.col(column).asc())) - 1
-        return distinct.select(column, rank.cast("bigint").alias(index_column))
+        return F.broadcast(distinct.select(column, rank.cast("bigint").alias(index_column)))
     if num_partitions is None:
         ordered = distinct.repartitionByRange(F.col(column).asc())
     else:

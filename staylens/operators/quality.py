@@ -41,12 +41,14 @@ def unmatched_neighbourhoods(listings: DataFrame, neighbourhoods: DataFrame) ->
     and case ignored, which separates typing variants from unknown areas.
     """
     names = neighbourhoods.select("neighbourhood").where(F.col("neighbourhood").isNotNull()).distinct()
+    names = small_side(names)
     unmatched = (listings.select("neighbourhood")
-                 .join(small_side(names.withColumnRenamed("neighbourhood", "_n")),
+                 .join(names.withColumnRenamed("neighbourhood", "_n"),
                        F.col("neighbourhood") == F.col("_n"), "left_anti")
                  .groupBy("neighbourhood").agg(F.count(F.lit(1)).alias("listings")))
+    # One normalized form per name: no larger than the name list.
     loose = names.select(_normalized(F.col("neighbourhood")).alias("_key")).distinct()
-    return (unmatched.join(small_side(loose), _normalized(F.col("neighbourhood")) == F.col("_key"), "left")
+    return (unmatched.join(loose, _normalized(F.col("neighbourhood")) == F.col("_key"), "left")
             .select("neighbourhood", "listings",
                     (F.col("neighbourhood").isNotNull() & F.col("_key").isNotNull())
                     .alias("matches_ignoring_case_and_space")))

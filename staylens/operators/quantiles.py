@@ -22,10 +22,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from staylens.operators.joins import small_side
+from staylens.operators.joins import fits_broadcast, small_side
 from staylens.session import checkpoint_root
 
 
+# Up to this many distinct (group, value) pairs the built-in percentile
+# aggregate is used; its memory grows with the distinct values of a group.
+SMALL_FREQUENCIES = 1_000_000
+
+
 def _running_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     # Runs right after the range shuffle, so the task's partition index
     # orders the partitions by their value ranges.
@@ -67,10 +72,13 @@ def ranked_frequencies(df: DataFrame, value: str, group: Sequence[str]) -> DataF
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
-                    names: Sequence[str], group: Sequence[str] = ()) -> DataFrame:
+                    names: Sequence[str], group: Sequence[str] = (),
+                    single_buffer_limit: int = SMALL_FREQUENCIES) -> DataFrame:
     """One row per group with ``n`` and one column per quantile.
 
-    Null and NaN values are ignored; groups without values are absent.
+    Null and NaN values are ignored; groups without values are absent.  Up
+    to ``single_buffer_limit`` distinct (group, value) pairs the built-in
+    aggregate is used; beyond that the distributed rank selection.
     """
     group = list(group)
     keyed = df.select(*group, F.col(value).cast("double").alias("_v")).where(
@@ -78,6 +86,14 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
     if not group:
         keyed = keyed.withColumn("_all", F.lit(0))
         group = ["_all"]
+    freq = keyed.groupBy(*group, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    if fits_broadcast(freq, single_buffer_limit):
+        # Few distinct values: the built-in aggregate's buffer (one entry
+        # per distinct value of a group) is proven small.
+        exact = F.percentile("_v", [float(p) for p in probs], F.col("_c"))
+        out = (freq.groupBy(*group).agg(F.sum("_c").alias("n"), exact.alias("_q"))
+               .select(*group, "n", *[F.col("_q")[i].alias(name) for i, name in enumerate(names)]))
+        return out.drop("_all") if "_all" in group else out
     ranked = ranked_frequencies(keyed, "_v", group)
     sizes = ranked.groupBy(*group).agg(F.min("_start").alias("_g0"), F.sum("_c").alias("n"))
     wanted = F.array(*[F.struct(F.lit(i).alias("qi"), F.lit(float(p)).alias("q"))

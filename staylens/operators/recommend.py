@@ -13,7 +13,6 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylens.operators.joins import small_side
 from staylens.operators.keys import dense_rank_index
 
 RANK = 10
@@ -133,7 +132,7 @@ def named_recommendations(recommended: DataFrame, names: DataFrame, keys: DataFr
     whole run: today's date unless given.
     """
     ranked = recommended.select("user", F.posexplode("recommendations").alias("pos", "rec"))
-    named = (ranked.join(small_side(keys), F.col("rec.item") == F.col("neighbourhood_id"), "left")
+    named = (ranked.join(keys, F.col("rec.item") == F.col("neighbourhood_id"), "left")
              .select("user", "pos", F.coalesce("neighbourhood", F.lit(missing)).alias("name")))
     lists = named.groupBy("user").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("pos", "name"))), lambda s: s["name"])

@@ -35,7 +35,8 @@ def _numpy_quantiles(values, probs):
     return [float(np.quantile(v, p, method="linear")) for p in probs]
 
 
-def test_exact_quantiles_match_numpy_by_group(spark):
+@pytest.mark.parametrize("limit", [0, 1_000_000])
+def test_exact_quantiles_match_numpy_by_group(spark, limit):
     rng = np.random.default_rng(7)
     rows = []
     for g, n in (("small", 1), ("pair", 2), ("skewed", 4000), ("ties", 300)):
@@ -49,7 +50,8 @@ def test_exact_quantiles_match_numpy_by_group(spark):
     rows += [("skewed", None), ("ties", float("nan"))]
     df = spark.createDataFrame(rows, "g string, v double").repartition(6)
     probs = [0.0, 0.25, 0.5, 0.75, 1.0]
-    got = {r["g"]: r for r in exact_quantiles(df, "v", probs, ["a", "b", "c", "d", "e"], ["g"]).collect()}
+    got = {r["g"]: r for r in exact_quantiles(df, "v", probs, ["a", "b", "c", "d", "e"], ["g"],
+                                              single_buffer_limit=limit).collect()}
     for g in ("small", "pair", "skewed", "ties"):
         vals = [v for gg, v in rows if gg == g and v is not None and not np.isnan(v)]
         want = _numpy_quantiles(vals, probs)
@@ -57,8 +59,9 @@ def test_exact_quantiles_match_numpy_by_group(spark):
         assert [got[g][k] for k in "abcde"] == pytest.approx(want, rel=1e-12, abs=1e-12)
 
 
-def test_exact_quantiles_without_groups(spark):
+@pytest.mark.parametrize("limit", [0, 1_000_000])
+def test_exact_quantiles_without_groups(spark, limit):
     df = spark.range(1, 1001).select((F.col("id") * 3 % 101).cast("double").alias("x"))
-    row = exact_quantiles(df, "x", [0.1, 0.9], ["p10", "p90"]).first()
+    row = exact_quantiles(df, "x", [0.1, 0.9], ["p10", "p90"], single_buffer_limit=limit).first()
     want = _numpy_quantiles([i * 3 % 101 for i in range(1, 1001)], [0.1, 0.9])
     assert [row["p10"], row["p90"]] == pytest.approx(want)
