@@ -13,6 +13,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staylens.functions.labels import run_date as stamp
 from staylens.operators.keys import dense_rank_index
 
 RANK = 10
@@ -137,7 +138,7 @@ def named_recommendations(recommended: DataFrame, names: DataFrame, keys: DataFr
     lists = named.groupBy("user").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("pos", "name"))), lambda s: s["name"])
         .alias("neighbourhoodNames"))
-    date = F.lit(run_date) if run_date else F.date_format(F.current_date(), "yyyy-MM-dd")
+    date = stamp(run_date)
     return (lists.join(names.withColumnRenamed("reviewer_id", "user"), "user", "left")
             .select(F.col("user").alias("reviewerId"),
                     F.coalesce("reviewer_name", F.lit(missing)).alias("reviewerName"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylens.functions.labels import prefix_labels
 from staylens.operators.ingest import split_complete
 from staylens.session import checkpoint_root
 from staylens.sources import csv, files, tables
@@ -58,4 +59,4 @@ def people_teen_names(spark: SparkSession, json_path: str, parquet_path: str,
     if "age" not in stored.columns:
         stored = stored.withColumn("age", F.lit(None).cast("bigint"))
     teens = files.sql_over_view(spark, stored, view, TEEN_NAMES_STATEMENT.format(view=view))
-    return teens.select(F.concat(F.lit("Name: "), F.coalesce(F.col("name"), F.lit("null"))).alias("value"))
+    return teens.select(prefix_labels("name", "Name: ").alias("value"))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staylens.operators import interactions as inter
 from staylens.operators import recommend as rec
-from staylens.session import checkpoint_root
+from staylens.session import fresh_work_dir
 from staylens.sources import tables
 
 log = logging.getLogger(__name__)
@@ -100,7 +100,7 @@ def recommend_neighbourhoods(spark: SparkSession, listings: DataFrame, reviews:
 
 def guest_neighbourhood_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job over a table folder, writing under the shared checkpoint folder."""
-    root = f"{checkpoint_root(spark)}/recommender"
+    root = fresh_work_dir(spark, "recommender")
     result, mse = recommend_neighbourhoods(
         spark, tables.listings(spark, data_dir), tables.reviews(spark, data_dir),
         tables.neighbourhoods(spark, data_dir), f"{root}/model", f"{root}/recommendations")

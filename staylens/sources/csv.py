@@ -45,21 +45,23 @@ def write_records(df: DataFrame, path: str, mode: str = "errorifexists") -> None
      .csv(path))
 
 
-def read_typed(spark: SparkSession, path: str, schema: T.StructType,
-               multi_line: bool = True) -> tuple[DataFrame, DataFrame]:
+def read_typed(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True,
+               decide_on: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """(typed rows, malformed rows) of a CSV file read against a declared schema.
 
     Every field is read as text and cast with ``try_cast``; a row is
-    malformed when a present field does not cast.  Because the decision is
-    made on all declared columns at once, the kept rows do not change with
-    the columns a later step selects.  Malformed rows keep their raw text and
-    get a ``reason`` naming the first field that failed.
+    malformed when a present field of ``decide_on`` (all columns by default)
+    does not cast; other unreadable fields become null.  The decision is
+    made on those columns at once, so the kept rows do not change with the
+    columns a later step selects.  Malformed rows keep their raw text and get
+    a ``reason`` naming the first field that failed.
     """
     as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
     raw = read_records(spark, path, as_text, multi_line)
     casts = {f.name: F.col(f.name).try_cast(f.dataType) for f in schema.fields}
+    deciding = [f for f in schema.fields if decide_on is None or f.name in decide_on]
     bad_field = F.coalesce(*[F.when(F.col(f.name).isNotNull() & casts[f.name].isNull(), F.lit(f.name))
-                             for f in schema.fields], F.lit(None).cast("string"))
+                             for f in deciding], F.lit(None).cast("string"))
     flagged = raw.withColumn("_bad", bad_field)
     typed = flagged.where(F.col("_bad").isNull()).select(*[casts[f.name].alias(f.name) for f in schema.fields])
     malformed = flagged.where(F.col("_bad").isNotNull()).select(
