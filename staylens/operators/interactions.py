@@ -64,9 +64,8 @@ def reviewer_visit_counts(joined: DataFrame) -> DataFrame:
     A reviewer seen under two names gets two rows.  Counting is partial
     before the shuffle, so a very active reviewer costs one row per task.
     """
-    return (joined.groupBy("reviewer_id", "reviewer_name", "neighbourhood_id")
-            .agg(F.count(F.lit(1)).alias("count"), F.first("neighbourhood").alias("neighbourhood"))
-            .select("reviewer_id", "reviewer_name", "neighbourhood_id", "neighbourhood", "count"))
+    return (joined.groupBy("reviewer_id", "reviewer_name", "neighbourhood_id", "neighbourhood")
+            .agg(F.count(F.lit(1)).alias("count")))
 
 
 def neighbourhood_ratings(joined: DataFrame) -> DataFrame:
@@ -133,9 +132,8 @@ def neighbourhood_reviews_by_year(joined: DataFrame) -> DataFrame:
     """Complete reviews and distinct reviewers per district and calendar year."""
     dated = joined.select("neighbourhood_id", "neighbourhood", "reviewer_id",
                           F.year(parse_iso_date("date")).alias("year")).where(F.col("year").isNotNull())
-    return (dated.groupBy("neighbourhood_id", "year")
-            .agg(F.first("neighbourhood").alias("neighbourhood"),
-                 F.count(F.lit(1)).alias("reviews"),
+    return (dated.groupBy("neighbourhood_id", "neighbourhood", "year")
+            .agg(F.count(F.lit(1)).alias("reviews"),
                  F.count_distinct("reviewer_id").alias("reviewers"))
             .select("neighbourhood_id", "neighbourhood", "year", "reviews", "reviewers"))
 
@@ -146,9 +144,8 @@ def approx_distinct_reviewers_by_neighbourhood(joined: DataFrame, lg_k: int = 14
     Each task keeps one fixed-size HLL sketch per district, so memory does
     not grow with the number of reviewers (relative error about 0.8%).
     """
-    return (joined.groupBy("neighbourhood_id")
-            .agg(F.first("neighbourhood").alias("neighbourhood"),
-                 F.count(F.lit(1)).alias("reviews"),
+    return (joined.groupBy("neighbourhood_id", "neighbourhood")
+            .agg(F.count(F.lit(1)).alias("reviews"),
                  F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("reviewer_id", lg_k)), F.lit(0))
                  .cast("bigint").alias("reviewers"))
             .select("neighbourhood_id", "neighbourhood", "reviews", "reviewers"))

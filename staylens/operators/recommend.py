@@ -9,11 +9,17 @@ after scoring.  District ids are already dense.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from staylens.functions.labels import run_date as stamp
+from staylens.operators.joins import fits_broadcast
 from staylens.operators.keys import dense_rank_index
 
 RANK = 10
@@ -73,12 +79,54 @@ def squared_error(scored: DataFrame) -> DataFrame:
                       F.avg(F.pow(F.col("rating") - F.col("prediction"), 2)).alias("mse"))
 
 
-def top_k(model: ALSModel, index: DataFrame, k: int = TOP_K) -> DataFrame:
+# Item factor tables up to this many rows are broadcast to score users
+# locally; larger ones go through Spark ML's blockwise recommender.
+ITEM_BROADCAST_LIMIT = 100_000
+
+_RECS = T.ArrayType(T.StructType([T.StructField("item", T.LongType()),
+                                  T.StructField("rating", T.DoubleType())]))
+_SCORED = T.StructType([T.StructField("user_idx", T.IntegerType()),
+                        T.StructField("recommendations", _RECS)])
+
+
+def _score_partitions(items, k: int):
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ids, factors = items.value
+        kk = min(k, len(ids))
+        for batch in batches:
+            if not len(batch) or not kk:
+                continue
+            users = np.stack(batch["features"].to_numpy()).astype(np.float32)
+            scores = users @ factors.T
+            best = np.argpartition(-scores, kk - 1, axis=1)[:, :kk]
+            picked = np.take_along_axis(scores, best, axis=1)
+            order = np.lexsort((ids[best], -picked), axis=1)
+            best, picked = np.take_along_axis(best, order, axis=1), np.take_along_axis(picked, order, axis=1)
+            recs = [[{"item": int(ids[i]), "rating": float(v)} for i, v in zip(row_i, row_v)]
+                    for row_i, row_v in zip(best, picked)]
+            yield pd.DataFrame({"user_idx": batch["id"].astype("int32"), "recommendations": recs})
+    return score
+
+
+def top_k(model: ALSModel, index: DataFrame, k: int = TOP_K,
+          item_broadcast_limit: int = ITEM_BROADCAST_LIMIT) -> DataFrame:
     """(user, recommendations): the k best-scoring items per trained user, best first.
 
-    Items already rated are not excluded.  Scores are computed blockwise by
-    Spark ML; the index join maps guests back to their ids.
+    Items already rated are not excluded; ties go to the smaller item id.
+    When the item factors are proven small they are broadcast and every
+    partition of user factors is scored with one matrix product, with no
+    shuffle; otherwise Spark ML's blockwise ``recommendForAllUsers`` runs.
+    The index join maps guests back to their ids.
     """
+    items = model.itemFactors
+    if fits_broadcast(items, item_broadcast_limit):
+        rows = items.collect()
+        ids = np.array([r["id"] for r in rows], dtype=np.int64)
+        factors = np.array([r["features"] for r in rows], dtype=np.float32).reshape(len(rows), model.rank)
+        shared = items.sparkSession.sparkContext.broadcast((ids, factors))
+        recs = model.userFactors.mapInPandas(_score_partitions(shared, k), _SCORED)
+        return (recs.join(index, "user_idx")
+                .select(F.col("user").cast("bigint"), "recommendations"))
     recs = model.recommendForAllUsers(k)
     as_pairs = F.transform("recommendations", lambda r: F.struct(
         r["item_idx"].cast("bigint").alias("item"), r["rating"].cast("double").alias("rating")))

@@ -74,11 +74,23 @@ def _merge_summary(counts: pd.Series, batch: pd.Series, capacity: int) -> pd.Ser
     return merged
 
 
-def _frequent_words(capacity: int):
+# Tokens counted exactly before each merge into the summary; bounds the
+# task's memory and keeps the number of merges small.
+CHUNK_TOKENS = 1_000_000
+
+
+def _frequent_words(capacity: int, chunk: int = CHUNK_TOKENS):
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = pd.Series(dtype="int64")
+        pending, size = [], 0
         for batch in batches:
-            counts = _merge_summary(counts, batch["word"].value_counts(), capacity)
+            pending.append(batch["word"])
+            size += len(batch)
+            if size >= chunk:
+                counts = _merge_summary(counts, pd.concat(pending).value_counts(), capacity)
+                pending, size = [], 0
+        if pending:
+            counts = _merge_summary(counts, pd.concat(pending).value_counts(), capacity)
         if len(counts):
             yield pd.DataFrame({"word": counts.index.astype(str), "count": counts.values.astype("int64")})
     return summarize
@@ -88,7 +100,8 @@ def approx_top_words(words: DataFrame, k: int = 100, counters: int = SUMMARY_COU
     """Approximate top-k words in one pass with bounded memory per task.
 
     Every task keeps a Misra-Gries summary of at most ``counters`` words
-    over its token stream (vectorized over Arrow batches); the summaries are
+    over its token stream, folding in exact counts of token chunks
+    (vectorized, at most ``CHUNK_TOKENS`` at a time); the summaries are
     added up per word, a shuffle of at most ``counters`` rows per task.
     Counts never exceed the truth and undercount by at most
     total / (counters + 1).

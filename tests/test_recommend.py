@@ -54,11 +54,12 @@ def test_training_error_equals_recomputation(fitted):
     assert err["mse"] == pytest.approx(want, rel=1e-9)
 
 
-def test_top_k_equals_brute_force(fitted):
+@pytest.mark.parametrize("limit", [0, 100_000])
+def test_top_k_equals_brute_force(fitted, limit):
     ratings, index, _, model = fitted
     users, items = _factors(model)
     idx = {r["user"]: r["user_idx"] for r in index.collect()}
-    recs = rec.top_k(model, index, 5).collect()
+    recs = rec.top_k(model, index, 5, item_broadcast_limit=limit).collect()
     assert len(recs) == index.count()
     n_items = len(items)
     for r in recs[:300]:
