@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.dates import parse_iso_date
-from staylens.operators.joins import small_side
+from staylens.operators.joins import skew_split_join
 from staylens.operators.keys import dense_rank_index
 
 
@@ -50,10 +50,12 @@ def listing_review_join(listing_keys: DataFrame, reviews: DataFrame) -> DataFram
 
     Orphan reviews and unreviewed listings drop out; repeated review rows
     give repeated output rows.  The listing side is broadcast only when it is
-    proven small; otherwise this is a shuffle join on the listing id.
+    proven small; otherwise the few listings with a large share of the
+    reviews are joined through a broadcast of just those listings and the
+    rest through a shuffle join on the listing id.
     """
     r = complete_reviews(reviews).select("listing_id", "date", "reviewer_id", "reviewer_name")
-    joined = r.join(small_side(listing_keys), r["listing_id"] == listing_keys["id"], "inner")
+    joined = skew_split_join(r, listing_keys, "listing_id", "id")
     return joined.select("host_id", "host_name", "neighbourhood", "neighbourhood_id",
                          "listing_id", "date", "reviewer_id", "reviewer_name")
 

@@ -28,3 +28,54 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     tasks.
     """
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+
+
+# A key is hot when it holds at least this share of the sampled rows; there
+# can be at most 1 / HOT_SHARE hot keys.
+HOT_SHARE = 0.01
+SAMPLE_FRACTION = 0.01
+
+
+def hot_keys(fact: DataFrame, key: str, share: float = HOT_SHARE,
+             sample_fraction: float = SAMPLE_FRACTION, seed: int = 17) -> list:
+    """Keys holding at least ``share`` of a sample of ``fact``.
+
+    Reads only the key column.  The list has at most 1 / ``share`` entries,
+    so bringing it to the driver is bounded; it only decides how rows are
+    routed, never which rows are kept.
+    """
+    sample = fact.select(key).where(F.col(key).isNotNull()).sample(fraction=sample_fraction, seed=seed)
+    counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = sample.select(F.count(F.lit(1))).scalar()
+    rows = (counts.where(F.col("_n") >= F.lit(share) * total)
+            .orderBy(F.col("_n").desc()).limit(int(1 / share)).collect())
+    return [r[key] for r in rows]
+
+
+def skew_split_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, how: str = "inner",
+                    max_rows: int = BROADCAST_ROW_LIMIT, hot: list | None = None) -> DataFrame:
+    """Joins a large fact table to a dimension whose key is unique, splitting hot keys.
+
+    A proven-small dimension is simply broadcast.  Otherwise rows of the few
+    hot keys (one listing may hold a third of all reviews) are joined to a
+    broadcast of just those dimension rows, with no shuffle, and all other
+    rows go through a shuffle join where no partition carries a hot key.
+    ``how`` is ``inner``, ``left`` or ``left_anti``; the result is the same
+    as the plain join.
+    """
+    if fits_broadcast(dim, max_rows):
+        return fact.join(F.broadcast(dim), fact[fact_key] == dim[dim_key], how)
+    if fact.isStreaming:
+        # A stream cannot be sampled ahead; adaptive execution splits skew
+        # inside each micro-batch instead.
+        return fact.join(dim, fact[fact_key] == dim[dim_key], how)
+    hot = hot_keys(fact, fact_key) if hot is None else hot
+    if not hot:
+        return fact.join(dim, fact[fact_key] == dim[dim_key], how)
+    is_hot = F.col(fact_key).isin(hot)
+    hot_fact = fact.where(is_hot)
+    cold_fact = fact.where(F.col(fact_key).isNull() | ~is_hot)
+    hot_dim = dim.where(F.col(dim_key).isin(hot))
+    joined_hot = hot_fact.join(F.broadcast(hot_dim), hot_fact[fact_key] == hot_dim[dim_key], how)
+    joined_cold = cold_fact.join(dim, cold_fact[fact_key] == dim[dim_key], how)
+    return joined_hot.unionByName(joined_cold)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.dates import parse_iso_date
-from staylens.operators.joins import small_side
+from staylens.operators.joins import skew_split_join, small_side
 
 # Trims Unicode white space at both ends.
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
@@ -15,10 +15,12 @@ _EDGE_SPACE = r"(?U)^\s+|\s+$"
 def orphan_reviews(reviews: DataFrame, listings: DataFrame) -> DataFrame:
     """Reviews whose listing id is in no listing row; repeated rows repeat.
 
-    A left anti join: only listing ids are read from the listings side.
+    A left anti join that reads only listing ids from the listings side;
+    listings with a large share of the reviews are split off so that no
+    shuffle partition carries them.
     """
     ids = listings.select(F.col("id").alias("_lid"))
-    return (reviews.join(small_side(ids), reviews["listing_id"] == F.col("_lid"), "left_anti")
+    return (skew_split_join(reviews, ids, "listing_id", "_lid", "left_anti")
             .select("listing_id", "id", "date", "reviewer_id"))
 
 
