@@ -116,3 +116,18 @@ def occupancy_by_neighbourhood_year(details: DataFrame, reviews: DataFrame,
     return _occupancy(joined, nights_per_booking, days).select(
         "neighbourhood", "year", "listings", "total_listings", "reviews", "bookings",
         "booked_nights", "available_nights", "occupancy_rate")
+
+
+def district_price_trend(details: DataFrame) -> DataFrame:
+    """Listings and mean detail-file price per district and host join year.
+
+    Shows whether districts whose hosts joined later list dearer stays;
+    unreadable prices are left out of the mean but the listing is counted.
+    """
+    return (details.select(F.col("neighbourhood_cleansed").alias("neighbourhood"),
+                           F.year(parse_iso_date("host_since")).alias("year"),
+                           parse_money("price").alias("price"))
+            .where(F.col("year").isNotNull())
+            .groupBy("neighbourhood", "year")
+            .agg(F.count(F.lit(1)).alias("listings"), F.count("price").alias("priced"),
+                 F.avg("price").alias("mean_price")))

@@ -105,3 +105,20 @@ def host_portfolio(listings: DataFrame) -> DataFrame:
         F.count_distinct("neighbourhood").alias("districts"),
         F.avg("price").alias("mean_price"),
         F.max("calculated_host_listings_count").alias("reported_listings"))
+
+
+def host_concentration(listings: DataFrame, keys: DataFrame) -> DataFrame:
+    """Per known district: listings, hosts, multi-listing hosts and the largest host's share.
+
+    Listings are counted per (district, host) first, with partial counts
+    before the shuffle, so a host company with thousands of listings costs
+    one row per task; the district step then sees one row per host.
+    """
+    per_host = (listings.join(keys, "neighbourhood", "inner")
+                .groupBy("neighbourhood_id", "neighbourhood", "host_id")
+                .agg(F.count(F.lit(1)).alias("n")))
+    return (per_host.groupBy("neighbourhood_id", "neighbourhood")
+            .agg(F.sum("n").cast("bigint").alias("listings"), F.count(F.lit(1)).alias("hosts"),
+                 F.count_if(F.col("n") > 1).alias("multi_listing_hosts"),
+                 F.max("n").alias("largest_host_listings"))
+            .withColumn("largest_host_share", 100.0 * F.col("largest_host_listings") / F.col("listings")))

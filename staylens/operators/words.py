@@ -11,10 +11,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from staylens.functions.dates import parse_iso_date
 from staylens.functions.text import DIGITS_ONLY, STOP_WORDS, whitespace_tokens, word_runs
 from staylens.operators.rankings import top_k
 
@@ -109,3 +110,39 @@ def approx_top_words(words: DataFrame, k: int = 100, counters: int = SUMMARY_COU
     summaries = words.select("word").mapInPandas(_frequent_words(counters), _SUMMARY_SCHEMA)
     merged = summaries.groupBy("word").agg(F.sum("count").cast("bigint").alias("count"))
     return merged.orderBy(F.col("count").desc(), F.col("word").asc()).limit(k)
+
+
+# Writing systems recognised in comments, tested in this order.
+SCRIPTS = (
+    ("Hangul", r"\p{IsHangul}"),
+    ("Kana", r"[\p{IsHiragana}\p{IsKatakana}]"),
+    ("Han", r"\p{IsHan}"),
+    ("Latin", r"\p{IsLatin}"),
+)
+
+
+def comment_script(c: str = "comments"):
+    """The first writing system of ``SCRIPTS`` found in the text, else ``Other``.
+
+    Korean text carries Hangul, Japanese text kana, Chinese text Han
+    characters without kana, and English Latin letters; bare numbers,
+    punctuation and empty text are ``Other``.
+    """
+    expr = F.lit("Other")
+    for name, pattern in reversed(SCRIPTS):
+        expr = F.when(F.col(c).rlike(pattern), F.lit(name)).otherwise(expr)
+    return expr
+
+
+def review_script_mix(reviews: DataFrame) -> DataFrame:
+    """(year, script, reviews, percent): writing systems of dated comments per year.
+
+    The share within a year is a window over the aggregated (year, script)
+    rows only.
+    """
+    counted = (reviews.where(F.col("comments").isNotNull())
+               .select(F.year(parse_iso_date("date")).alias("year"), comment_script().alias("script"))
+               .where(F.col("year").isNotNull())
+               .groupBy("year", "script").agg(F.count(F.lit(1)).alias("reviews")))
+    return counted.withColumn("percent", 100.0 * F.col("reviews") / F.sum("reviews").over(
+        Window.partitionBy("year")))

@@ -53,3 +53,8 @@ def occupancy_by_neighbourhood_year(spark: SparkSession, data_dir: str) -> DataF
     """The yearly occupancy estimate per district."""
     return ops.occupancy_by_neighbourhood_year(tables.listing_details(spark, data_dir),
                                                tables.reviews(spark, data_dir))
+
+
+def district_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean detail price per district and host join year."""
+    return ops.district_price_trend(tables.listing_details(spark, data_dir))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.operators import rankings as ops
+from staylens.operators.interactions import neighbourhood_keys
 from staylens.sources import tables
 
 
@@ -67,3 +68,9 @@ def most_reviewed_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def host_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per host: listings, districts, mean price and the reported count."""
     return ops.host_portfolio(tables.listings(spark, data_dir))
+
+
+def host_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How concentrated listings are among hosts, per known district."""
+    keys = neighbourhood_keys(tables.neighbourhoods(spark, data_dir))
+    return ops.host_concentration(tables.listings(spark, data_dir), keys)
