@@ -160,31 +160,31 @@ def approx_describe_numeric(df: DataFrame, cols: Sequence[str] | None = None,
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """Pearson r for every ordered pair of numeric columns, in one aggregation.
+    """Pearson r for every ordered pair of numeric columns.
 
-    Each pair uses the rows where both values are present.  r is null when
-    fewer than two such rows exist or either column is constant over them;
-    the diagonal is 1 where defined.
+    Each row emits one (pair, y, x) entry per column pair where both values
+    are present, and one small aggregation per pair follows; this keeps the
+    work inside generated code, unlike one aggregation with an aggregate per
+    pair.  r is null when fewer than two rows have both values or either
+    column is constant over them; the diagonal is 1 where defined.
     """
     cols = list(cols or numeric_columns(df))
-    values = df.select(*[_present(df, c).cast("double").alias(f"v{i}") for i, c in enumerate(cols)])
-    aggs = []
+    values = [_present(df, c).cast("double") for c in cols]
     pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    for i, j in pairs:
-        y, x = F.col(f"v{i}"), F.col(f"v{j}")
-        aggs += [F.regr_count(y, x).alias(f"n_{i}_{j}"), F.regr_sxy(y, x).alias(f"sxy_{i}_{j}"),
-                 F.regr_sxx(y, x).alias(f"sxx_{i}_{j}"), F.regr_syy(y, x).alias(f"syy_{i}_{j}")]
-    row = values.agg(*aggs)
-    entries = []
-    for i, j in pairs:
-        n, sxy, sxx, syy = (F.col(f"{k}_{i}_{j}") for k in ("n", "sxy", "sxx", "syy"))
-        defined = (n >= 2) & (sxx > 0) & (syy > 0)
-        r = F.when(defined, F.lit(1.0) if i == j else sxy / F.sqrt(sxx * syy))
-        entries.append(F.struct(F.lit(cols[i]).alias("column_a"), F.lit(cols[j]).alias("column_b"), r.alias("r")))
-        if i != j:
-            entries.append(F.struct(F.lit(cols[j]).alias("column_a"), F.lit(cols[i]).alias("column_b"),
-                                    r.alias("r")))
-    return row.select(F.inline(F.array(*entries)))
+    entries = F.array(*[F.struct(F.lit(p).alias("pair"), values[i].alias("y"), values[j].alias("x"))
+                        for p, (i, j) in enumerate(pairs)])
+    both = df.select(F.inline(entries)).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    sums = both.groupBy("pair").agg(F.count(F.lit(1)).alias("n"), F.regr_sxy("y", "x").alias("sxy"),
+                                    F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"))
+    names = F.array(*[F.struct(F.lit(p).alias("pair"), F.lit(cols[i]).alias("a"), F.lit(cols[j]).alias("b"))
+                      for p, (i, j) in enumerate(pairs)])
+    every_pair = df.sparkSession.range(1).select(F.inline(names))
+    defined = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    r = F.when(defined & (F.col("a") == F.col("b")), F.lit(1.0)).when(
+        defined, F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
+    scored = every_pair.join(F.broadcast(sums), "pair", "left").select("a", "b", r.alias("r"))
+    mirrored = scored.where(F.col("a") != F.col("b")).select(F.col("b").alias("a"), F.col("a").alias("b"), "r")
+    return scored.unionByName(mirrored).select(F.col("a").alias("column_a"), F.col("b").alias("column_b"), "r")
 
 
 def key_audit(reviews: DataFrame, key: str = "reviewer_id", name: str = "reviewer_name") -> DataFrame:

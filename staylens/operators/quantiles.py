@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark import TaskContext
+from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,14 +43,16 @@ def _running_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch.assign(_part=part, _end=ends.astype("int64"))
 
 
-def ranked_frequencies(df: DataFrame, value: str, group: Sequence[str]) -> DataFrame:
+def ranked_frequencies(df: DataFrame, value: str, group: Sequence[str], counted: bool = False) -> DataFrame:
     """Distinct (group, value) pairs with the global rank range they occupy.
 
     ``_start`` (inclusive) and ``_end`` (exclusive) count rows in ascending
     (group, value) order across the whole input; ``_g0`` is where the group
-    starts, so ``_start - _g0`` is the rank inside the group.
+    starts, so ``_start - _g0`` is the rank inside the group.  With
+    ``counted`` the input already holds one row per pair with its count
+    ``_c``.
     """
-    freq = (df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c")))
+    freq = df if counted else df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
     order = [F.col(g).asc_nulls_first() for g in group] + [F.col(value).asc()]
     tagged = freq.repartitionByRange(*order).sortWithinPartitions(*order)
     schema = T.StructType(tagged.schema.fields + [T.StructField("_part", T.LongType()),
@@ -86,7 +88,9 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
     if not group:
         keyed = keyed.withColumn("_all", F.lit(0))
         group = ["_all"]
-    freq = keyed.groupBy(*group, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    # Kept for the size check and the path that follows.
+    freq = (keyed.groupBy(*group, "_v").agg(F.count(F.lit(1)).alias("_c"))
+            .persist(StorageLevel.MEMORY_AND_DISK))
     if fits_broadcast(freq, single_buffer_limit):
         # Few distinct values: the built-in aggregate's buffer (one entry
         # per distinct value of a group) is proven small.
@@ -94,7 +98,8 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
         out = (freq.groupBy(*group).agg(F.sum("_c").alias("n"), exact.alias("_q"))
                .select(*group, "n", *[F.col("_q")[i].alias(name) for i, name in enumerate(names)]))
         return out.drop("_all") if "_all" in group else out
-    ranked = ranked_frequencies(keyed, "_v", group)
+    ranked = ranked_frequencies(freq, "_v", group, counted=True)
+    freq.unpersist()
     sizes = ranked.groupBy(*group).agg(F.min("_start").alias("_g0"), F.sum("_c").alias("n"))
     wanted = F.array(*[F.struct(F.lit(i).alias("qi"), F.lit(float(p)).alias("q"))
                        for i, p in enumerate(probs)])
