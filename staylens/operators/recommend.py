@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from staylens.functions.labels import run_date as stamp
 from staylens.operators.joins import fits_broadcast
 from staylens.operators.keys import dense_rank_index
+from staylens.session import checkpoint_root
 
 RANK = 10
 MAX_ITER = 3
@@ -158,7 +159,10 @@ def holdout_error(ratings: DataFrame, seed: int = SEED, test_fraction: float = T
     """
     split = holdout_split(ratings, seed, test_fraction)
     index = user_index(split)
-    indexed = indexed_ratings(split, index).withColumn("split", split_flag(seed, test_fraction))
+    # Fit, scoring and counts all read the split ratings: write them once.
+    checkpoint_root(ratings.sparkSession)
+    indexed = (indexed_ratings(split, index).withColumn("split", split_flag(seed, test_fraction))
+               .checkpoint(eager=True))
     train = indexed.where(F.col("split") == "train")
     model = fit(train.drop("split"), seed=seed, **params)
     scored = model.transform(indexed).withColumn("se", F.pow(F.col("rating") - F.col("prediction"), 2))

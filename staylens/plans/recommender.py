@@ -32,9 +32,11 @@ def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fitted(spark: SparkSession, data_dir: str):
+    # The fit caches its own rating blocks; the guest index is deterministic,
+    # so the scoring step may recompute it.
     ratings = _ratings(spark, data_dir)
-    index = rec.user_index(ratings).persist(StorageLevel.MEMORY_AND_DISK)
-    indexed = rec.indexed_ratings(ratings, index).persist(StorageLevel.MEMORY_AND_DISK)
+    index = rec.user_index(ratings)
+    indexed = rec.indexed_ratings(ratings, index)
     model = rec.fit(indexed)
     return model, index, indexed
 
@@ -64,7 +66,7 @@ def ratings_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def als_holdout_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and held-out error of a fit on the training share."""
-    return rec.holdout_error(_ratings(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK))
+    return rec.holdout_error(_ratings(spark, data_dir))
 
 
 def recommend_neighbourhoods(spark: SparkSession, listings: DataFrame, reviews: DataFrame,
