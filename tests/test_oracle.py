@@ -10,7 +10,7 @@ import pytest
 
 from staylens.plans import (distributions, geo, ingest, interactions, market, profile, quality, rankings,
                             words)
-from staylens.plans.reference_sql import all_statements
+from staylens.plans.sql_statements import all_statements
 from tests.compare import assert_same, duck
 
 MODULES = (interactions, market, rankings, words, profile, distributions, geo, quality, ingest)

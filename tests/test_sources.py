@@ -71,6 +71,7 @@ def test_validated_load_quarantines_incomplete_rows(spark, odd_reviews, scratch_
 
 def test_people_job_selects_teenagers_by_sql(spark, scratch_dir):
     json_path = os.path.join(scratch_dir, "people.json")
+    # Made-up people: absent ages and names, edge ages 12/13/19, a repeat.
     with open(json_path, "w", encoding="utf-8") as f:
         for row in ({"name": "Michael"}, {"name": "Andy", "age": 30}, {"name": "Justin", "age": 19},
                     {"age": 13}, {"name": " Teen ", "age": 15}, {"name": "Kid", "age": 12},
