@@ -8,7 +8,7 @@ exactly (case and spaces matter).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.dates import parse_iso_date
@@ -96,18 +96,18 @@ def most_visited_names(ratings: DataFrame, names: DataFrame, keys: DataFrame,
     """Each user's ``k`` most-visited districts by name, highest rating first.
 
     Ties go to the name in ascending code-point order; a district id without
-    a name, or a user without a display name, gets ``missing``.  Ratings per
-    user are bounded by the number of districts, so the per-user ordering
-    never holds more than that many rows.
+    a name, or a user without a display name, gets ``missing``.  A ranking
+    window per user keeps k rows, so only those k are gathered into the
+    list.
     """
     named = (ratings.join(keys.withColumnRenamed("neighbourhood_id", "item"), "item", "left")
              .withColumn("name", F.coalesce("neighbourhood", F.lit(missing))))
-    ranked = named.groupBy("user").agg(
-        F.sort_array(F.collect_list(F.struct((-F.col("rating")).alias("neg_rating"),
-                                             F.col("name"))), asc=True).alias("visits"))
-    top = ranked.select("user", F.transform(F.slice("visits", 1, k), lambda v: v["name"])
-                        .alias("neighbourhoodNames"))
-    return (top.join(names.withColumnRenamed("reviewer_id", "user"), "user", "left")
+    by_user = Window.partitionBy("user").orderBy(F.col("rating").desc(), F.col("name").asc())
+    top = named.withColumn("pos", F.row_number().over(by_user)).where(F.col("pos") <= k)
+    lists = top.groupBy("user").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("pos", "name"))), lambda v: v["name"])
+        .alias("neighbourhoodNames"))
+    return (lists.join(names.withColumnRenamed("reviewer_id", "user"), "user", "left")
             .select(F.col("user").alias("reviewerId"),
                     F.coalesce("reviewer_name", F.lit(missing)).alias("reviewerName"),
                     "neighbourhoodNames"))

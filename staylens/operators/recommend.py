@@ -63,7 +63,17 @@ def als(rank: int = RANK, max_iter: int = MAX_ITER, reg_param: float = REG_PARAM
     return estimator
 
 
+def default_blocks(indexed: DataFrame) -> int:
+    """Factor blocks that follow the cluster's parallelism, between 10 and 1,000.
+
+    Spark ML's fixed default of 10 blocks would cap every iteration at ten
+    tasks however large the cluster is.
+    """
+    return max(10, min(1000, indexed.sparkSession.sparkContext.defaultParallelism))
+
+
 def fit(indexed: DataFrame, **params) -> ALSModel:
+    params.setdefault("num_blocks", default_blocks(indexed))
     return als(**params).fit(indexed)
 
 
