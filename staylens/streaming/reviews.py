@@ -47,24 +47,43 @@ def yearly_updates(reviews: DataFrame, bookings_per_review: int = BOOKINGS_PER_R
 
 
 def _start(updates: DataFrame, sink, checkpoint_dir: str, available_now: bool,
-           output_mode: str = "update") -> StreamingQuery:
+           output_mode: str = "update", state_partitions: int | None = None) -> StreamingQuery:
+    """Starts the query; ``state_partitions`` sizes the state store on a first start.
+
+    The number of state partitions is fixed in the checkpoint by the first
+    run and should follow the state's size, not the batch shuffle setting.
+    The query takes its settings when it starts, so the session's own
+    setting is restored right after.
+    """
     writer = (updates.writeStream.outputMode(output_mode).foreachBatch(sink)
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    if not state_partitions:
+        return writer.start()
+    conf = updates.sparkSession.conf
+    previous = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def start_visit_counts(reviews: DataFrame, listing_keys: DataFrame, output_dir: str, checkpoint_dir: str,
-                       available_now: bool = False) -> StreamingQuery:
+                       available_now: bool = False, state_partitions: int | None = None) -> StreamingQuery:
     """Keeps the visit-count table in ``output_dir`` current; read it with ``latest_rows``."""
     return _start(visit_count_updates(reviews, listing_keys), changelog_sink(output_dir),
-                  checkpoint_dir, available_now)
+                  checkpoint_dir, available_now, state_partitions=state_partitions)
 
 
 def start_yearly_counts(reviews: DataFrame, output_dir: str, checkpoint_dir: str,
-                        available_now: bool = False) -> StreamingQuery:
-    """Keeps the yearly review and booking table in ``output_dir`` current."""
-    return _start(yearly_updates(reviews), changelog_sink(output_dir), checkpoint_dir, available_now)
+                        available_now: bool = False, state_partitions: int | None = None) -> StreamingQuery:
+    """Keeps the yearly review and booking table in ``output_dir`` current.
+
+    One state row per year: a handful of state partitions is plenty.
+    """
+    return _start(yearly_updates(reviews), changelog_sink(output_dir), checkpoint_dir, available_now,
+                  state_partitions=state_partitions)
 
 
 def validation_sink(clean_dir: str, quarantine_dir: str):

@@ -45,7 +45,7 @@ def test_visit_count_stream_equals_batch(spark, odd_dir, scratch_dir):
 def test_yearly_stream_counts_late_rows(spark, odd_dir, scratch_dir):
     reviews = tables.reviews(spark, odd_dir)
     out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
-    _run(spark, reviews, scratch_dir, lambda s: streams.start_yearly_counts(s, out, ckpt, available_now=True),
+    _run(spark, reviews, scratch_dir, lambda s: streams.start_yearly_counts(s, out, ckpt, available_now=True, state_partitions=2),
          chunks=5, stop_after=3)
     got = {r["year"]: (r["reviews"], r["bookings"]) for r in latest_rows(spark, out, ["year"]).collect()}
     want = {r["year"]: (r["reviews"], r["bookings"]) for r in bookings_by_year(reviews).collect()}
