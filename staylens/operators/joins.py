@@ -78,4 +78,5 @@ def skew_split_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str
     hot_dim = dim.where(F.col(dim_key).isin(hot))
     joined_hot = hot_fact.join(F.broadcast(hot_dim), hot_fact[fact_key] == hot_dim[dim_key], how)
     joined_cold = cold_fact.join(dim, cold_fact[fact_key] == dim[dim_key], how)
-    return joined_hot.unionByName(joined_cold)
+    # Both halves have the same columns in the same order, duplicates included.
+    return joined_hot.union(joined_cold)

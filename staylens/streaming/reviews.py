@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -71,7 +72,13 @@ def _start(updates: DataFrame, sink, checkpoint_dir: str, available_now: bool,
 
 def start_visit_counts(reviews: DataFrame, listing_keys: DataFrame, output_dir: str, checkpoint_dir: str,
                        available_now: bool = False, state_partitions: int | None = None) -> StreamingQuery:
-    """Keeps the visit-count table in ``output_dir`` current; read it with ``latest_rows``."""
+    """Keeps the visit-count table in ``output_dir`` current; read it with ``latest_rows``.
+
+    The static listing-district table is cached for the life of the stream,
+    so micro-batches join against it without scanning and joining the
+    listing files again.
+    """
+    listing_keys = listing_keys.persist(StorageLevel.MEMORY_AND_DISK)
     return _start(visit_count_updates(reviews, listing_keys), changelog_sink(output_dir),
                   checkpoint_dir, available_now, state_partitions=state_partitions)
 

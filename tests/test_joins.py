@@ -33,3 +33,17 @@ def test_split_equals_plain_join(skewed, how):
     split = skew_split_join(facts, dim, "k", "dk", how, max_rows=10, hot=[1, 3])
     assert split.count() == plain.count()
     assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
+
+
+def test_split_path_on_review_tables(spark, odd_dir):
+    from staylens.operators import interactions as inter
+    from staylens.sources import tables
+    keys = inter.listing_neighbourhood_join(tables.listings(spark, odd_dir),
+                                            inter.neighbourhood_keys(tables.neighbourhoods(spark, odd_dir)))
+    reviews = tables.reviews(spark, odd_dir)
+    hot = hot_keys(reviews, "listing_id", share=0.05, sample_fraction=0.5)
+    assert hot, "the busiest listing holds far more than 5% of the reviews"
+    split = skew_split_join(reviews, keys, "listing_id", "id", max_rows=10)
+    plain = reviews.join(keys, reviews["listing_id"] == keys["id"])
+    assert split.count() == plain.count()
+    assert split.exceptAll(plain).count() == 0
