@@ -16,6 +16,10 @@ from staylens.operators.joins import skew_split_join
 from staylens.operators.keys import dense_rank_index
 
 
+# Day number given to a missing or invalid date: before every real date.
+_NO_DATE = -(1 << 40)
+
+
 def neighbourhood_keys(neighbourhoods: DataFrame) -> DataFrame:
     """(neighbourhood, neighbourhood_id): one dense 0-based id per distinct name.
 
@@ -82,13 +86,15 @@ def reviewer_names(reviews: DataFrame) -> DataFrame:
 
     Dates are read strictly; null or invalid dates rank before every valid
     date.  Ties on date go to the greatest name in code-point order.  The
-    choice is an aggregate, so it is computed partially in every task.
+    reviews are first folded, by a hash aggregate, to the latest day of each
+    (reviewer, name) pair; only those few rows per reviewer reach the step
+    that keeps a name.
     """
-    r = complete_reviews(reviews).select(
-        "reviewer_id", "reviewer_name", parse_iso_date("date").alias("d"))
-    order = F.struct(F.col("d").isNotNull(), F.coalesce("d", F.lit("1970-01-01").cast("date")),
-                     F.col("reviewer_name"))
-    return r.groupBy("reviewer_id").agg(F.max_by("reviewer_name", order).alias("reviewer_name"))
+    day = F.coalesce(F.unix_date(parse_iso_date("date")).cast("bigint"), F.lit(_NO_DATE))
+    per_name = (complete_reviews(reviews).select("reviewer_id", "reviewer_name", day.alias("day"))
+                .groupBy("reviewer_id", "reviewer_name").agg(F.max("day").alias("day")))
+    return per_name.groupBy("reviewer_id").agg(
+        F.max_by("reviewer_name", F.struct("day", "reviewer_name")).alias("reviewer_name"))
 
 
 def most_visited_names(ratings: DataFrame, names: DataFrame, keys: DataFrame,
