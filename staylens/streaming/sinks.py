@@ -40,3 +40,14 @@ def appended_rows(spark: SparkSession, root: str) -> DataFrame:
     """All rows written by an append-only sink, without the batch id."""
     return spark.read.parquet(root).drop("batch_id")
 
+
+
+def compact(spark: SparkSession, root: str, keys: Sequence[str], snapshot_path: str) -> DataFrame:
+    """Writes the current table of a changelog as one new Parquet table.
+
+    Reading a changelog aggregates every batch written so far; a periodic
+    snapshot (written to a new path, never over the changelog) keeps reads
+    proportional to the table instead of its history.  Returns the snapshot.
+    """
+    latest_rows(spark, root, keys).write.mode("errorifexists").parquet(snapshot_path)
+    return spark.read.parquet(snapshot_path)

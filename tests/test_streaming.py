@@ -10,7 +10,7 @@ from staylens.operators import interactions as inter
 from staylens.operators.market import bookings_by_year
 from staylens.sources import tables
 from staylens.streaming import reviews as streams
-from staylens.streaming.sinks import appended_rows, latest_rows
+from staylens.streaming.sinks import appended_rows, compact, latest_rows
 
 
 def _deliver_in_chunks(spark, reviews, source, chunks):
@@ -50,6 +50,8 @@ def test_yearly_stream_counts_late_rows(spark, odd_dir, scratch_dir):
     got = {r["year"]: (r["reviews"], r["bookings"]) for r in latest_rows(spark, out, ["year"]).collect()}
     want = {r["year"]: (r["reviews"], r["bookings"]) for r in bookings_by_year(reviews).collect()}
     assert got == want
+    snapshot = compact(spark, out, ["year"], os.path.join(scratch_dir, "snapshot"))
+    assert {r["year"]: (r["reviews"], r["bookings"]) for r in snapshot.collect()} == want
 
 
 def test_validation_stream_is_exactly_once(spark, odd_dir, scratch_dir):
