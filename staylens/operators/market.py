@@ -21,6 +21,26 @@ NIGHTS_PER_BOOKING = 2
 DAYS_PER_YEAR = 365
 
 
+# Detail-file columns the market analysis keeps.
+DETAIL_COLUMNS = ["id", "neighbourhood", "neighbourhood_cleansed", "latitude", "longitude",
+                  "property_type", "room_type", "accommodates", "price", "host_since", "guests_included",
+                  "minimum_nights", "number_of_reviews", "review_scores_rating", "instant_bookable",
+                  "cancellation_policy"]
+
+
+def clean_details(details: DataFrame) -> DataFrame:
+    """The analysed detail columns present, price as a number and host_since as a date.
+
+    Unreadable money or date text becomes null instead of failing the job.
+    Columns a later step does not use are pruned by the optimizer, parsing
+    included.
+    """
+    cleaned = {"price": parse_money("price").alias("price"),
+               "host_since": parse_iso_date("host_since").alias("host_since")}
+    present = [c for c in DETAIL_COLUMNS if c in details.columns]
+    return details.select(*[cleaned.get(c, F.col(c)) for c in present])
+
+
 def clean_listing_prices(details: DataFrame) -> DataFrame:
     """(id, price): money text as a number, unreadable prices as null."""
     return details.select("id", parse_money("price").alias("price"))
@@ -39,7 +59,7 @@ def review_calendar_parts(reviews: DataFrame) -> DataFrame:
 
 def new_listings_by_year(details: DataFrame) -> DataFrame:
     """(year, listings): listings by the year their host joined; bad dates left out."""
-    years = details.select(F.year(parse_iso_date("host_since")).alias("year")).where(
+    years = clean_details(details).select(F.year("host_since").alias("year")).where(
         F.col("year").isNotNull())
     return years.groupBy("year").agg(F.count(F.lit(1)).alias("listings"))
 
