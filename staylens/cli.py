@@ -1,4 +1,4 @@
-"""Run a named job from the command line and write its result as Parquet.
+"""Run a named job from the command line and write its result as new Parquet.
 
     spark-submit -m staylens <job> <data_dir> <output_path>
     python -m staylens --list
@@ -36,7 +36,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="staylens", description="Run a rental-market job.")
     parser.add_argument("job", nargs="?", help="job name, see --list")
     parser.add_argument("data_dir", nargs="?", help="folder holding <table>.parquet data sets")
-    parser.add_argument("output", nargs="?", help="Parquet folder for the result (replaced)")
+    parser.add_argument("output", nargs="?", help="new Parquet folder for the result (must not exist)")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     available = jobs()
@@ -48,4 +48,4 @@ def main(argv: list[str] | None = None) -> None:
         parser.error("give a known job, a data folder and an output folder")
     from staylens.session import build_session
     spark = build_session(f"staylens-{args.job}")
-    available[args.job](spark, args.data_dir).write.mode("overwrite").parquet(args.output)
+    available[args.job](spark, args.data_dir).write.mode("errorifexists").parquet(args.output)

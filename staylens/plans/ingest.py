@@ -7,25 +7,25 @@ from pyspark.sql import functions as F
 
 from staylens.functions.labels import prefix_labels
 from staylens.operators.ingest import split_complete
-from staylens.session import checkpoint_root
+from staylens.session import fresh_work_dir
 from staylens.sources import csv, files, tables
 
 
 def load_validated_reviews(reviews: DataFrame, quarantine_path: str) -> DataFrame:
     """Complete reviews for the recommender; rejected rows written with a reason.
 
-    The quarantine is replaced on every run.  Rows are decided on the
-    declared columns, so counting and collecting the result agree whatever
-    a later step selects.
+    The quarantine goes to a new folder (the write fails if it exists).
+    Rows are decided on the declared columns, so counting and collecting the
+    result agree whatever a later step selects.
     """
     clean, rejected = split_complete(reviews)
-    files.write_parquet_replace(rejected, quarantine_path)
+    files.write_parquet_new(rejected, quarantine_path)
     return clean
 
 
 def reviews_load_validated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews table read with its declared schema, complete rows kept."""
-    quarantine = f"{checkpoint_root(spark)}/reviews_quarantine"
+    quarantine = f"{fresh_work_dir(spark, 'reviews-quarantine')}/quarantine"
     return load_validated_reviews(tables.reviews(spark, data_dir), quarantine)
 
 
@@ -33,10 +33,10 @@ def ingest_reviews_csv(spark: SparkSession, csv_path: str, parquet_path: str) ->
     """Raw reviews CSV (quoted multi-line comments) to a typed Parquet table.
 
     Reads with the declared review schema, never inferred; each record stays
-    whole.  Returns the Parquet table read back.
+    whole.  The Parquet folder must be new.  Returns the table read back.
     """
     typed = csv.read_records(spark, csv_path, tables.REVIEWS)
-    files.write_parquet_replace(typed, parquet_path)
+    files.write_parquet_new(typed, parquet_path)
     return files.read_parquet(spark, parquet_path)
 
 

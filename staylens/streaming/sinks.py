@@ -13,7 +13,11 @@ def batch_path(root: str, batch_id: int) -> str:
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Writes one micro-batch's rows; a replayed batch replaces its own folder only."""
+    """Writes one micro-batch's rows.
+
+    A replayed batch replaces only the folder this sink wrote for that same
+    batch id, which is what makes the sink idempotent.
+    """
     df.write.mode("overwrite").parquet(batch_path(root, batch_id))
 
 
