@@ -40,3 +40,15 @@ def test_profile_report_has_every_section(spark, odd_dir):
     sections = {r["section"] for r in report.listing_profile_report(spark, odd_dir).select("section").distinct().collect()}
     assert sections == {"overview", "missing", "statistics", "room_type_share", "top_neighbourhoods",
                         "cheapest_neighbourhoods", "priciest_listings", "top_name_words", "geo_density"}
+
+
+def test_no_job_plans_a_cross_join(spark, tiny_dir):
+    from staylens import cli
+    python_expected = {"approx_top_review_words"}
+    for name, job in cli.jobs().items():
+        if name.startswith(("als_", "top5_", "guest_")):
+            continue
+        plan = _plan(job(spark, tiny_dir))
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, name
+        if name not in python_expected:
+            assert "MapInPandas" not in plan and "EvalPython" not in plan, name
