@@ -14,8 +14,9 @@ BROADCAST_ROW_LIMIT = 1_000_000
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
     """True when ``df`` has at most ``max_rows`` rows.
 
-    Stops reading as soon as the limit is passed, so the check is cheap even
-    on a large side.
+    A limited count: every task stops after ``max_rows + 1`` rows of its
+    share, so a large side is only partly read.  It is evaluated when the
+    join is planned, once per decision.
     """
     return df.limit(max_rows + 1).count() <= max_rows
 
@@ -23,9 +24,8 @@ def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
 def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``df`` with a broadcast hint when it is proven small, unchanged otherwise.
 
-    Unchanged sides are joined by a shuffle join; adaptive execution still
-    splits a skewed key (one listing with a tenth of the reviews) across
-    tasks.
+    Unchanged sides are joined by a shuffle join; for joins where one key
+    can hold a large share of the rows use ``skew_split_join``.
     """
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
