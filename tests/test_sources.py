@@ -115,3 +115,14 @@ def test_boundaries_match_python_json(spark, odd_dir):
         assert r["polygons"] == polys
         assert r["n_points"] == sum(len(ring) for p in polys for ring in p)
     assert boundaries(shapes).where(F.col("polygons").isNull()).count() == 0
+
+
+def test_inferred_csv_types(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "summary.csv")
+    # Made-up summary rows: integer, decimal, text with a comma, missing value.
+    with open(path, "w", encoding="utf-8") as f:
+        f.write('id,price,name,reviews_per_month\n10,4000,"Cozy, quiet",0.18\n11,11000,flat,\n')
+    df = csv.read_inferred(spark, path)
+    types = dict(df.dtypes)
+    assert types["id"] == "int" and types["price"] == "int" and types["reviews_per_month"] == "double"
+    assert [r["name"] for r in df.orderBy("id").collect()] == ["Cozy, quiet", "flat"]
