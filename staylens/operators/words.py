@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from staylens.functions.dates import parse_iso_date
 from staylens.functions.text import DIGITS_ONLY, STOP_WORDS, whitespace_tokens, word_runs
+from staylens.operators.joins import skew_split_join
 from staylens.operators.rankings import top_k
 
 
@@ -146,3 +147,21 @@ def review_script_mix(reviews: DataFrame) -> DataFrame:
                .groupBy("year", "script").agg(F.count(F.lit(1)).alias("reviews")))
     return counted.withColumn("percent", 100.0 * F.col("reviews") / F.sum("reviews").over(
         Window.partitionBy("year")))
+
+
+def review_script_mix_by_district(reviews: DataFrame, listing_keys: DataFrame) -> DataFrame:
+    """(neighbourhood_id, neighbourhood, year, script, reviews, percent) over known districts.
+
+    Dated comments are joined to their listing's district through the
+    skew-aware join (a listing may hold a large share of the reviews); the
+    share within a district and year is a window over aggregated rows.
+    """
+    dated = (reviews.where(F.col("comments").isNotNull())
+             .select("listing_id", F.year(parse_iso_date("date")).alias("year"), comment_script().alias("script"))
+             .where(F.col("year").isNotNull()))
+    district = listing_keys.select(F.col("id").alias("_lid"), "neighbourhood_id", "neighbourhood")
+    joined = skew_split_join(dated, district, "listing_id", "_lid")
+    counted = (joined.groupBy("neighbourhood_id", "neighbourhood", "year", "script")
+               .agg(F.count(F.lit(1)).alias("reviews")))
+    return counted.withColumn("percent", 100.0 * F.col("reviews") / F.sum("reviews").over(
+        Window.partitionBy("neighbourhood_id", "year")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.operators import words as ops
+from staylens.operators.interactions import listing_neighbourhood_join, neighbourhood_keys
 from staylens.sources import tables
 
 
@@ -36,3 +37,10 @@ def approx_top_review_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_script_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writing systems of review comments per year: the guest mix over time."""
     return ops.review_script_mix(tables.reviews(spark, data_dir))
+
+
+def review_script_mix_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writing systems of review comments per known district and year."""
+    keys = neighbourhood_keys(tables.neighbourhoods(spark, data_dir))
+    listing_keys = listing_neighbourhood_join(tables.listings(spark, data_dir), keys)
+    return ops.review_script_mix_by_district(tables.reviews(spark, data_dir), listing_keys)
