@@ -11,3 +11,12 @@ jobs that read a folder of tables and return one result each.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# The few steps that run Python on executors (frequent-word summaries, exact
+# quantile running counts, district scoring) are shipped by value, so the
+# executors' Python workers need not have this package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
