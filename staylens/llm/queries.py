@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import bpe, simhash, token_records
+from staylens.llm import bpe, byte_string_dedup, passage_dedup, simhash, token_records
 from staylens.session import fresh_work_dir
 
 
@@ -41,3 +41,15 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Removes passages of 50 words that an earlier document has: words, words removed, digest of the rest."""
+    cut = passage_dedup.remove_repeated_passages(_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_byte_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Removes strings of 100 bytes that stand earlier in the corpus: sizes, stretches removed, digest of the rest."""
+    cut = byte_string_dedup.remove_repeated_strings(_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
