@@ -18,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staylens.llm.keys import keyed, original_id
 from staylens.llm.passage_dedup import covered
-from staylens.llm.repeats import keyed, original_id, repeated_runs
+from staylens.llm.repeats import repeated_runs
 from staylens.llm.storage import stored
 from staylens.llm.windows import BYTE_VALUES, Hasher
 

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import bpe, byte_string_dedup, passage_dedup, simhash, token_records
+from staylens.llm import bpe, byte_string_dedup, line_dedup, mixing, passage_dedup, simhash, token_records
+from staylens.llm.keys import original_id
 from staylens.session import fresh_work_dir
 
 
@@ -53,3 +54,16 @@ def repeated_byte_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Removes strings of 100 bytes that stand earlier in the corpus: sizes, stretches removed, digest of the rest."""
     cut = byte_string_dedup.remove_repeated_strings(_table(spark, data_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that stand earlier in the corpus, equal or one word apart."""
+    cut = line_dedup.remove_repeated_lines(_table(spark, data_dir, "documents"))
+    return cut.select(original_id(), "text", "n_lines", "n_removed")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the weighted mix of sources takes from each document, and for which output shards."""
+    mix = mixing.mix_documents(_table(spark, data_dir, "documents"))
+    return mix.select(original_id(), "size", "source_size", "target",
+                      (F.col("size") * F.size("shards")).alias("taken"), "shards")

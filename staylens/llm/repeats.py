@@ -17,28 +17,9 @@ from pyspark.sql import functions as F
 from staylens.llm.storage import stored
 from staylens.llm.windows import Texts
 
-#: Stands for a null ``doc_id``: before all others.
-NULL_ID = -(1 << 63)
-
 _RUN_SCHEMA = "anchor bigint, content bigint, doc bigint, copy int, start bigint, count int"
 
 
-def keyed(docs: DataFrame) -> DataFrame:
-    """``doc``, ``copy`` and ``text``: a key that joins can use, and the whole text (null: empty).
-
-    ``copy`` tells texts apart that share a ``doc_id``; rows with the same id
-    and text have the same key and so the same result.
-    """
-    text = F.coalesce("text", F.lit(""))
-    return docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NULL_ID)).alias("doc"),
-                       F.crc32(F.encode(text, "utf-8")).bitwiseAND(F.lit(0x7FFFFFFF)).cast("int").alias("copy"),
-                       text.alias("text"))
-
-
-def original_id(name: str = "doc"):
-    return F.when(F.col(name) != NULL_ID, F.col(name)).alias("doc_id")
-
-
 def _run_finder(window: int, gram: int, words: bool):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = Texts(window, words)
