@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import bpe, byte_string_dedup, line_dedup, mixing, passage_dedup, simhash, token_records
+from staylens.llm import bpe, byte_string_dedup, line_dedup, mixing, outliers, passage_dedup, simhash, token_records
 from staylens.llm.keys import original_id
 from staylens.session import fresh_work_dir
 
@@ -67,3 +67,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     mix = mixing.mix_documents(_table(spark, data_dir, "documents"))
     return mix.select(original_id(), "size", "source_size", "target",
                       (F.col("size") * F.size("shards")).alias("taken"), "shards")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics of every document and whether the quality rules keep it."""
+    return outliers.judge_documents(_table(spark, data_dir, "documents")).drop("lang", "source")

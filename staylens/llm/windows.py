@@ -124,32 +124,41 @@ class Texts:
         digest = hashlib.blake2b(word.strip(b" \t\n\v\f\r"), digest_size=8).digest()
         return np.frombuffer(digest, np.uint64)
 
-    def symbols(self, texts: list[bytes]):
-        """Yields ``symbols``, ``ends``, ``owners`` (text of each sequence) and ``bases`` (its first symbol)."""
+    def sequences(self, texts: list[bytes]):
+        """Yields ``symbols`` of whole texts, their ``ends`` and ``owners`` (text of each sequence).
+
+        A long text comes alone, with its bytes as they are if symbols are bytes.
+        """
         group, size = [], 0
         for number, text in enumerate(texts):
             if len(text) > _PIECE // 2:
                 symbols = self._long_text(text)
-                for base in range(0, len(symbols), _PIECE):
-                    own = symbols[base:base + _PIECE + self.window - 1]
-                    own = own if self.words else BYTE_VALUES[own]
-                    yield own, np.array([len(own)]), np.array([number]), np.array([base])
+                yield symbols, np.array([len(symbols)]), np.array([number])
                 continue
             if size + len(text) + 1 > _PIECE:
-                yield self._short([texts[i] for i in group], group)
+                yield *self._short([texts[i] for i in group]), np.array(group)
                 group, size = [], 0
             group.append(number)
             size += len(text) + 1
         if group:
-            yield self._short([texts[i] for i in group], group)
+            yield *self._short([texts[i] for i in group]), np.array(group)
+
+    def symbols(self, texts: list[bytes]):
+        """As ``sequences``, long texts in overlapping pieces; also ``bases``, where each sequence starts in its text."""
+        for symbols, ends, owners in self.sequences(texts):
+            if len(owners) > 1:
+                yield symbols, ends, owners, np.zeros(len(owners), np.int64)
+                continue
+            for base in range(0, len(symbols), _PIECE):
+                own = symbols[base:base + _PIECE + self.window - 1]
+                yield own if own.dtype == np.uint64 else BYTE_VALUES[own], np.array([len(own)]), owners, np.array([base])
 
-    def _short(self, texts: list[bytes], group: list[int]):
-        owners, bases = np.array(group), np.zeros(len(group), np.int64)
+    def _short(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         if not self.words:
-            return BYTE_VALUES[np.frombuffer(b"".join(texts), np.uint8)], np.cumsum([len(t) for t in texts]), owners, bases
+            return BYTE_VALUES[np.frombuffer(b"".join(texts), np.uint8)], np.cumsum([len(t) for t in texts])
         data = np.frombuffer(b" ".join(texts) + b" ", np.uint8)
         hashes, word_ends = self._word_hashes(data)
-        return hashes, np.searchsorted(word_ends, np.cumsum([len(t) + 1 for t in texts])), owners, bases
+        return hashes, np.searchsorted(word_ends, np.cumsum([len(t) + 1 for t in texts]))
 
     def runs(self, texts: list[bytes], gram: int) -> dict:
         """The runs of all windows of ``texts``, with ``text`` (its number) and ``start`` inside it."""
