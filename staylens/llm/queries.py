@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import bpe, byte_string_dedup, line_dedup, mixing, outliers, passage_dedup, simhash, token_records
+from staylens.llm import bpe, byte_string_dedup, embedding_dedup, line_dedup, mixing, outliers, passage_dedup
+from staylens.llm import simhash, token_records, toxicity
 from staylens.llm.keys import original_id
 from staylens.session import fresh_work_dir
 
@@ -72,3 +73,25 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics of every document and whether the quality rules keep it."""
     return outliers.judge_documents(_table(spark, data_dir, "documents")).drop("lang", "source")
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links between embeddings with a cosine of 0.9 or more, and the group each vector belongs to."""
+    return embedding_dedup.link_embeddings(_table(spark, data_dir, "embeddings"))
+
+
+def _held_out() -> Column:
+    """A fifth of all documents, whose labels only measure models and never train them."""
+    return F.crc32(F.encode(F.col("doc_id").cast("string"), "utf-8")) % 5 == 0
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _table(spark, data_dir, "labels").where(~_held_out())
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores every document for toxicity; a fifth of the labels is held out to measure the scores."""
+    documents = _table(spark, data_dir, "documents")
+    scores = toxicity.score(documents, toxicity.fit(documents, training_labels(spark, data_dir)))
+    return scores.select("doc_id", _held_out().alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
