@@ -28,27 +28,28 @@ def _place() -> Column:
 
 
 def _words(line: str) -> Column:
-    return F.filter(F.split(line, r"[ \t-\r]+"), lambda word: word != "")
+    """The words of a line that has any."""
+    return F.split(F.btrim(line, F.lit(" \t\n\v\f\r")), r"[ \t-\r]+")
 
 
-def _half_keys(words: Column, least: int) -> Column:
+def _half_keys(least: int) -> Column:
     """Hashes of a line's halves, as the shorter and as the longer line of a pair."""
-    n = F.size(words)
     keys = []
-    for shorter in (n, n - 1):
+    for shorter in (F.col("n"), F.col("n") - 1):
         half = F.floor(shorter / 2).cast("int")
-        rest = shorter - half
-        sides = (F.xxhash64(F.lit(0), shorter, F.slice(words, 1, F.greatest(half, F.lit(0)))),
-                 F.xxhash64(F.lit(1), shorter, F.slice(words, F.greatest(n - rest + 1, F.lit(1)),
-                                                       F.greatest(rest, F.lit(0)))))
-        keys += [F.when(shorter >= least, side) for side in sides]
+        first = F.xxhash64(F.lit(0), shorter, F.slice("words", 1, F.greatest(half, F.lit(0))))
+        second = F.xxhash64(F.lit(1), shorter, F.slice("words", F.greatest(F.col("n") - shorter + half + 1, F.lit(1)),
+                                                       F.greatest(shorter - half, F.lit(0))))
+        keys += [F.when(shorter >= least, F.struct(F.lit(is_first).alias("is_first"), key.alias("half")))
+                 for is_first, key in ((True, first), (False, second))]
     return F.array_compact(F.array(*keys))
 
 
 def _distinct_lines(lines: DataFrame, least: int) -> DataFrame:
     """Each different line once: its hashes, first place and half keys."""
-    with_keys = lines.withColumn("halves", _half_keys(_words("text"), least))
-    return with_keys.groupBy("h1", "h2").agg(F.min(F.struct(*_PLACE, "halves")).alias("first"))
+    words = lines.select(*_PLACE, "h1", "h2", _words("text").alias("words")).withColumn("n", F.size("words"))
+    keys = words.select(*_PLACE, "h1", "h2", _half_keys(least).alias("halves"))
+    return keys.groupBy("h1", "h2").agg(F.min(F.struct(*_PLACE, "halves")).alias("first"))
 
 
 def _without(words: Column, at: Column) -> Column:
@@ -60,17 +61,23 @@ def _without(words: Column, at: Column) -> Column:
 def _near_lines(candidates: DataFrame) -> DataFrame:
     """Places of candidate lines that have an earlier line within one word edit.
 
-    ``candidates`` has a place and ``words``.  Position-dependent word hashes
+    ``candidates`` has a place, ``words`` and whether another line has the same
+    first or second half, so that only words of the other half can differ.
+    Position-dependent word hashes
     combined by exclusive or give the hash of a line without its i-th word
     from running values, in one pass over the line.
     """
     in_line = Window.partitionBy(*_PLACE)
     so_far = in_line.orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    words = (candidates.select(*_PLACE, F.posexplode("words").alias("at", "word"))
+    words = (candidates.select(*_PLACE, "same_first", "same_second", F.size("words").alias("n"),
+                               F.posexplode("words").alias("at", "word"))
              .withColumn("here", F.xxhash64("word", "at")).withColumn("moved", F.xxhash64("word", F.col("at") - 1)))
     before = F.bit_xor("here").over(so_far).bitwiseXOR(F.col("here"))
     after = F.bit_xor("moved").over(in_line).bitwiseXOR(F.bit_xor("moved").over(so_far))
-    variants = words.select(_place().alias("place"), "at", before.bitwiseXOR(after).alias("variant"))
+    middle = F.col("n") / 2  # the halves of a pair of lines meet within one word of it
+    differs = (F.col("same_first") & (F.col("at") >= middle - 1)) | (F.col("same_second") & (F.col("at") <= middle + 1))
+    variants = (words.withColumn("variant", before.bitwiseXOR(after)).where(differs)
+                .select(_place().alias("place"), "at", "variant"))
     wholes = words.groupBy(*_PLACE).agg(F.bit_xor("here").alias("variant")).select(
         _place().alias("place"), F.lit(-1).alias("at"), "variant")
 
@@ -108,16 +115,20 @@ def remove_repeated_lines(docs: DataFrame, near_line_words: int = NEAR_LINE_WORD
              .join(distinct.select("h1", "h2", F.struct(*(f"first.{name}" for name in _PLACE)).alias("kept")), ["h1", "h2"])
              .where(F.col("place") > F.col("kept")).select("place.*"))
 
-    halves = distinct.select("first.*").select(*_PLACE, F.explode("halves").alias("half"))
+    halves = distinct.select("first.*").select(*_PLACE, F.inline("halves"))
     place_hash = F.xxhash64(*_PLACE)
     shared = (halves.groupBy("half").agg(F.min(place_hash).alias("_a"), F.max(place_hash).alias("_b"))
               .where("_a != _b").select("half"))
-    partners = halves.join(shared, "half").groupBy("doc", "copy").agg(F.collect_set("line").alias("wanted"))
+    partners = (halves.join(shared, "half").groupBy(*_PLACE)
+                .agg(F.bool_or("is_first").alias("same_first"), F.bool_or(~F.col("is_first")).alias("same_second"))
+                .groupBy("doc", "copy").agg(F.collect_list(F.struct("line", "same_first", "same_second")).alias("wanted")))
     all_lines = F.split("text", "\n")
-    candidates = (texts.join(partners, ["doc", "copy"])
-                  .select("doc", "copy", F.explode(F.transform("wanted", lambda at: F.struct(
-                      at.alias("line"), F.get(all_lines, at).alias("text")))).alias("own"))
-                  .select("doc", "copy", "own.line", _words("own.text").alias("words")).distinct())
+    # Rows that repeat a document have the same key; one of them is enough.
+    candidates = (texts.join(partners, ["doc", "copy"]).withColumn("all_lines", all_lines)
+                  .select("doc", "copy", F.explode(F.transform("wanted", lambda own: own.withField(
+                      "text", F.get("all_lines", own["line"])))).alias("own"))
+                  .select("doc", "copy", "own.*").withColumn("words", _words("text")).drop("text")
+                  .dropDuplicates(list(_PLACE)))
     near = _near_lines(stored(candidates, "candidate-lines"))
 
     gone = equal.union(near).groupBy("doc", "copy").agg(F.collect_set("line").alias("gone"))
