@@ -170,7 +170,8 @@ def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
     """``doc``, ``copy``, ``start``, ``count``: windows whose string also starts earlier in the corpus."""
     runs = repeated_runs(texts, window, min(_GRAM, window), words=False)
     place = F.struct("doc", "copy", "start")
-    blocks = runs.groupBy("anchor", "content").agg(F.min(place).alias("source"), F.first("count").alias("count"))
+    blocks = stored(runs.groupBy("anchor", "content").agg(F.min(place).alias("source"), F.first("count").alias("count")),
+                    "blocks")
     copied = (runs.join(blocks.drop("count"), ["anchor", "content"]).where(place > F.col("source"))
               .select("doc", "copy", "start", "count"))
     mixed = blocks.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from staylens.llm.keys import keyed, original_id
 from staylens.llm.repeats import repeated_runs
+from staylens.llm.storage import stored
 from staylens.llm.windows import Texts
 
 WINDOW_WORDS = 50
@@ -83,7 +84,7 @@ def _cutter(window: int):
 def duplicate_factors(texts: DataFrame, window: int) -> DataFrame:
     """``doc``, ``copy``, ``start``, ``count``: windows that also start in an earlier document."""
     runs = repeated_runs(texts, window, min(_GRAM, window), words=True)
-    blocks = runs.groupBy("anchor", "content").agg(F.min("doc").alias("source"))
+    blocks = stored(runs.groupBy("anchor", "content").agg(F.min("doc").alias("source")), "blocks")
     copied = (runs.join(blocks, ["anchor", "content"]).where(F.col("doc") > F.col("source"))
               .select("doc", "copy", "start", "count"))
     # Blocks that differ but have an anchor in common may agree in part.  The

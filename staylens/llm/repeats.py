@@ -40,7 +40,9 @@ def repeated_runs(keyed_docs: DataFrame, window: int, gram: int, words: bool) ->
 
     The anchors are counted with a partial sum before the shuffle and joined
     back, so that a passage in a third of all documents is split over tasks.
+    Spark splits a join's large partitions only if no aggregate stands between
+    shuffle and join, so the counts are written first.
     """
     runs = keyed_docs.mapInArrow(_run_finder(window, gram, words), _RUN_SCHEMA)
     shared = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    return stored(runs.join(shared, "anchor"), "runs")
+    return stored(runs.join(stored(shared, "anchors"), "anchor"), "runs")

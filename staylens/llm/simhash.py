@@ -73,13 +73,13 @@ def close_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
     ``prints`` holds each ``fingerprint`` once.  All of it is column
     expressions and one equi-join per grid cell.
     """
-    parts = max_bits // 2 + 1
+    parts = max(2, max_bits // 2 + 1)
     width = -(-FINGERPRINT_BITS // parts)
     width += width % 2
     cells, probes = [], []
     for part in range(parts):
         size = min(width, FINGERPRINT_BITS - part * width)
-        mask = (1 << size) - 1 if size < FINGERPRINT_BITS else -1
+        mask = (1 << size) - 1
         bits = F.shiftrightunsigned("fingerprint", part * width).bitwiseAND(F.lit(mask))
         # Each two-bit field becomes the number of its set bits: 0, 1 or 2.
         ones = bits - F.shiftrightunsigned(bits, 1).bitwiseAND(F.lit(0x5555555555555555 & mask))

@@ -1,9 +1,9 @@
 """Toxicity scores from a support vector machine with a subsequence string kernel.
 
 The kernel compares words by the three-letter subsequences they share, gaps
-allowed at a discount.  Characters that are no letters only make gaps, so an
-insult is still recognized with its letters pulled apart or with others put
-between them.  Labels say only which texts are toxic; character sequences that
+allowed at a discount, so an insult is still recognized with letters put between
+its own.  Other characters count for nothing, wherever they stand, and letters
+written apart also count as one word.  Labels say only which texts are toxic; character sequences that
 are far more common there tell which words of their sentences are to blame.
 Those words and words of clean sentences train the machine.
 
@@ -40,7 +40,7 @@ _LONGEST = 20  # letters per piece of a word; longer words are judged piece by p
 _GRAMS = (5, 6)
 _CODES = 48  # letters told apart; all others only make gaps
 _SPACED = re.compile(r"(?<!\S)\S(?: \S){2,}(?!\S)")
-_EDGE = ".,;:!?\"'()[]{}"
+_NO_LETTERS = re.compile(r"[\W_]+")
 
 
 def _words(text: str) -> list[str]:
@@ -50,7 +50,7 @@ def _words(text: str) -> list[str]:
 
 
 def _pieces(word: str) -> list[str]:
-    word = "^" + word.strip(_EDGE) + "$"
+    word = "^" + _NO_LETTERS.sub("", word) + "$"
     return [word[at:at + _LONGEST] for at in range(0, max(1, len(word) - _LONGEST // 2), _LONGEST // 2)] \
         if len(word) > _LONGEST else [word]
 
@@ -145,7 +145,7 @@ def _fit_evidence(measures: np.ndarray, toxic: np.ndarray) -> np.ndarray:
 
 
 def _grams(word: str) -> set[str]:
-    word = "^" + word.strip(_EDGE)
+    word = "^" + _NO_LETTERS.sub("", word)
     return {word[at:at + size] for size in _GRAMS for at in range(len(word) - size + 1)}
 
 
