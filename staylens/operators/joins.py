@@ -66,8 +66,8 @@ def skew_split_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str
     if fits_broadcast(dim, max_rows):
         return fact.join(F.broadcast(dim), fact[fact_key] == dim[dim_key], how)
     if fact.isStreaming:
-        # A stream cannot be sampled ahead; adaptive execution splits skew
-        # inside each micro-batch instead.
+        # A stream cannot be sampled ahead, so a busy key stays in one task of
+        # each micro-batch; keep batches small where one listing dominates.
         return fact.join(dim, fact[fact_key] == dim[dim_key], how)
     hot = hot_keys(fact, fact_key) if hot is None else hot
     if not hot:

@@ -11,7 +11,6 @@ values there are, and the result does not depend on how the ranges fell.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,10 +34,11 @@ def dense_rank_index(values: DataFrame, column: str, index_column: str,
     with no gaps: 0 .. n-1.  A proven-small set of values is ranked by one
     ordered window; a larger one by range partitions and offsets.
     """
-    # Kept for the size check and the ranking that follows, so the distinct
-    # values are computed once.
-    distinct = (values.select(column).where(F.col(column).isNotNull()).distinct()
-                .persist(StorageLevel.MEMORY_AND_DISK))
+    # Written for the size check and the ranking that follows, so the distinct
+    # values are computed once.  A checkpoint is new on every call; cached data
+    # would be found again by later calls, even when the files have changed.
+    checkpoint_root(values.sparkSession)
+    distinct = values.select(column).where(F.col(column).isNotNull()).distinct().checkpoint(eager=True)
     if fits_broadcast(distinct, single_task_limit):
         # Proven small: one ordered task ranks it, and it may be broadcast.
         rank = F.row_number().over(Window.orderBy(F.col(column).asc())) - 1
@@ -54,9 +54,7 @@ def dense_rank_index(values: DataFrame, column: str, index_column: str,
     # Both uses below must see the same range partitioning: a second range
     # shuffle would sample its own bounds.  A reliable checkpoint fixes the
     # tagged rows once, in the shared checkpoint folder.
-    checkpoint_root(values.sparkSession)
     tagged = tagged.checkpoint(eager=True)
-    distinct.unpersist()
     # One row per partition: bounded by the partition count, not the data.
     offsets = (tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
                .withColumn("_offset", F.sum("_n").over(

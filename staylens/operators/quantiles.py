@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark import StorageLevel, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -88,9 +88,9 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
     if not group:
         keyed = keyed.withColumn("_all", F.lit(0))
         group = ["_all"]
-    # Kept for the size check and the path that follows.
-    freq = (keyed.groupBy(*group, "_v").agg(F.count(F.lit(1)).alias("_c"))
-            .persist(StorageLevel.MEMORY_AND_DISK))
+    # Written anew on every call, for the size check and the path that follows.
+    checkpoint_root(df.sparkSession)
+    freq = keyed.groupBy(*group, "_v").agg(F.count(F.lit(1)).alias("_c")).checkpoint(eager=True)
     if fits_broadcast(freq, single_buffer_limit):
         # Few distinct values: the built-in aggregate's buffer (one entry
         # per distinct value of a group) is proven small.
@@ -99,7 +99,6 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
                .select(*group, "n", *[F.col("_q")[i].alias(name) for i, name in enumerate(names)]))
         return out.drop("_all") if "_all" in group else out
     ranked = ranked_frequencies(freq, "_v", group, counted=True)
-    freq.unpersist()
     sizes = ranked.groupBy(*group).agg(F.min("_start").alias("_g0"), F.sum("_c").alias("n"))
     wanted = F.array(*[F.struct(F.lit(i).alias("qi"), F.lit(float(p)).alias("q"))
                        for i, p in enumerate(probs)])

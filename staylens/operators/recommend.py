@@ -29,6 +29,7 @@ REG_PARAM = 0.01
 SEED = 42
 TOP_K = 5
 TEST_FRACTION = 0.2
+FACTOR_BLOCKS = 10
 
 _INT_MAX = 2**31 - 1
 
@@ -63,17 +64,13 @@ def als(rank: int = RANK, max_iter: int = MAX_ITER, reg_param: float = REG_PARAM
     return estimator
 
 
-def default_blocks(indexed: DataFrame) -> int:
-    """Factor blocks that follow the cluster's parallelism, between 10 and 1,000.
+def fit(indexed: DataFrame, **params) -> ALSModel:
+    """Fits the model; the number of factor blocks is part of it.
 
-    Spark ML's fixed default of 10 blocks would cap every iteration at ten
-    tasks however large the cluster is.
+    The starting factors depend on the blocks, so their number is a constant
+    and never follows the cluster.  Pass ``num_blocks`` to use more tasks.
     """
-    return max(10, min(1000, indexed.sparkSession.sparkContext.defaultParallelism))
-
-
-def fit(indexed: DataFrame, **params) -> ALSModel:
-    params.setdefault("num_blocks", default_blocks(indexed))
+    params.setdefault("num_blocks", FACTOR_BLOCKS)
     return als(**params).fit(indexed)
 
 
@@ -100,22 +97,37 @@ _SCORED = T.StructType([T.StructField("user_idx", T.IntegerType()),
                         T.StructField("recommendations", _RECS)])
 
 
+# Scores held at a time: users are taken in blocks of this many user-item pairs.
+SCORES_AT_ONCE = 4_000_000
+
+
+def best_items(scores: np.ndarray, k: int) -> np.ndarray:
+    """Columns of the ``k`` largest scores per row, best first, ties by smaller column."""
+    k = min(k, scores.shape[1])
+    least = np.partition(scores, -k, axis=1)[:, -k, None]
+    best = np.argpartition(scores, -k, axis=1)[:, -k:]
+    best = np.take_along_axis(best, np.lexsort((best, -np.take_along_axis(scores, best, axis=1)), axis=1), axis=1)
+    # Where more items reach the last place than fit, the cut was arbitrary.
+    for row in np.flatnonzero((scores >= least).sum(axis=1) > k):
+        best[row] = np.argsort(-scores[row], kind="stable")[:k]
+    return best
+
+
 def _score_partitions(items, k: int):
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids, factors = items.value
-        kk = min(k, len(ids))
+        if not len(ids):
+            return
+        block = max(1, SCORES_AT_ONCE // len(ids))
         for batch in batches:
-            if not len(batch) or not kk:
-                continue
-            users = np.stack(batch["features"].to_numpy()).astype(np.float32)
-            scores = users @ factors.T
-            best = np.argpartition(-scores, kk - 1, axis=1)[:, :kk]
-            picked = np.take_along_axis(scores, best, axis=1)
-            order = np.lexsort((ids[best], -picked), axis=1)
-            best, picked = np.take_along_axis(best, order, axis=1), np.take_along_axis(picked, order, axis=1)
-            recs = [[{"item": int(ids[i]), "rating": float(v)} for i, v in zip(row_i, row_v)]
-                    for row_i, row_v in zip(best, picked)]
-            yield pd.DataFrame({"user_idx": batch["id"].astype("int32"), "recommendations": recs})
+            for first in range(0, len(batch), block):
+                some = batch.iloc[first:first + block]
+                scores = np.stack(some["features"].to_numpy()).astype(np.float32) @ factors.T
+                best = best_items(scores, k)
+                picked = np.take_along_axis(scores, best, axis=1)
+                recs = [[{"item": int(ids[i]), "rating": float(v)} for i, v in zip(row_i, row_v)]
+                        for row_i, row_v in zip(best, picked)]
+                yield pd.DataFrame({"user_idx": some["id"].astype("int32"), "recommendations": recs})
     return score
 
 
@@ -131,7 +143,7 @@ def top_k(model: ALSModel, index: DataFrame, k: int = TOP_K,
     """
     items = model.itemFactors
     if fits_broadcast(items, item_broadcast_limit):
-        rows = items.collect()
+        rows = sorted(items.collect(), key=lambda row: row["id"])
         ids = np.array([r["id"] for r in rows], dtype=np.int64)
         factors = np.array([r["features"] for r in rows], dtype=np.float32).reshape(len(rows), model.rank)
         shared = items.sparkSession.sparkContext.broadcast((ids, factors))
@@ -186,6 +198,10 @@ def holdout_error(ratings: DataFrame, seed: int = SEED, test_fraction: float = T
                          "scored_rows", "train_mse", "test_mse")
 
 
+# Up to this many districts, names are looked up in a map.
+NAMED_IN_PLACE = 1_000
+
+
 def named_recommendations(recommended: DataFrame, names: DataFrame, keys: DataFrame,
                           run_date: str | None = None, missing: str = "empty") -> DataFrame:
     """(reviewerId, reviewerName, neighbourhoodNames, date) with scores dropped.
@@ -194,12 +210,19 @@ def named_recommendations(recommended: DataFrame, names: DataFrame, keys: DataFr
     id); guests take their display name.  ``run_date`` is one value for the
     whole run: today's date unless given.
     """
-    ranked = recommended.select("user", F.posexplode("recommendations").alias("pos", "rec"))
-    named = (ranked.join(keys, F.col("rec.item") == F.col("neighbourhood_id"), "left")
-             .select("user", "pos", F.coalesce("neighbourhood", F.lit(missing)).alias("name")))
-    lists = named.groupBy("user").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("pos", "name"))), lambda s: s["name"])
-        .alias("neighbourhoodNames"))
+    if fits_broadcast(keys, NAMED_IN_PLACE):
+        # Few districts: their names are one small map, and no list is taken apart.
+        pairs = [(row["neighbourhood_id"], row["neighbourhood"]) for row in keys.collect()]
+        by_id = F.create_map(*(F.lit(value) for pair in pairs for value in pair)) if pairs else None
+        lists = recommended.select("user", F.transform("recommendations", lambda rec: F.coalesce(
+            F.try_element_at(by_id, rec["item"]), F.lit(missing)) if pairs else F.lit(missing)).alias("neighbourhoodNames"))
+    else:
+        ranked = recommended.select("user", F.posexplode("recommendations").alias("pos", "rec"))
+        named = (ranked.join(keys, F.col("rec.item") == F.col("neighbourhood_id"), "left")
+                 .select("user", "pos", F.coalesce("neighbourhood", F.lit(missing)).alias("name")))
+        lists = named.groupBy("user").agg(
+            F.transform(F.array_sort(F.collect_list(F.struct("pos", "name"))), lambda s: s["name"])
+            .alias("neighbourhoodNames"))
     date = stamp(run_date)
     return (lists.join(names.withColumnRenamed("reviewer_id", "user"), "user", "left")
             .select(F.col("user").alias("reviewerId"),

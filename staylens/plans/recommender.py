@@ -11,14 +11,13 @@ from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.operators import interactions as inter
 from staylens.operators import recommend as rec
-from staylens.session import fresh_work_dir
-from staylens.sources import tables
+from staylens.session import checkpoint_root, fresh_work_dir
+from staylens.sources import csv, tables
 
 log = logging.getLogger(__name__)
 
@@ -32,9 +31,9 @@ def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fitted(spark: SparkSession, data_dir: str):
-    # The fit caches its own rating blocks; the guest index is deterministic,
-    # so the scoring step may recompute it.
-    ratings = _ratings(spark, data_dir)
+    # Written once: the guest index, the fit and the scoring all read them.
+    checkpoint_root(spark)
+    ratings = _ratings(spark, data_dir).checkpoint(eager=True)
     index = rec.user_index(ratings)
     indexed = rec.indexed_ratings(ratings, index)
     model = rec.fit(indexed)
@@ -66,7 +65,8 @@ def ratings_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def als_holdout_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and held-out error of a fit on the training share."""
-    return rec.holdout_error(_ratings(spark, data_dir))
+    checkpoint_root(spark)
+    return rec.holdout_error(_ratings(spark, data_dir).checkpoint(eager=True))
 
 
 def recommend_neighbourhoods(spark: SparkSession, listings: DataFrame, reviews: DataFrame,
@@ -78,25 +78,21 @@ def recommend_neighbourhoods(spark: SparkSession, listings: DataFrame, reviews:
     The model is saved to ``model_path`` and the result to ``output_path``,
     both replacing what was there, so reruns on the same paths succeed.
     """
-    keys = inter.neighbourhood_keys(neighbourhoods).persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_root(spark)
+    keys = inter.neighbourhood_keys(neighbourhoods)
     joined = inter.listing_review_join(inter.listing_neighbourhood_join(listings, keys), reviews)
-    ratings = inter.neighbourhood_ratings(joined)
-    index = rec.user_index(ratings).persist(StorageLevel.MEMORY_AND_DISK)
-    indexed = rec.indexed_ratings(ratings, index).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        model = rec.fit(indexed, seed=seed, **als_params)
-        error = rec.squared_error(rec.predictions(model, indexed)).first()
-        mse = error["mse"]
-        log.info("training mean squared error %s over %s ratings", mse, error["n_ratings"])
-        model.write().overwrite().save(model_path)
-        reloaded = ALSModel.load(model_path)
-        names = inter.reviewer_names(reviews)
-        result = rec.named_recommendations(rec.top_k(reloaded, index, k), names, keys, run_date)
-        result.write.mode("overwrite").parquet(output_path)
-    finally:
-        indexed.unpersist()
-        index.unpersist()
-        keys.unpersist()
+    ratings = inter.neighbourhood_ratings(joined).checkpoint(eager=True)
+    index = rec.user_index(ratings)
+    indexed = rec.indexed_ratings(ratings, index).checkpoint(eager=True)
+    model = rec.fit(indexed, seed=seed, **als_params)
+    error = rec.squared_error(rec.predictions(model, indexed)).first()
+    mse = error["mse"]
+    log.info("training mean squared error %s over %s ratings", mse, error["n_ratings"])
+    model.write().overwrite().save(model_path)
+    reloaded = ALSModel.load(model_path)
+    names = inter.reviewer_names(reviews)
+    result = rec.named_recommendations(rec.top_k(reloaded, index, k), names, keys, run_date)
+    result.write.mode("overwrite").parquet(output_path)
     return spark.read.parquet(output_path), mse
 
 
@@ -108,3 +104,11 @@ def guest_neighbourhood_recommendations(spark: SparkSession, data_dir: str) -> D
         tables.neighbourhoods(spark, data_dir), f"{root}/model", f"{root}/recommendations")
     print(f"training mean squared error: {mse}")
     return result
+
+
+def recommend_from_csv(spark: SparkSession, listings_csv: str, reviews_csv: str, neighbourhoods_csv: str,
+                       model_path: str, output_path: str, **options) -> tuple[DataFrame, float]:
+    """``recommend_neighbourhoods`` over the raw CSV files, read with declared schemas."""
+    return recommend_neighbourhoods(
+        spark, csv.read_records(spark, listings_csv, tables.LISTINGS), csv.read_records(spark, reviews_csv, tables.REVIEWS),
+        csv.read_records(spark, neighbourhoods_csv, tables.NEIGHBOURHOODS), model_path, output_path, **options)

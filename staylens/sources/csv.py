@@ -19,8 +19,21 @@ _NULL_MARKER = "\u0000"
 
 
 def read_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Header CSV with column types inferred from the data (a full extra pass)."""
-    return spark.read.option("header", True).option("inferSchema", True).csv(path)
+    """Header CSV with column types found from all values (a full extra pass).
+
+    A column of whole numbers is ``bigint``, one of numbers ``double``, anything
+    else, dates and money included, text as written.  Quoted commas, quotes
+    and line breaks stay inside their record.
+    """
+    raw = (spark.read.option("header", True).option("multiLine", True).option("quote", '"').option("escape", '"')
+           .option("nullValue", _NULL_MARKER).csv(path))
+    fits = {"bigint": r"^[+-]?[0-9]+$", "double": r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"}
+    names = [f"`{name.replace('`', '``')}`" for name in raw.columns]
+    found = raw.agg(*(F.coalesce(F.bool_and(F.col(name).rlike(pattern) & F.col(name).try_cast(kind).isNotNull()),
+                                 F.lit(False)).alias(f"{kind}{i}")
+                      for i, name in enumerate(names) for kind, pattern in fits.items())).first()
+    kinds = [next((kind for kind in fits if found[f"{kind}{i}"]), "string") for i in range(len(names))]
+    return raw.select(*(F.col(name).try_cast(kind).alias(plain) for name, kind, plain in zip(names, kinds, raw.columns)))
 
 
 def read_records(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:

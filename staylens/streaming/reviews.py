@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +10,7 @@ from staylens.functions.dates import parse_iso_date
 from staylens.operators.ingest import split_complete
 from staylens.operators.interactions import listing_review_join
 from staylens.operators.market import BOOKINGS_PER_REVIEW
+from staylens.session import checkpoint_root
 from staylens.sources.tables import REVIEWS
 from staylens.streaming.sinks import changelog_sink, write_batch
 
@@ -74,11 +74,12 @@ def start_visit_counts(reviews: DataFrame, listing_keys: DataFrame, output_dir:
                        available_now: bool = False, state_partitions: int | None = None) -> StreamingQuery:
     """Keeps the visit-count table in ``output_dir`` current; read it with ``latest_rows``.
 
-    The static listing-district table is cached for the life of the stream,
+    The static listing-district table is written once when the stream starts,
     so micro-batches join against it without scanning and joining the
-    listing files again.
+    listing files again; a restart takes up changed listings.
     """
-    listing_keys = listing_keys.persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_root(listing_keys.sparkSession)
+    listing_keys = listing_keys.checkpoint(eager=True)
     return _start(visit_count_updates(reviews, listing_keys), changelog_sink(output_dir),
                   checkpoint_dir, available_now, state_partitions=state_partitions)
 

@@ -73,13 +73,13 @@ def test_people_job_selects_teenagers_by_sql(spark, scratch_dir):
     json_path = os.path.join(scratch_dir, "people.json")
     # Made-up people: absent ages and names, edge ages 12/13/19, a repeat.
     with open(json_path, "w", encoding="utf-8") as f:
-        for row in ({"name": "Michael"}, {"name": "Andy", "age": 30}, {"name": "Justin", "age": 19},
+        for row in ({"name": "Petra"}, {"name": "Osei", "age": 41}, {"name": "Yuna", "age": 19},
                     {"age": 13}, {"name": " Teen ", "age": 15}, {"name": "Kid", "age": 12},
-                    {"name": "Justin", "age": 19}):
+                    {"name": "Yuna", "age": 19}):
             f.write(json.dumps(row) + "\n")
     parquet = os.path.join(scratch_dir, "people.parquet")
     got = [r["value"] for r in ingest.people_teen_names(spark, json_path, parquet).collect()]
-    assert sorted(got) == sorted(["Name: Justin", "Name: null", "Name:  Teen ", "Name: Justin"])
+    assert sorted(got) == sorted(["Name: Yuna", "Name: null", "Name:  Teen ", "Name: Yuna"])
     with pytest.raises(Exception):
         ingest.people_teen_names(spark, json_path, parquet)
 
@@ -119,10 +119,12 @@ def test_boundaries_match_python_json(spark, odd_dir):
 
 def test_inferred_csv_types(spark, scratch_dir):
     path = os.path.join(scratch_dir, "summary.csv")
-    # Made-up summary rows: integer, decimal, text with a comma, missing value.
+    # Made-up rows: whole and decimal numbers, dates, quotes, commas and a line break.
     with open(path, "w", encoding="utf-8") as f:
-        f.write('id,price,name,reviews_per_month\n10,4000,"Cozy, quiet",0.18\n11,11000,flat,\n')
+        f.write('id,price,name,rate,since\n7,4000,"Said ""hi"", ok",0.5,2019-01-02\n'
+                '8,99999999999,"two\nlines",,2019-01-03\n9,,"",3,\n')
     df = csv.read_inferred(spark, path)
-    types = dict(df.dtypes)
-    assert types["id"] == "int" and types["price"] == "int" and types["reviews_per_month"] == "double"
-    assert [r["name"] for r in df.orderBy("id").collect()] == ["Cozy, quiet", "flat"]
+    assert dict(df.dtypes) == {"id": "bigint", "price": "bigint", "name": "string", "rate": "double", "since": "string"}
+    assert [tuple(r) for r in df.orderBy("id").collect()] == [
+        (7, 4000, 'Said "hi", ok', 0.5, "2019-01-02"), (8, 99999999999, "two\nlines", None, "2019-01-03"),
+        (9, None, "", 3.0, None)]
