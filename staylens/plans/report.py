@@ -2,10 +2,9 @@
 
 Overview, missing data, numeric statistics, room-type shares, district
 rankings, title words and the map grid of the listings file, gathered into
-one long table of (section, label, metric, value).  Every section is a small
-aggregate of the same scan, so the report stays cheap however large the
-listings file is; each section can also be run on its own through the
-operators it is built from.
+one long table of (section, label, metric, value).  Every section is an
+aggregate with its own scan of the columns it needs, and can also be run on
+its own through the operators it is built from.
 """
 
 from __future__ import annotations
