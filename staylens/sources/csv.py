@@ -29,7 +29,9 @@ def read_inferred(spark: SparkSession, path: str) -> DataFrame:
            .option("nullValue", _NULL_MARKER).csv(path))
     fits = {"bigint": r"^[+-]?[0-9]+$", "double": r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"}
     names = [f"`{name.replace('`', '``')}`" for name in raw.columns]
-    found = raw.agg(*(F.coalesce(F.bool_and(F.col(name).rlike(pattern) & F.col(name).try_cast(kind).isNotNull()),
+    # Nulls fit any type; a column without values stays text.
+    found = raw.agg(*(F.coalesce(F.bool_and(F.when(F.col(name).isNotNull(), F.col(name).rlike(pattern)
+                                                   & F.col(name).try_cast(kind).isNotNull())),
                                  F.lit(False)).alias(f"{kind}{i}")
                       for i, name in enumerate(names) for kind, pattern in fits.items())).first()
     kinds = [next((kind for kind in fits if found[f"{kind}{i}"]), "string") for i in range(len(names))]
