@@ -91,3 +91,63 @@ def read_geojson_features(spark, path: str) -> DataFrame:
     return raw.select(F.inline("features")).select(
         F.col("properties.neighbourhood").alias("neighbourhood"),
         F.col("properties.neighbourhood_group").alias("neighbourhood_group"), "geometry")
+
+
+# Side of the squares that boundaries are looked up by, in degrees.
+BOUNDARY_CELL = 0.05
+# Coordinates are compared as whole numbers of this fraction of a degree (about
+# a centimetre), so that a point on a boundary line is found to be on it.
+UNITS_PER_DEGREE = 10_000_000
+
+
+def _units(degrees) -> F.Column:
+    return F.round(degrees * UNITS_PER_DEGREE).cast("bigint")
+
+
+def _edges(ring) -> F.Column:
+    rest = F.greatest(F.size(ring) - 1, F.lit(0))
+    ends = F.arrays_zip(F.slice(ring, F.lit(1), rest).alias("a"), F.slice(ring, F.lit(2), rest).alias("b"))
+    return F.transform(ends, lambda e: F.struct(
+        _units(e["a"][0]).alias("x1"), _units(e["a"][1]).alias("y1"),
+        _units(e["b"][0]).alias("x2"), _units(e["b"][1]).alias("y2")))
+
+
+def _contains(edges, x, y) -> F.Column:
+    """Whether the polygon with these edges, holes included, contains the point or has it on a ring."""
+    def side(e):
+        return (e["x2"] - e["x1"]) * (y - e["y1"]) - (e["y2"] - e["y1"]) * (x - e["x1"])
+
+    on_ring = F.exists(edges, lambda e: (side(e) == 0) & x.between(F.least(e["x1"], e["x2"]), F.greatest(e["x1"], e["x2"]))
+                       & y.between(F.least(e["y1"], e["y2"]), F.greatest(e["y1"], e["y2"])))
+    right = F.filter(edges, lambda e: ((e["y1"] > y) != (e["y2"] > y)) & ((side(e) > 0) == (e["y2"] > e["y1"])))
+    return on_ring | (F.size(right) % 2 == 1)
+
+
+def boundary_match(positions: DataFrame, shapes: DataFrame) -> DataFrame:
+    """(id, stated, located, agrees): the districts whose boundary holds each listing's position.
+
+    ``located`` lists names in code-point order: several where boundaries
+    overlap, none outside all of them, null without a full position.
+    ``agrees`` compares the stated district with them exactly.  Polygons are
+    gathered per map square, so a listing meets only those near it, and
+    listings are not shuffled.
+    """
+    polygons = (boundaries(shapes).select("neighbourhood", F.explode("polygons").alias("rings"))
+                .select("neighbourhood", F.flatten(F.transform("rings", _edges)).alias("edges")).where(F.size("edges") > 0))
+    cell = round(BOUNDARY_CELL * UNITS_PER_DEGREE)
+
+    def covered(axis: str) -> F.Column:
+        along = F.transform("edges", lambda e: e[axis])
+        return F.explode(F.sequence(F.floor(F.array_min(along) / cell), F.floor(F.array_max(along) / cell)))
+
+    squares = (polygons.withColumn("cell_x", covered("x1")).withColumn("cell_y", covered("y1"))
+               .groupBy("cell_x", "cell_y").agg(F.collect_list(F.struct("neighbourhood", "edges")).alias("near")))
+    x, y = F.col("x"), F.col("y")
+    placed = positions.select("id", F.col("neighbourhood").alias("stated"), _units(F.col("longitude")).alias("x"),
+                              _units(F.col("latitude")).alias("y"))
+    matched = placed.join(squares, (F.floor(x / cell) == F.col("cell_x")) & (F.floor(y / cell) == F.col("cell_y")), "left")
+    holding = F.filter(F.col("near"), lambda polygon: _contains(polygon["edges"], x, y))
+    names = F.array_sort(F.array_distinct(F.transform(holding, lambda polygon: polygon["neighbourhood"])))
+    located = F.when(x.isNotNull() & y.isNotNull(), F.coalesce(names, F.array().cast("array<string>")))
+    return matched.select("id", "stated", located.alias("located")).withColumn(
+        "agrees", F.array_contains("located", F.col("stated")))

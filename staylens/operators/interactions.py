@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.dates import parse_iso_date
-from staylens.operators.joins import skew_split_join
+from staylens.operators.joins import spread_join
 from staylens.operators.keys import dense_rank_index
 
 
@@ -49,17 +49,24 @@ def listing_neighbourhood_join(listings: DataFrame, keys: DataFrame) -> DataFram
             .select("id", "host_id", "host_name", "neighbourhood", "neighbourhood_id"))
 
 
-def listing_review_join(listing_keys: DataFrame, reviews: DataFrame) -> DataFrame:
+def busy_listings(listings: DataFrame, share: float = 0.005) -> list[int]:
+    """Ids of listings that report at least ``share`` of all reviews, so 1 / ``share`` at most."""
+    total = listings.select(F.sum("number_of_reviews")).scalar()
+    busy = listings.where(F.col("number_of_reviews") >= share * total).where("number_of_reviews > 0")
+    return [row["id"] for row in busy.select("id").distinct().collect()]
+
+
+def listing_review_join(listing_keys: DataFrame, reviews: DataFrame, busy: list[int] | None = None) -> DataFrame:
     """Each complete review with its listing's host and district.
 
     Orphan reviews and unreviewed listings drop out; repeated review rows
-    give repeated output rows.  The listing side is broadcast only when it is
-    proven small; otherwise the few listings with a large share of the
-    reviews are joined through a broadcast of just those listings and the
-    rest through a shuffle join on the listing id.
+    give repeated output rows.  Spark picks the join by the measured size of
+    the listing side and splits oversized partitions.  It does not do so in a
+    stream with state: name the ``busy`` listings there, and their reviews are
+    spread over several tasks.
     """
     r = complete_reviews(reviews).select("listing_id", "date", "reviewer_id", "reviewer_name")
-    joined = skew_split_join(r, listing_keys, "listing_id", "id")
+    joined = spread_join(r, listing_keys, "listing_id", "id", busy or [], ["reviewer_id", "date"])
     return joined.select("host_id", "host_name", "neighbourhood", "neighbourhood_id",
                          "listing_id", "date", "reviewer_id", "reviewer_name")
 
@@ -119,21 +126,41 @@ def most_visited_names(ratings: DataFrame, names: DataFrame, keys: DataFrame,
                     "neighbourhoodNames"))
 
 
-def reviewer_activity(reviews: DataFrame, joined: DataFrame) -> DataFrame:
-    """Per complete reviewer: reviews, distinct listings, districts, first and last date."""
-    r = complete_reviews(reviews).select("reviewer_id", "listing_id",
-                                         parse_iso_date("date").alias("d"))
-    per_reviewer = r.groupBy("reviewer_id").agg(
-        F.count(F.lit(1)).alias("reviews"),
-        F.count_distinct("listing_id").alias("listings"),
-        F.min("d").alias("first_date"),
-        F.max("d").alias("last_date"))
-    districts = joined.groupBy("reviewer_id").agg(
-        F.count_distinct("neighbourhood_id").alias("districts"))
-    return (per_reviewer.join(districts, "reviewer_id", "left")
-            .select("reviewer_id", "reviews", "listings",
-                    F.coalesce("districts", F.lit(0)).cast("bigint").alias("districts"),
-                    "first_date", "last_date"))
+def reviewer_activity(reviews: DataFrame, listing_keys: DataFrame) -> DataFrame:
+    """Per complete reviewer: reviews, distinct listings, districts, first and last date.
+
+    Reviews are folded to one row per guest and listing before the listing's
+    district is looked up, which also folds a busy listing.
+    """
+    stays = (complete_reviews(reviews).groupBy("reviewer_id", "listing_id")
+             .agg(F.count(F.lit(1)).alias("n"), F.min(parse_iso_date("date")).alias("first"),
+                  F.max(parse_iso_date("date")).alias("last")))
+    placed = stays.join(listing_keys.select("id", "neighbourhood_id"), F.col("listing_id") == F.col("id"), "left")
+    # A guest's set of districts has no more entries than the district list.
+    return placed.groupBy("reviewer_id").agg(
+        F.sum("n").alias("reviews"), F.count("listing_id").alias("listings"),
+        F.size(F.collect_set("neighbourhood_id")).cast("bigint").alias("districts"),
+        F.min("first").alias("first_date"), F.max("last").alias("last_date"))
+
+
+def neighbourhood_covisits(joined: DataFrame) -> DataFrame:
+    """(neighbourhood, other, guests, shared_guests, percent) per ordered pair of districts with a common guest.
+
+    Guests are folded to the different sets of districts that they visited,
+    with how many guests share a set; pairs are formed within those sets, which
+    are no larger than the district list, and weighted.
+    """
+    visited = joined.groupBy("reviewer_id").agg(F.sort_array(F.collect_set("neighbourhood")).alias("visited"))
+    sets = visited.groupBy("visited").agg(F.count(F.lit(1)).alias("n"))
+    pairs = (sets.select("n", "visited", F.explode("visited").alias("neighbourhood"))
+             .select("n", "neighbourhood", F.explode("visited").alias("other"))
+             .groupBy("neighbourhood", "other").agg(F.sum("n").alias("shared_guests")))
+    # A district paired with itself holds the number of its guests.
+    own = F.max(F.when(F.col("neighbourhood") == F.col("other"), F.col("shared_guests")))
+    return (pairs.withColumn("guests", own.over(Window.partitionBy("neighbourhood")))
+            .where(F.col("neighbourhood") != F.col("other"))
+            .select("neighbourhood", "other", "guests", "shared_guests",
+                    (100.0 * F.col("shared_guests") / F.col("guests")).alias("percent")))
 
 
 def neighbourhood_reviews_by_year(joined: DataFrame) -> DataFrame:

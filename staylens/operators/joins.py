@@ -1,4 +1,8 @@
-"""Join helpers: broadcast only a side whose size has been checked."""
+"""Join helpers: size-checked broadcasts and joins that spread busy keys.
+
+Batch joins need neither: adaptive execution broadcasts a side that turns out
+small in bytes and splits partitions that one key makes too large.
+"""
 
 from __future__ import annotations
 
@@ -24,59 +28,29 @@ def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
 def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``df`` with a broadcast hint when it is proven small, unchanged otherwise.
 
-    Unchanged sides are joined by a shuffle join; for joins where one key
-    can hold a large share of the rows use ``skew_split_join``.
+    Unchanged sides are joined by a shuffle join.
     """
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
-# A key is hot when it holds at least this share of the sampled rows; there
-# can be at most 1 / HOT_SHARE hot keys.
-HOT_SHARE = 0.01
-SAMPLE_FRACTION = 0.01
-
-
-def hot_keys(fact: DataFrame, key: str, share: float = HOT_SHARE,
-             sample_fraction: float = SAMPLE_FRACTION, seed: int = 17) -> list:
-    """Keys holding at least ``share`` of a sample of ``fact``.
-
-    Reads only the key column.  The list has at most 1 / ``share`` entries,
-    so bringing it to the driver is bounded; it only decides how rows are
-    routed, never which rows are kept.
-    """
-    sample = fact.select(key).where(F.col(key).isNotNull()).sample(fraction=sample_fraction, seed=seed)
-    counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = sample.select(F.count(F.lit(1))).scalar()
-    rows = (counts.where(F.col("_n") >= F.lit(share) * total)
-            .orderBy(F.col("_n").desc()).limit(int(1 / share)).collect())
-    return [r[key] for r in rows]
+# Tasks among which the rows of one busy key are spread.
+SPREAD = 32
 
 
-def skew_split_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, how: str = "inner",
-                    max_rows: int = BROADCAST_ROW_LIMIT, hot: list | None = None) -> DataFrame:
-    """Joins a large fact table to a dimension whose key is unique, splitting hot keys.
+def spread_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, busy: list,
+                spread_by: list[str], how: str = "inner", spread: int = SPREAD) -> DataFrame:
+    """Joins ``fact`` to ``dim`` with the rows of each ``busy`` key spread over several tasks.
 
-    A proven-small dimension is simply broadcast.  Otherwise rows of the few
-    hot keys (one listing may hold a third of all reviews) are joined to a
-    broadcast of just those dimension rows, with no shuffle, and all other
-    rows go through a shuffle join where no partition carries a hot key.
-    ``how`` is ``inner``, ``left`` or ``left_anti``; the result is the same
-    as the plain join.
+    For streams with state, where adaptive execution is off.  Rows of a busy
+    key get a salt from the columns ``spread_by``, and only the dimension rows
+    of busy keys are repeated, once per salt.  ``busy`` decides where rows go,
+    never which rows match: the result is that of the plain join, with how
+    ``inner``, ``left`` or ``left_anti``.
     """
-    if fits_broadcast(dim, max_rows):
-        return fact.join(F.broadcast(dim), fact[fact_key] == dim[dim_key], how)
-    if fact.isStreaming:
-        # A stream cannot be sampled ahead, so a busy key stays in one task of
-        # each micro-batch; keep batches small where one listing dominates.
-        return fact.join(dim, fact[fact_key] == dim[dim_key], how)
-    hot = hot_keys(fact, fact_key) if hot is None else hot
-    if not hot:
-        return fact.join(dim, fact[fact_key] == dim[dim_key], how)
-    is_hot = F.col(fact_key).isin(hot)
-    hot_fact = fact.where(is_hot)
-    cold_fact = fact.where(F.col(fact_key).isNull() | ~is_hot)
-    hot_dim = dim.where(F.col(dim_key).isin(hot))
-    joined_hot = hot_fact.join(F.broadcast(hot_dim), hot_fact[fact_key] == hot_dim[dim_key], how)
-    joined_cold = cold_fact.join(dim, cold_fact[fact_key] == dim[dim_key], how)
-    # Both halves have the same columns in the same order, duplicates included.
-    return joined_hot.union(joined_cold)
+    if not busy:
+        return fact.join(dim, F.col(fact_key) == F.col(dim_key), how)
+    salt = F.when(F.col(fact_key).isin(busy), F.pmod(F.xxhash64(*spread_by), F.lit(spread)).cast("int")).otherwise(0)
+    salts = F.when(F.col(dim_key).isin(busy), F.sequence(F.lit(0), F.lit(spread - 1))).otherwise(F.array(F.lit(0)))
+    salted = dim.withColumn("_dim_salt", F.explode(salts))
+    matches = (F.col(fact_key) == F.col(dim_key)) & (F.col("_salt") == F.col("_dim_salt"))
+    return fact.withColumn("_salt", salt).join(salted, matches, how).drop("_salt", "_dim_salt")

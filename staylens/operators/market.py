@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from staylens.functions.dates import calendar_parts, parse_iso_date
 from staylens.functions.money import parse_money
-from staylens.operators.joins import small_side
 
 BOOKINGS_PER_REVIEW = 2
 NIGHTS_PER_BOOKING = 2
@@ -129,7 +128,7 @@ def occupancy_by_neighbourhood_year(details: DataFrame, reviews: DataFrame,
     per_listing = (reviews.select("listing_id", F.year(parse_iso_date("date")).alias("year"))
                    .where(F.col("year").isNotNull())
                    .groupBy("listing_id", "year").agg(F.count(F.lit(1)).alias("n")))
-    demand = (per_listing.join(small_side(district), per_listing["listing_id"] == district["id"], "inner")
+    demand = (per_listing.join(district, per_listing["listing_id"] == district["id"], "inner")
               .groupBy("neighbourhood", "year").agg(F.sum("n").cast("bigint").alias("reviews"))
               .withColumn("bookings", F.col("reviews") * bookings_per_review))
     joined = supply.join(demand, ["neighbourhood", "year"], "inner")

@@ -200,11 +200,16 @@ def key_audit(reviews: DataFrame, key: str = "reviewer_id", name: str = "reviewe
         F.count_if(k.isNotNull() & F.col(name).isNotNull()).alias("n_complete"))
 
 
+def _short(text) -> F.Column:
+    return F.when(F.octet_length(text) > 64, F.sha2(text.cast("binary"), 256)).otherwise(text)
+
+
 def column_profile(df: DataFrame) -> DataFrame:
     """(column_name, rows, missing, empty, n_distinct) per column, in one pass.
 
     ``empty`` counts text that is empty after trimming Unicode white space
-    (0 for non-text columns).
+    (0 for non-text columns).  Long texts are told apart by their SHA-256
+    digests, so that no whole text is shuffled.
     """
     cols = df.columns
     aggs = [F.count(F.lit(1)).alias("rows_all")]
@@ -213,7 +218,7 @@ def column_profile(df: DataFrame) -> DataFrame:
         empty = F.count_if(F.col(c).rlike(BLANK_TEXT)) if is_text else F.lit(0)
         aggs += [F.count_if(F.col(c).isNull()).alias(f"missing_{i}"),
                  empty.cast("bigint").alias(f"empty_{i}"),
-                 F.count_distinct(_present(df, c)).alias(f"n_distinct_{i}")]
+                 F.count_distinct(_short(F.col(c)) if is_text else _present(df, c)).alias(f"n_distinct_{i}")]
     row = df.agg(*aggs)
     return row.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col("rows_all").alias("rows"),

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.dates import parse_iso_date
-from staylens.operators.joins import skew_split_join, small_side
 
 # Trims Unicode white space at both ends.
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
@@ -15,12 +14,10 @@ _EDGE_SPACE = r"(?U)^\s+|\s+$"
 def orphan_reviews(reviews: DataFrame, listings: DataFrame) -> DataFrame:
     """Reviews whose listing id is in no listing row; repeated rows repeat.
 
-    A left anti join that reads only listing ids from the listings side;
-    listings with a large share of the reviews are split off so that no
-    shuffle partition carries them.
+    A left anti join that reads only listing ids from the listings side.
     """
     ids = listings.select(F.col("id").alias("_lid"))
-    return (skew_split_join(reviews, ids, "listing_id", "_lid", "left_anti")
+    return (reviews.join(ids, F.col("listing_id") == F.col("_lid"), "left_anti")
             .select("listing_id", "id", "date", "reviewer_id"))
 
 
@@ -43,7 +40,6 @@ def unmatched_neighbourhoods(listings: DataFrame, neighbourhoods: DataFrame) ->
     and case ignored, which separates typing variants from unknown areas.
     """
     names = neighbourhoods.select("neighbourhood").where(F.col("neighbourhood").isNotNull()).distinct()
-    names = small_side(names)
     unmatched = (listings.select("neighbourhood")
                  .join(names.withColumnRenamed("neighbourhood", "_n"),
                        F.col("neighbourhood") == F.col("_n"), "left_anti")

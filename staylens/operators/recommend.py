@@ -157,6 +157,24 @@ def top_k(model: ALSModel, index: DataFrame, k: int = TOP_K,
             .select(F.col("user").cast("bigint"), as_pairs.alias("recommendations")))
 
 
+def backtest(recommended: DataFrame, past: DataFrame, future: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Recommended districts against those that guests visited later, next to the most popular ones.
+
+    ``recommended`` has a guest's ``names``, best first; ``past`` and ``future``
+    are reviews with their district.  One row per guest with both:
+    (reviewer_id, recommended, visited, hits, popular_hits).
+    """
+    counts = past.groupBy("neighbourhood").agg(F.count(F.lit(1)).alias("n"))
+    popular = F.array(*(F.lit(row["neighbourhood"]) for row in counts.orderBy(F.desc("n"), "neighbourhood").limit(k).collect()))
+    visited = future.groupBy("reviewer_id").agg(F.sort_array(F.collect_set("neighbourhood")).alias("visited"))
+
+    def hits(names) -> Column:
+        return F.size(F.array_intersect(names, F.col("visited"))).cast("bigint")
+    return recommended.join(visited, "reviewer_id").select(
+        "reviewer_id", F.col("names").alias("recommended"), "visited", hits(F.col("names")).alias("hits"),
+        hits(popular.cast("array<string>")).alias("popular_hits"))
+
+
 def split_flag(seed: int, test_fraction: float = TEST_FRACTION) -> Column:
     """'test' with probability ``test_fraction`` from a hash of (seed, user, item).
 

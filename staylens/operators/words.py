@@ -11,13 +11,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staylens.functions.dates import parse_iso_date
 from staylens.functions.text import DIGITS_ONLY, STOP_WORDS, whitespace_tokens, word_runs
-from staylens.operators.joins import skew_split_join
 from staylens.operators.rankings import top_k
 
 
@@ -44,6 +44,11 @@ def comment_words(reviews: DataFrame) -> DataFrame:
             .select(F.explode(whitespace_tokens("comments")).alias("word")))
 
 
+def comment_word_lists(reviews: DataFrame) -> DataFrame:
+    """The list of white-space tokens of every non-null comment."""
+    return reviews.where(F.col("comments").isNotNull()).select(whitespace_tokens("comments").alias("word"))
+
+
 def word_weights(listings: DataFrame, k: int = 200, stop_words=STOP_WORDS) -> DataFrame:
     """Word-cloud terms: top k word runs without stop words or numbers.
 
@@ -82,25 +87,33 @@ CHUNK_TOKENS = 1_000_000
 
 
 def _frequent_words(capacity: int, chunk: int = CHUNK_TOKENS):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = pd.Series(dtype="int64")
+
+        def folded(words: list[pa.Array]) -> pd.Series:
+            found = pa.chunked_array(words, pa.string()).value_counts()
+            return _merge_summary(counts, pd.Series(found.field("counts").to_numpy(), found.field("values").to_pylist()), capacity)
         pending, size = [], 0
         for batch in batches:
-            pending.append(batch["word"])
-            size += len(batch)
+            words = batch.column(0)
+            pending.append(words.flatten() if pa.types.is_list(words.type) else words)
+            size += len(pending[-1])
             if size >= chunk:
-                counts = _merge_summary(counts, pd.concat(pending).value_counts(), capacity)
+                counts = folded(pending)
                 pending, size = [], 0
         if pending:
-            counts = _merge_summary(counts, pd.concat(pending).value_counts(), capacity)
+            counts = folded(pending)
         if len(counts):
-            yield pd.DataFrame({"word": counts.index.astype(str), "count": counts.values.astype("int64")})
+            yield pa.RecordBatch.from_arrays([pa.array(counts.index, pa.string()), pa.array(counts.to_numpy("int64"))],
+                                             ["word", "count"])
     return summarize
 
 
 def approx_top_words(words: DataFrame, k: int = 100, counters: int = SUMMARY_COUNTERS) -> DataFrame:
     """Approximate top-k words in one pass with bounded memory per task.
 
+    ``word`` is a word or, which is faster, the list of all words of a text.
+
     Every task keeps a Misra-Gries summary of at most ``counters`` words
     over its token stream, folding in exact counts of token chunks
     (vectorized, at most ``CHUNK_TOKENS`` at a time); the summaries are
@@ -108,7 +121,7 @@ def approx_top_words(words: DataFrame, k: int = 100, counters: int = SUMMARY_COU
     Counts never exceed the truth and undercount by at most
     total / (counters + 1).
     """
-    summaries = words.select("word").mapInPandas(_frequent_words(counters), _SUMMARY_SCHEMA)
+    summaries = words.select("word").mapInArrow(_frequent_words(counters), _SUMMARY_SCHEMA)
     merged = summaries.groupBy("word").agg(F.sum("count").cast("bigint").alias("count"))
     return merged.orderBy(F.col("count").desc(), F.col("word").asc()).limit(k)
 
@@ -152,16 +165,17 @@ def review_script_mix(reviews: DataFrame) -> DataFrame:
 def review_script_mix_by_district(reviews: DataFrame, listing_keys: DataFrame) -> DataFrame:
     """(neighbourhood_id, neighbourhood, year, script, reviews, percent) over known districts.
 
-    Dated comments are joined to their listing's district through the
-    skew-aware join (a listing may hold a large share of the reviews); the
-    share within a district and year is a window over aggregated rows.
+    Comments are counted per listing, year and script before the listing's
+    district is looked up, which folds a listing with a large share of the
+    reviews; the share within a district and year is a window over aggregated rows.
     """
     dated = (reviews.where(F.col("comments").isNotNull())
              .select("listing_id", F.year(parse_iso_date("date")).alias("year"), comment_script().alias("script"))
-             .where(F.col("year").isNotNull()))
+             .where(F.col("year").isNotNull())
+             .groupBy("listing_id", "year", "script").agg(F.count(F.lit(1)).alias("n")))
     district = listing_keys.select(F.col("id").alias("_lid"), "neighbourhood_id", "neighbourhood")
-    joined = skew_split_join(dated, district, "listing_id", "_lid")
+    joined = dated.join(district, F.col("listing_id") == F.col("_lid"))
     counted = (joined.groupBy("neighbourhood_id", "neighbourhood", "year", "script")
-               .agg(F.count(F.lit(1)).alias("reviews")))
+               .agg(F.sum("n").alias("reviews")))
     return counted.withColumn("percent", 100.0 * F.col("reviews") / F.sum("reviews").over(
         Window.partitionBy("neighbourhood_id", "year")))

@@ -32,3 +32,8 @@ def price_nights_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def neighbourhood_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """District boundary features as typed polygons."""
     return ops.boundaries(tables.neighbourhood_shapes(spark, data_dir))
+
+
+def listing_boundary_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing's district by its map position, next to the one it states."""
+    return ops.boundary_match(tables.listing_positions(spark, data_dir), tables.neighbourhood_shapes(spark, data_dir))

@@ -40,6 +40,18 @@ def ingest_reviews_csv(spark: SparkSession, csv_path: str, parquet_path: str) ->
     return files.read_parquet(spark, parquet_path)
 
 
+def load_well_formed_reviews(spark: SparkSession, csv_path: str, parquet_path: str, quarantine_path: str) -> DataFrame:
+    """Well-formed records of a reviews CSV as a Parquet table; malformed ones go to a quarantine.
+
+    The quarantine holds the full text of each malformed record and the reason.
+    Both folders must be new.  Returns the table read back.
+    """
+    typed, malformed = csv.read_well_formed(spark, csv_path, tables.REVIEWS)
+    files.write_parquet_new(typed, parquet_path)
+    files.write_parquet_new(malformed, quarantine_path)
+    return files.read_parquet(spark, parquet_path)
+
+
 # The statement of the people job: names of people aged 13 to 19.
 TEEN_NAMES_STATEMENT = "SELECT name FROM {view} WHERE age BETWEEN 13 AND 19"
 

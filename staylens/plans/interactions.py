@@ -62,7 +62,12 @@ def most_visited_neighbourhood_names(spark: SparkSession, data_dir: str) -> Data
 
 def reviewer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per guest: reviews, listings and districts visited, first and last date."""
-    return ops.reviewer_activity(tables.reviews(spark, data_dir), _joined(spark, data_dir))
+    return ops.reviewer_activity(tables.reviews(spark, data_dir), _listing_keys(spark, data_dir))
+
+
+def neighbourhood_covisits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Guests who stayed here also stayed there, per pair of districts."""
+    return ops.neighbourhood_covisits(_joined(spark, data_dir))
 
 
 def neighbourhood_reviews_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.operators import market as ops
+from staylens.operators import prices
+from staylens.session import checkpoint_root
 from staylens.sources import tables
 
+log = logging.getLogger(__name__)
+
 
 def clean_listing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detail-file prices as numbers."""
@@ -58,3 +64,12 @@ def occupancy_by_neighbourhood_year(spark: SparkSession, data_dir: str) -> DataF
 def district_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean detail price per district and host join year."""
     return ops.district_price_trend(tables.listing_details(spark, data_dir))
+
+
+def listing_price_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An estimated nightly price for every listing; logs the error on held-out ones."""
+    checkpoint_root(spark)
+    predicted = prices.predict_prices(tables.listing_details(spark, data_dir)).checkpoint(eager=True)
+    error = prices.held_out_error(predicted).first()
+    log.info("held-out listings %s, mean absolute error %s, R squared %s", *error)
+    return predicted

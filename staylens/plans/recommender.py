@@ -13,7 +13,9 @@ import logging
 
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from staylens.functions.dates import parse_iso_date
 from staylens.operators import interactions as inter
 from staylens.operators import recommend as rec
 from staylens.session import checkpoint_root, fresh_work_dir
@@ -69,6 +71,28 @@ def als_holdout_error(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.holdout_error(_ratings(spark, data_dir).checkpoint(eager=True))
 
 
+def recommendation_backtest(spark: SparkSession, data_dir: str, cutoff: str = "2019-01-01") -> DataFrame:
+    """Recommendations learned before ``cutoff`` against the districts that guests visited from then on."""
+    checkpoint_root(spark)
+    keys = inter.neighbourhood_keys(tables.neighbourhoods(spark, data_dir))
+    joined = inter.listing_review_join(
+        inter.listing_neighbourhood_join(tables.listings(spark, data_dir), keys), tables.reviews(spark, data_dir))
+    dated = joined.select("reviewer_id", "neighbourhood_id", "neighbourhood", parse_iso_date("date").alias("day"))
+    # Written once: ratings, popular districts and later visits all read them.
+    dated = dated.where("day is not null").checkpoint(eager=True)
+    past, future = dated.where(F.col("day") < F.lit(cutoff)), dated.where(F.col("day") >= F.lit(cutoff))
+    ratings = inter.neighbourhood_ratings(past).checkpoint(eager=True)
+    if ratings.isEmpty():
+        recommended = past.select("reviewer_id", F.array("neighbourhood").alias("names"))
+    else:
+        index = rec.user_index(ratings)
+        best = rec.top_k(rec.fit(rec.indexed_ratings(ratings, index)), index)
+        names = past.select("reviewer_id").distinct().select("reviewer_id", F.lit(None).cast("string").alias("reviewer_name"))
+        recommended = rec.named_recommendations(best, names, keys).select(
+            F.col("reviewerId").alias("reviewer_id"), F.col("neighbourhoodNames").alias("names"))
+    return rec.backtest(recommended, past, future)
+
+
 def recommend_neighbourhoods(spark: SparkSession, listings: DataFrame, reviews: DataFrame,
                              neighbourhoods: DataFrame, model_path: str, output_path: str,
                              k: int = rec.TOP_K, seed: int = rec.SEED, run_date: str | None = None,

@@ -31,7 +31,7 @@ def top_review_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_review_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate frequent comment words in one bounded-memory pass."""
-    return ops.approx_top_words(ops.comment_words(tables.reviews(spark, data_dir)), 100)
+    return ops.approx_top_words(ops.comment_word_lists(tables.reviews(spark, data_dir)), 100)
 
 
 def review_script_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,13 @@ NEIGHBOURHOOD_SHAPES = T.StructType([
     T.StructField("geometry", T.StringType()),
 ])
 
+LISTING_POSITIONS = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("neighbourhood", T.StringType()),
+    T.StructField("latitude", T.DoubleType()),
+    T.StructField("longitude", T.DoubleType()),
+])
+
 LISTINGS = T.StructType([
     T.StructField("id", T.LongType()),
     T.StructField("name", T.StringType()),
@@ -78,6 +85,7 @@ PEOPLE = T.StructType([
 SCHEMAS = {
     "neighbourhoods": NEIGHBOURHOODS,
     "neighbourhood_shapes": NEIGHBOURHOOD_SHAPES,
+    "listing_positions": LISTING_POSITIONS,
     "listings": LISTINGS,
     "listing_details": LISTING_DETAILS,
     "reviews": REVIEWS,
@@ -118,5 +126,9 @@ def neighbourhood_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "neighbourhood_shapes")
 
 
+def listing_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "listing_positions")
+
+
 def people(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "people")

@@ -24,14 +24,14 @@ def review_stream(spark: SparkSession, source_dir: str, files_per_trigger: int =
             .parquet(source_dir))
 
 
-def visit_count_updates(reviews: DataFrame, listing_keys: DataFrame) -> DataFrame:
+def visit_count_updates(reviews: DataFrame, listing_keys: DataFrame, busy: list[int] | None = None) -> DataFrame:
     """Running visit counts per (reviewer id, name, district) of a review stream.
 
     The stream is joined to the static listing-district table; counts are
     kept in the state store, so late and repeated reviews are counted like
-    any other.
+    any other.  Reviews of ``busy`` listings are spread over several tasks.
     """
-    joined = listing_review_join(listing_keys, reviews)
+    joined = listing_review_join(listing_keys, reviews, busy)
     return (joined.groupBy("reviewer_id", "reviewer_name", "neighbourhood_id", "neighbourhood")
             .agg(F.count(F.lit(1)).alias("count")))
 
@@ -71,16 +71,18 @@ def _start(updates: DataFrame, sink, checkpoint_dir: str, available_now: bool,
 
 
 def start_visit_counts(reviews: DataFrame, listing_keys: DataFrame, output_dir: str, checkpoint_dir: str,
-                       available_now: bool = False, state_partitions: int | None = None) -> StreamingQuery:
+                       available_now: bool = False, state_partitions: int | None = None,
+                       busy: list[int] | None = None) -> StreamingQuery:
     """Keeps the visit-count table in ``output_dir`` current; read it with ``latest_rows``.
 
     The static listing-district table is written once when the stream starts,
     so micro-batches join against it without scanning and joining the
-    listing files again; a restart takes up changed listings.
+    listing files again; a restart takes up changed listings.  ``busy`` names
+    listings with a large share of the reviews (see ``busy_listings``).
     """
     checkpoint_root(listing_keys.sparkSession)
     listing_keys = listing_keys.checkpoint(eager=True)
-    return _start(visit_count_updates(reviews, listing_keys), changelog_sink(output_dir),
+    return _start(visit_count_updates(reviews, listing_keys, busy), changelog_sink(output_dir),
                   checkpoint_dir, available_now, state_partitions=state_partitions)
 
 

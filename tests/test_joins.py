@@ -1,11 +1,13 @@
-"""The skew-split join returns exactly what the plain join returns."""
+"""The join that spreads busy keys returns exactly what the plain join returns."""
 
 from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
 
-from staylens.operators.joins import hot_keys, skew_split_join
+from staylens.operators import interactions as inter
+from staylens.operators.joins import spread_join
+from staylens.sources import tables
 
 
 @pytest.fixture(scope="module")
@@ -21,29 +23,27 @@ def skewed(spark):
     return facts, dim
 
 
-def test_hot_keys_finds_the_heavy_key(skewed):
-    facts, _ = skewed
-    assert hot_keys(facts, "k", sample_fraction=0.2) == [1]
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
-def test_split_equals_plain_join(skewed, how):
+@pytest.mark.parametrize("busy", [[], [1, 3, 490]])
+def test_spread_equals_plain_join(skewed, how, busy):
     facts, dim = skewed
     plain = facts.join(dim, facts["k"] == dim["dk"], how)
-    split = skew_split_join(facts, dim, "k", "dk", how, max_rows=10, hot=[1, 3])
-    assert split.count() == plain.count()
-    assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
-
-
-def test_split_path_on_review_tables(spark, odd_dir):
-    from staylens.operators import interactions as inter
-    from staylens.sources import tables
-    keys = inter.listing_neighbourhood_join(tables.listings(spark, odd_dir),
-                                            inter.neighbourhood_keys(tables.neighbourhoods(spark, odd_dir)))
-    reviews = tables.reviews(spark, odd_dir)
-    hot = hot_keys(reviews, "listing_id", share=0.05, sample_fraction=0.5)
-    assert hot, "the busiest listing holds far more than 5% of the reviews"
-    split = skew_split_join(reviews, keys, "listing_id", "id", max_rows=10)
-    plain = reviews.join(keys, reviews["listing_id"] == keys["id"])
-    assert split.count() == plain.count()
-    assert split.exceptAll(plain).count() == 0
+    spread = spread_join(facts, dim, "k", "dk", busy, ["v"], how, spread=7)
+    assert spread.columns == plain.columns and spread.count() == plain.count()
+    assert spread.exceptAll(plain).count() == 0 and plain.exceptAll(spread).count() == 0
+
+
+def test_busy_listings_change_no_result(spark, odd_dir):
+    listings, reviews = tables.listings(spark, odd_dir), tables.reviews(spark, odd_dir)
+    keys = inter.listing_neighbourhood_join(listings, inter.neighbourhood_keys(tables.neighbourhoods(spark, odd_dir)))
+    busy = inter.busy_listings(listings, share=0.01)
+    assert 0 < len(busy) <= 100
+    most = reviews.groupBy("listing_id").count().orderBy(F.desc("count")).first()["listing_id"]
+    spread, plain = inter.listing_review_join(keys, reviews, [*busy, most]), inter.listing_review_join(keys, reviews)
+    assert spread.exceptAll(plain).count() == 0 and plain.exceptAll(spread).count() == 0
+
+
+def test_building_a_join_runs_nothing(spark, odd_dir):
+    listings = tables.listings(spark, odd_dir).withColumn("id", F.raise_error("evaluated").cast("bigint"))
+    keys = listings.select("id", "host_id", "host_name", "neighbourhood", F.lit(1).alias("neighbourhood_id"))
+    inter.listing_review_join(keys, tables.reviews(spark, odd_dir))

@@ -34,8 +34,9 @@ def test_visit_count_stream_equals_batch(spark, odd_dir, scratch_dir):
     reviews = tables.reviews(spark, odd_dir)
     keys = inter.listing_neighbourhood_join(tables.listings(spark, odd_dir),
                                             inter.neighbourhood_keys(tables.neighbourhoods(spark, odd_dir)))
+    busy = inter.busy_listings(tables.listings(spark, odd_dir))
     out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
-    _run(spark, reviews, scratch_dir, lambda s: streams.start_visit_counts(s, keys, out, ckpt, available_now=True))
+    _run(spark, reviews, scratch_dir, lambda s: streams.start_visit_counts(s, keys, out, ckpt, available_now=True, busy=busy))
     got = latest_rows(spark, out, streams.VISIT_KEYS).select(
         "reviewer_id", "reviewer_name", "neighbourhood_id", "neighbourhood", "count")
     want = inter.reviewer_visit_counts(inter.listing_review_join(keys, reviews))
