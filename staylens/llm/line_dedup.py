@@ -63,13 +63,13 @@ def _near_lines(candidates: DataFrame) -> DataFrame:
 
     ``candidates`` has a place, ``words`` and whether another line has the same
     first or second half, so that only words of the other half can differ.
-    Position-dependent word hashes
-    combined by exclusive or give the hash of a line without its i-th word
-    from running values, in one pass over the line.
+    Position-dependent word hashes combined by exclusive or give the hash of a
+    line without its i-th word from running values, in one pass over the line.
     """
     in_line = Window.partitionBy(*_PLACE)
     so_far = in_line.orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    words = (candidates.select(*_PLACE, "same_first", "same_second", F.size("words").alias("n"),
+    # Dealt out as whole lines: the windows over single words then need no shuffle of their own.
+    words = (candidates.repartition(*_PLACE).select(*_PLACE, "same_first", "same_second", F.size("words").alias("n"),
                                F.posexplode("words").alias("at", "word"))
              .withColumn("here", F.xxhash64("word", "at")).withColumn("moved", F.xxhash64("word", F.col("at") - 1)))
     before = F.bit_xor("here").over(so_far).bitwiseXOR(F.col("here"))
