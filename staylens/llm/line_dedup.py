@@ -1,23 +1,25 @@
-"""Repeated lines, equal or one word apart, by a join of deletion neighbourhoods.
-
-The edit distance of two lines counts words inserted, deleted or replaced.
-Lines within one edit agree after one word is left out of one or both, so each
-line gives a hashed key for every word it can do without, and equal keys are
-joined.  Two filters come first and lose no pair: equal lines are folded into
-their first copy, and a line takes part only if another line has the same first
-or second half, as any line within one edit does.  All steps are DataFrame
+"""Repeated lines, equal or a few words apart, found by the short runs of words they share.
+
+The edit distance of two lines counts words inserted, deleted or replaced, and
+longer lines may differ by more: one edit for every five words.  So few edits
+always leave some words in a row untouched, and lines that share no such run
+are never compared.  Equal lines are folded into their first copy beforehand.
+Most repeats are found by a look at the first line with a shared run; only
+lines without success are compared with all others.  All steps are DataFrame
 expressions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.llm.keys import key_columns
-from staylens.llm.storage import stored
+from staylens.llm.storage import stored_alone as stored
 
-#: Lines with fewer words must be equal; one changed word would change too much of them.
+#: Words per edit.  Lines with fewer words must be equal; one changed word would change too much of them.
 NEAR_LINE_WORDS = 5
 
 _PLACE = ("doc", "copy", "line")
@@ -32,105 +34,134 @@ def _words(line: str) -> Column:
     return F.split(F.btrim(line, F.lit(" \t\n\v\f\r")), r"[ \t-\r]+")
 
 
-def _half_keys(least: int) -> Column:
-    """Hashes of a line's halves, as the shorter and as the longer line of a pair."""
-    keys = []
-    for shorter in (F.col("n"), F.col("n") - 1):
-        half = F.floor(shorter / 2).cast("int")
-        first = F.xxhash64(F.lit(0), shorter, F.slice("words", 1, F.greatest(half, F.lit(0))))
-        second = F.xxhash64(F.lit(1), shorter, F.slice("words", F.greatest(F.col("n") - shorter + half + 1, F.lit(1)),
-                                                       F.greatest(shorter - half, F.lit(0))))
-        keys += [F.when(shorter >= least, F.struct(F.lit(is_first).alias("is_first"), key.alias("half")))
-                 for is_first, key in ((True, first), (False, second))]
-    return F.array_compact(F.array(*keys))
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def _distinct_lines(lines: DataFrame, least: int) -> DataFrame:
-    """Each different line once: its hashes, first place and half keys."""
-    words = lines.select(*_PLACE, "h1", "h2", _words("text").alias("words")).withColumn("n", F.size("words"))
-    keys = words.select(*_PLACE, "h1", "h2", _half_keys(least).alias("halves"))
-    return keys.groupBy("h1", "h2").agg(F.min(F.struct(*_PLACE, "halves")).alias("first"))
+def _runs(words: Column, size: int) -> Column:
+    """Hashes of all runs of ``size`` words."""
+    return F.transform(F.sequence(F.lit(1), F.size(words) - size + 1),
+                       lambda at: F.xxhash64(*(F.get(words, at + i - 1) for i in range(size))))
 
 
-def _without(words: Column, at: Column) -> Column:
-    """``words`` without the one at ``at`` (0-based); all of them for -1."""
-    rest = F.slice(words, at + 2, F.greatest(F.size(words) - at - 1, F.lit(0)))
-    return F.when(at < 0, words).otherwise(F.concat(F.slice(words, 1, F.greatest(at, F.lit(0))), rest))
+def _thinned(runs: Column) -> Column:
+    """Of any two neighbouring runs at least the one with the smaller hash."""
+    return F.filter(runs, lambda run, at: F.coalesce(run <= F.get(runs, at + 1), F.lit(False))
+                    | F.coalesce(run <= F.get(runs, at - 1), F.lit(False)))
 
 
-def _near_lines(candidates: DataFrame) -> DataFrame:
-    """Places of candidate lines that have an earlier line within one word edit.
+def _keys(words: Column, words_per_edit: int) -> Column:
+    """Hashes of which two lines close enough to each other share at least one.
 
-    ``candidates`` has a place, ``words`` and whether another line has the same
-    first or second half, so that only words of the other half can differ.
-    Position-dependent word hashes combined by exclusive or give the hash of a
-    line without its i-th word from running values, in one pass over the line.
+    ``e`` edits leave one of ``e + 1`` stretches of the shorter line whole that
+    has at least its share of the other words.  With one edit for five words or
+    more, that is four words in long lines, so that every other run of three will
+    do; three words in short lines; and two in the shortest.
     """
-    in_line = Window.partitionBy(*_PLACE)
-    so_far = in_line.orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # Dealt out as whole lines: the windows over single words then need no shuffle of their own.
-    words = (candidates.repartition(*_PLACE).select(*_PLACE, "same_first", "same_second", F.size("words").alias("n"),
-                               F.posexplode("words").alias("at", "word"))
-             .withColumn("here", F.xxhash64("word", "at")).withColumn("moved", F.xxhash64("word", F.col("at") - 1)))
-    before = F.bit_xor("here").over(so_far).bitwiseXOR(F.col("here"))
-    after = F.bit_xor("moved").over(in_line).bitwiseXOR(F.bit_xor("moved").over(so_far))
-    middle = F.col("n") / 2  # the halves of a pair of lines meet within one word of it
-    differs = (F.col("same_first") & (F.col("at") >= middle - 1)) | (F.col("same_second") & (F.col("at") <= middle + 1))
-    variants = (words.withColumn("variant", before.bitwiseXOR(after)).where(differs)
-                .select(_place().alias("place"), "at", "variant"))
-    wholes = words.groupBy(*_PLACE).agg(F.bit_xor("here").alias("variant")).select(
-        _place().alias("place"), F.lit(-1).alias("at"), "variant")
-
-    def earlier(lines: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
-        first = others.groupBy(*keys).agg(F.min(F.struct("place", F.col("at").alias("left_out"))).alias("other"))
-        return lines.join(first, list(keys)).where(F.col("place") > F.col("other.place")).select(
-            "place", "at", F.col("other.place").alias("other"), "other.left_out")
-
-    found = (earlier(variants, variants, "variant", "at")  # a word replaced
-             .union(earlier(wholes, variants, "variant"))  # a word deleted
-             .union(earlier(variants, wholes, "variant")))  # a word inserted
-    # The keys are hashes: the words themselves decide.
-    own = candidates.select(_place().alias("place"), F.col("words").alias("own_words"))
-    others = candidates.select(_place().alias("other"), F.col("words").alias("other_words"))
-    same = _without(F.col("own_words"), F.col("at")) == _without(F.col("other_words"), F.col("left_out"))
-    return found.join(own, "place").join(others, "other").where(same).select("place.*").distinct()
+    size = F.size(words)
+    runs = (
+        F.when(size > 4 * words_per_edit, _once(_runs(words, 3), _thinned))
+        .when(size > words_per_edit + 1, _runs(words, 3))
+        .otherwise(F.concat(_runs(words, 2), _runs(words, 3))))
+    # Five bytes of a hash take less room; the words decide in the end.
+    return F.array_distinct(F.transform(runs, lambda run: run.bitwiseAND(F.lit((1 << 40) - 1))))
+
+
+def _edits(n: Column, other_n: Column, words_per_edit: int) -> Column:
+    """How many edits two lines of so many words may be apart."""
+    return F.floor(F.least(n, other_n) / words_per_edit).cast("int")
+
+
+def _lettered(words: Column, known: Column) -> Column:
+    """A string with one letter for each word: its place among ``known``, which has them all."""
+    codes = F.transform(words, lambda word: F.lpad(F.hex(F.array_position(known, word) + 0x10000), 8, "0"))
+    return F.decode(F.unhex(F.array_join(codes, "")), "UTF-32")
+
+
+def _marks(words: Column) -> Column:
+    """256 bits in four numbers, one set for each different word; some words share a bit."""
+    hashes = F.transform(words, lambda word: F.xxhash64(word))
+
+    def number(own: Column, i: int) -> Column:
+        return F.aggregate(own, F.lit(0).cast("bigint"), lambda bits, word: F.when(
+            F.pmod(word, F.lit(4)) == i, bits.bitwiseOR(F.call_function(
+                "shiftleft", F.lit(1).cast("bigint"), F.pmod(F.shiftright(word, 2), F.lit(64)).cast("int")))).otherwise(bits))
+    return _once(hashes, lambda own: F.array(*(number(own, i) for i in range(4))))
+
+
+def _lacking(a: str, b: str) -> Column:
+    """At least so many words of one line are not in the other; each of them takes an edit."""
+    return sum((F.bit_count(F.col(a)[i].bitwiseAND(F.bitwise_not(F.col(b)[i]))) for i in range(4)), F.lit(0))
+
+
+def _close(pairs: DataFrame, marks: DataFrame, lines: DataFrame, words_per_edit: int) -> DataFrame:
+    """Places of lines that are close enough to the ``other`` line of one of their pairs."""
+    most = _edits(F.col("n"), F.col("other_n"), words_per_edit)
+    likely = stored(pairs.join(marks, "place").join(marks.toDF("other", "other_n", "other_marks"), "other")
+                    .where((_lacking("marks", "other_marks") <= most) & (_lacking("other_marks", "marks") <= most))
+                    .select("place", "other"), "likely-pairs")
+    wanted = likely.select(F.explode(F.array("place", "other")).alias("place")).distinct()
+    texts = stored(lines.select(_place().alias("place"), "text").join(wanted, "place", "left_semi"), "likely-lines")
+    words = likely.join(texts.toDF("place", "own_text"), "place").join(texts.toDF("other", "other_text"), "other").select(
+        "place", _words("own_text").alias("a"), _words("other_text").alias("b"))
+
+    def within(both: Column) -> Column:
+        a, b = both["a"], both["b"]
+        distance = _once(F.array_distinct(F.concat(a, b)), lambda known: F.call_function(
+            "levenshtein", _lettered(a, known), _lettered(b, known), _edits(F.size(a), F.size(b), words_per_edit)))
+        return distance >= 0  # -1: farther apart
+    return stored(words.where(_once(F.struct("a", "b"), within)).select("place").distinct(), "near-lines")
+
+
+def _near_lines(lines: DataFrame, words_per_edit: int) -> DataFrame:
+    """Places of ``lines`` (all different) that have an earlier line close enough to them."""
+    words = lines.select(_place().alias("place"), _words("text").alias("words")).where(F.size("words") >= words_per_edit)
+    marks = stored(words.select("place", F.size("words").alias("n"), _once(F.col("words"), _marks).alias("marks")), "line-marks")
+    keys = words.select("place", F.size("words").alias("n"),
+                        F.explode(_once(F.col("words"), lambda own: _keys(own, words_per_edit))).alias("key"))
+    in_order = Window.partitionBy("key").orderBy("place")
+    shared = stored(keys.select("key", "place", "n", F.first(F.struct("place", "n")).over(in_order).alias("first"),
+                                F.lead("n").over(in_order).alias("_next"))
+                    .where((F.col("place") != F.col("first.place")) | F.col("_next").isNotNull()).drop("_next"), "shared-runs")
+    later = shared.where(F.col("place") != F.col("first.place"))
+
+    def comparable(other_n: str) -> Column:
+        return F.abs(F.col("n") - F.col(other_n)) <= _edits(F.col("n"), F.col(other_n), words_per_edit)
+
+    at_first = later.where(comparable("first.n")).select("place", F.col("first.place").alias("other")).distinct()
+    found = _close(at_first, marks, lines, words_per_edit)
+    # The first line with each run has been looked at; lines without success go on to those between.
+    between = later.select("key", F.col("place").alias("other"), F.col("n").alias("other_n"))
+    rest = (later.select("key", "place", "n").join(found, "place", "left_anti").join(between, "key")
+            .where((F.col("other") < F.col("place")) & comparable("other_n")).select("place", "other").distinct())
+    return found.union(_close(rest, marks, lines, words_per_edit)).select("place.*")
 
 
 def remove_repeated_lines(docs: DataFrame, near_line_words: int = NEAR_LINE_WORDS) -> DataFrame:
     """``doc``, ``copy``, ``text`` without its repeated lines, ``n_lines`` and ``n_removed``.
 
     One row per row of ``docs``, keyed as in ``keys``.  A line goes if an equal
-    line, or one within one word edit, stands earlier: in a document with a
-    smaller ``doc_id`` or further up.  Only lines of ``near_line_words`` words
-    or more are compared with edits.  Lines without words stay.  Documents stay
-    too, even when no line is left; a null text stays null.
+    line, or one close to it, stands earlier: in a document with a smaller
+    ``doc_id`` or further up.  Lines are close if they are at most one word edit
+    apart for every ``near_line_words`` (5 or more) words of the shorter one.
+    Lines without words stay.  Documents stay too, even when no line is left; a
+    null text stays null.
     """
+    if near_line_words < 5:
+        raise ValueError("near_line_words must be 5 or more")
     texts = docs.select(*key_columns(), "text")
     lines = texts.select("doc", "copy", F.posexplode(F.split("text", "\n")).alias("line", "text"))
     lines = lines.where(F.col("text").rlike(r"[^ \t-\r]"))
     lines = lines.withColumns({"h1": F.xxhash64("text"), "h2": F.hash("text")})
-    distinct = stored(_distinct_lines(lines, near_line_words), "lines")
+    distinct = stored(lines.groupBy("h1", "h2").agg(F.min(F.struct(*_PLACE, "text")).alias("first")), "lines")
 
     equal = (lines.select("h1", "h2", _place().alias("place"))
              .join(distinct.select("h1", "h2", F.struct(*(f"first.{name}" for name in _PLACE)).alias("kept")), ["h1", "h2"])
              .where(F.col("place") > F.col("kept")).select("place.*"))
+    near = _near_lines(distinct.select("first.*"), near_line_words)
 
-    halves = distinct.select("first.*").select(*_PLACE, F.inline("halves"))
-    place_hash = F.xxhash64(*_PLACE)
-    shared = (halves.groupBy("half").agg(F.min(place_hash).alias("_a"), F.max(place_hash).alias("_b"))
-              .where("_a != _b").select("half"))
-    partners = (halves.join(shared, "half").groupBy(*_PLACE)
-                .agg(F.bool_or("is_first").alias("same_first"), F.bool_or(~F.col("is_first")).alias("same_second"))
-                .groupBy("doc", "copy").agg(F.collect_list(F.struct("line", "same_first", "same_second")).alias("wanted")))
     all_lines = F.split("text", "\n")
-    # Rows that repeat a document have the same key; one of them is enough.
-    candidates = (texts.join(partners, ["doc", "copy"]).withColumn("all_lines", all_lines)
-                  .select("doc", "copy", F.explode(F.transform("wanted", lambda own: own.withField(
-                      "text", F.get("all_lines", own["line"])))).alias("own"))
-                  .select("doc", "copy", "own.*").withColumn("words", _words("text")).drop("text")
-                  .dropDuplicates(list(_PLACE)))
-    near = _near_lines(stored(candidates, "candidate-lines"))
-
     gone = equal.union(near).groupBy("doc", "copy").agg(F.collect_set("line").alias("gone"))
     last = F.size(all_lines) - 1
     left = F.array_except(F.sequence(F.lit(0), last), F.col("gone"))

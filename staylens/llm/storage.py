@@ -17,3 +17,14 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = fresh_work_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stored_alone(df: DataFrame, purpose: str) -> DataFrame:
+    """As ``stored``; the shuffle files of the write, which nothing reads again, are given up at once."""
+    conf, name = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(name, None)
+    conf.set(name, "true")
+    try:
+        return stored(df, purpose)
+    finally:
+        conf.unset(name) if before is None else conf.set(name, before)
