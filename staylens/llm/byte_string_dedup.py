@@ -180,7 +180,8 @@ def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
                   F.pmod("content", F.ceil(F.col("n") / RUNS_PER_PART))).otherwise(-1).cast("int")
     partly = (blocks.join(mixed, "anchor").select("source.*", "count", "anchor", part.alias("part"))
               .groupBy("doc", "copy").agg(F.collect_list(F.struct("anchor", "part", "start", "count")).alias("runs")))
-    pieces = texts.join(partly, ["doc", "copy"]).mapInArrow(
+    # Rows that repeat a document have the same key; a second one would pass for a later copy.
+    pieces = texts.join(partly, ["doc", "copy"]).dropDuplicates(["doc", "copy"]).mapInArrow(
         _run_reader(window), "anchor bigint, part int, doc bigint, copy int, start bigint, bytes binary")
     dealt = pieces.repartition("anchor", "part").sortWithinPartitions("anchor", "part")
     found = stored(dealt.mapInArrow(_suffix_sorter(window), _PLACES + ", first bigint, other bigint"), "suffixes")
