@@ -19,11 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.llm.components import connected_components
+from staylens.llm.keys import NULL_ID
 from staylens.llm.storage import stored
 
 #: Different vectors per chunk; a task holds two chunks.
 CHUNK_VECTORS = 8192
 
+_HASH_BITS = (1 << 60) - 1  # of the stand-in for a null id
 _ROWS_AT_ONCE = 512
 _PAIRS_AT_ONCE = 50_000
 
@@ -110,15 +112,17 @@ def link_embeddings(vectors: DataFrame, threshold: float = 0.9, chunk_vectors: i
     ``component_id`` is the smallest ``vec_id`` reachable by links; ``kept`` marks
     the vector that stands for its group.  Vectors that are null, zero or hold
     a null or infinite component link with nothing, and vectors of different
-    length not with each other.  Every different vector is compared with every
+    length not with each other.  A null ``vec_id`` comes before all others.  Every different vector is compared with every
     other one, so work grows with the square of their number.
     """
     rows = vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"),
                           F.col("embedding").cast("array<double>").alias("embedding"))
-    usable = rows.where(_usable())
+    # Vectors without an id are told apart by their values.
+    stand_in = F.xxhash64("embedding").bitwiseAND(F.lit(_HASH_BITS)) + F.lit(NULL_ID)
+    usable = rows.where(_usable()).withColumn("id", F.coalesce("vec_id", stand_in))
     # Equal vectors are one; its first row stands for all.
-    different = usable.groupBy("embedding").agg(F.min("vec_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
-    different = stored(different.where("first_id is not null").withColumn("size", F.size("embedding")), "vectors")
+    different = usable.groupBy("embedding").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
+    different = stored(different.withColumn("size", F.size("embedding")), "vectors")
     chunks = -(-different.count() // chunk_vectors) or 1
     dealt = different.withColumn("chunk", F.pmod(F.xxhash64("first_id"), F.lit(chunks)).cast("int"))
     tiles = dealt.select("*", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))).alias("_other")).select(
@@ -130,7 +134,10 @@ def link_embeddings(vectors: DataFrame, threshold: float = 0.9, chunk_vectors: i
     links = found.groupBy("first_id").agg(F.sum("links").alias("links"))
     named = (different.join(links, "first_id", "left").join(components, F.col("first_id") == F.col("node"), "left")
              .select("embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                     F.coalesce("component", "first_id").alias("component_id")))
-    linked = usable.join(named, "embedding").select("vec_id", "n_links", "component_id")
-    alone = rows.where(~_usable()).select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"))
-    return linked.union(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+                     F.coalesce("component", "first_id").alias("first")))
+    linked = usable.join(named, "embedding").select(
+        "vec_id", "n_links", F.when(F.col("first") > NULL_ID + _HASH_BITS, F.col("first")).alias("component_id"),
+        (F.col("id") == F.col("first")).alias("kept"))
+    alone = rows.where(~_usable()).select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"),
+                                          F.lit(True).alias("kept"))
+    return linked.union(alone)
