@@ -1,12 +1,10 @@
-"""Repeated passages, by relative Lempel-Ziv parsing against the corpus itself.
-
-The corpus is cut into reference blocks: runs of word windows that share an
-anchor, so equal text is cut alike wherever it stands.  The blocks are indexed
-by their content.  Each document is then parsed into factors: a block that
-also stands in an earlier document is copied whole, and neighbouring copies
-grow into one long factor.  At the boundaries of factors, where a block only
-partly agrees with others that have its anchor, its windows are looked up one
-by one.  Words covered by a factor of at least one window are duplicates.
+"""Repeated passages, found by the hashes of word windows.
+
+The corpus is cut into blocks: runs of word windows that share an anchor, so
+equal text is cut alike wherever it stands.  A block that also stands in an
+earlier document is a duplicate as a whole.  Where a block only partly agrees
+with others that have its anchor, its windows are looked up one by one.  Words
+covered by a duplicate window are duplicates.
 """
 
 from __future__ import annotations
