@@ -3,9 +3,8 @@
 Only suffixes that can have an equal are sorted: those in runs of windows whose
 anchor stands in the corpus more than once.  Equal runs are folded into their
 first copy beforehand.  What remains is dealt out by anchor; each task sorts
-its suffixes by multikey quicksort to a shallow depth, eight bytes at a time,
-and hands groups that still agree to blind tries, which look only at places
-where members of a group differ.  Suffixes that agree over the whole window
+its suffixes by multikey quicksort, eight bytes at a time.  Beyond a shallow
+depth, groups whose members agree are passed over unsorted.  Suffixes that agree over the whole window
 are equal strings, of which the earliest stays.
 """
 
@@ -65,7 +64,7 @@ def equal_suffixes(data: np.ndarray, starts: np.ndarray, depth: int,
         if at < shallow:  # multikey quicksort: every group is split by its next bytes
             order, new = _split_groups(group, key)
             active, group = active[order], np.cumsum(new)
-        else:  # blind trie: groups that agree here have no branch, and are passed over
+        else:  # deep: groups that agree here have no branch, and are passed over
             first = np.ones(len(group), bool)
             first[1:] = group[1:] != group[:-1]
             heads = np.flatnonzero(first)
