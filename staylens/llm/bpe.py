@@ -32,7 +32,10 @@ from staylens.llm.storage import stored
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Characters of text per block: bounds a task's memory, whatever the partition size.
-BLOCK_CHARS = 32_000_000
+BLOCK_CHARS = 6_000_000
+
+# Words whose ids an encoding task remembers.
+_KNOWN_WORDS = 500_000
 
 _DOCUMENTS = -1  # the bucket number of a block's row of documents
 _SPLIT_SCHEMA = ("block string, bucket int, doc_ids array<bigint>, n_words array<int>, "
@@ -109,6 +112,8 @@ def _word_encoder(ranks_file: str):
         encoding = tiktoken.Encoding("words", pat_str=r"(?s:.+)", mergeable_ranks=vocabulary, special_tokens={})
         known: dict[bytes, np.ndarray] = {}  # the words of this task's buckets, each encoded once
         for batch in batches:
+            if len(known) > _KNOWN_WORDS:
+                known.clear()
             ids_column, counts_column = [], []
             for packed, lengths in zip(batch.column("words").to_pylist(), batch.column("lengths").to_pylist()):
                 text, ends = zstandard.decompress(packed), np.cumsum(_unpack(lengths)).tolist()

@@ -26,11 +26,11 @@ from staylens.llm.windows import BYTE_VALUES, Hasher
 WINDOW_BYTES = 100
 SHALLOW_BYTES = 24
 
-#: An anchor with more different runs than this is dealt out over several tasks.
-RUNS_PER_PART = 256
+#: An anchor with more different runs than this (about a megabyte) is dealt out over several tasks.
+RUNS_PER_PART = 4096
 
 _GRAM = 24
-_SORT_AT_ONCE = 8_000_000  # bytes of runs
+_SORT_AT_ONCE = 1_000_000  # bytes of runs
 _PLACES = "doc bigint, copy int, start bigint, count int"
 
 
@@ -100,7 +100,7 @@ def _run_reader(window: int):
     return read
 
 
-def _sort_runs(runs: pa.Table, window: int, hasher: Hasher) -> pa.RecordBatch:
+def _sort_runs(runs: pa.Table, window: int) -> pa.RecordBatch:
     """Repeated windows among ``runs``; of divided anchors also the first of each string, with its hashes."""
     lengths = np.array([len(own) for own in runs["bytes"].to_pylist()])
     data = np.frombuffer(b"".join(runs["bytes"].to_pylist()), np.uint8)
@@ -127,7 +127,7 @@ def _sort_runs(runs: pa.Table, window: int, hasher: Hasher) -> pa.RecordBatch:
     sizes = np.diff(np.append(np.cumsum(repeated)[heads] - 1, repeated.sum())) if len(heads) else heads
     divided = (runs["part"].to_numpy() >= 0)[run] & ~repeated
     left = np.flatnonzero(divided)
-    symbols = BYTE_VALUES[data]
+    symbols, hasher = BYTE_VALUES[data], Hasher(len(data) if len(left) else 0)
     first, other = (hasher.ranges(hasher.prefix(values), at[left], at[left] + window).view(np.int64)
                     for values in (symbols, symbols ^ (symbols >> np.uint64(31)))) if len(left) else (left, left)
     rows = np.concatenate([heads, left])
@@ -141,12 +141,17 @@ def _sort_runs(runs: pa.Table, window: int, hasher: Hasher) -> pa.RecordBatch:
         ["doc", "copy", "start", "count", "first", "other"])
 
 
+def _cut(batches: Iterator[pa.RecordBatch], rows: int = 2000) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first in range(0, len(batch), rows):
+            yield batch.slice(first, rows)
+
+
 def _suffix_sorter(window: int):
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = Hasher(2 * _SORT_AT_ONCE)
         held: list[pa.RecordBatch] = []
         size = 0
-        for batch in batches:
+        for batch in _cut(batches):
             held.append(batch)
             size += batch.column("bytes").nbytes
             if size < _SORT_AT_ONCE:
@@ -157,11 +162,11 @@ def _suffix_sorter(window: int):
             last = len(table) - int(np.argmin(((anchors == anchors[-1]) & (parts == parts[-1]))[::-1]))
             if anchors[0] == anchors[-1] and parts[0] == parts[-1]:
                 continue
-            yield _sort_runs(table.slice(0, last), window, hasher)
+            yield _sort_runs(table.slice(0, last), window)
             held = table.slice(last).to_batches()
             size = sum(batch.column("bytes").nbytes for batch in held)
         if held and sum(map(len, held)):
-            yield _sort_runs(pa.Table.from_batches(held), window, hasher)
+            yield _sort_runs(pa.Table.from_batches(held), window)
     return sort
 
 

@@ -200,7 +200,7 @@ def _central(distances: DataFrame, share: float) -> DataFrame:
 
 
 def judge_documents(docs: DataFrame, share: float = CENTRAL_SHARE, tail: float = TAIL) -> DataFrame:
-    """``doc_id``, the five statistics, ``base_failed``, ``distance`` and ``kept``, one row per row of ``docs``.
+    """``doc_id``, the five statistics, ``base_failed``, ``kept`` and ``distance``, one row per row of ``docs``.
 
     Texts with fewer than ten words, or with more than a fifth of their words
     in repeated five-word windows, fail the fixed rules and are not measured
@@ -218,4 +218,4 @@ def judge_documents(docs: DataFrame, share: float = CENTRAL_SHARE, tail: float =
         estimates = _fit(_central(_distances(rows, estimates), share), groups, scale)
     judged = _distances(rows, estimates).drop("x").withColumn("kept", F.col("distance") <= chi_square_quantile(tail, _SIZE))
     failed = statistics.where("base_failed").withColumns({"distance": F.lit(None).cast("double"), "kept": F.lit(False)})
-    return judged.unionByName(failed).select("doc_id", *_GROUP, *_STATISTICS, "base_failed", "distance", "kept")
+    return judged.unionByName(failed).select("doc_id", *_GROUP, *_STATISTICS, "base_failed", "kept", "distance")

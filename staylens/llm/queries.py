@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import bpe, byte_string_dedup, embedding_dedup, line_dedup, mixing, outliers, passage_dedup
-from staylens.llm import simhash, token_records, toxicity
+from staylens.llm import bpe, byte_string_dedup, embedding_dedup, lexical_search, line_dedup, mixing, neighbour_graph
+from staylens.llm import outliers, passage_dedup, simhash, token_records, toxicity
 from staylens.llm.keys import original_id
 from staylens.session import fresh_work_dir
 
@@ -95,3 +95,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = toxicity.score(documents, toxicity.fit(documents, training_labels(spark, data_dir)))
     return scores.select("doc_id", _held_out().alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vectors with the largest inner product, for every twentieth embedding as a query against all."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return neighbour_graph.search(neighbour_graph.build_index(vectors), vectors.where("vec_id % 20 = 0"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match the words of each benchmark item best."""
+    return lexical_search.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))

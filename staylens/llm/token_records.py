@@ -37,8 +37,9 @@ FILE_TEXT_BYTES = 96_000_000
 _MASK_DELTA = 0xA282EAD8
 _INDEX_SCHEMA = ("doc_id bigint, file string, file_number int, offset bigint, length bigint, "
                  "id_bytes int, n_tokens bigint, tokens_before bigint")
-_TEXTS_AT_ONCE = 16_000_000
-_READ_AT_ONCE = 16_000_000
+_TEXTS_AT_ONCE = 2_000_000
+_READ_AT_ONCE = 4_000_000
+_KNOWN_PIECES = 300_000
 
 
 def masked_crc(data: bytes) -> int:
@@ -89,7 +90,7 @@ class _Encoder:
         pieces = [_pieces(text) for text in texts]
         coded = pa.array(itertools.chain.from_iterable(pieces), pa.large_string()).dictionary_encode()
         distinct = coded.dictionary.to_pylist()
-        if len(self.known) > 3_000_000:
+        if len(self.known) > _KNOWN_PIECES:
             self.known.clear()
         new = [piece for piece in distinct if piece not in self.known]
         for piece, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):

@@ -26,6 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staylens.llm.storage import stored
+
 #: The labelled sample that a model is fitted on: documents per class and characters per document.
 SAMPLE_TOXIC = 800
 SAMPLE_CLEAN = 3200
@@ -39,10 +41,23 @@ _REACH = 6  # farthest letters of a subsequence
 _LONGEST = 20  # letters per piece of a word; longer words are judged piece by piece
 _GRAMS = (5, 6)
 _CODES = 48  # letters told apart; all others only make gaps
+_CHARS_AT_ONCE = 4_000_000
 _SPACED = re.compile(r"(?<!\S)\S(?: \S){2,}(?!\S)")
 _NO_LETTERS = re.compile(r"[\W_]+")
 
 
+def _some_at_a_time(texts: Sequence[str]) -> Iterator[Sequence[str]]:
+    """Slices of about a few million characters, so that memory does not depend on the number of texts."""
+    first = chars = 0
+    for at, text in enumerate(texts):
+        chars += len(text)
+        if chars >= _CHARS_AT_ONCE:
+            yield texts[first:at + 1]
+            first, chars = at + 1, 0
+    if first < len(texts):
+        yield texts[first:]
+
+
 def _words(text: str) -> list[str]:
     """Lower-case words; letters written apart also count as one word."""
     text = text.lower()
@@ -124,7 +139,8 @@ class Model:
         return result
 
     def scores(self, texts: Sequence[str]) -> np.ndarray:
-        return _logistic(self.measures(texts) @ self.evidence[:-1] + self.evidence[-1])
+        measures = [self.measures(some) for some in _some_at_a_time(texts)]
+        return _logistic(np.vstack([np.zeros((0, 3)), *measures]) @ self.evidence[:-1] + self.evidence[-1])
 
 
 def _logistic(x: np.ndarray) -> np.ndarray:
@@ -162,7 +178,7 @@ def _telling_words(toxic: Counter, clean: Counter, n_toxic: int, n_clean: int) -
     for word, n in clean.items():
         for gram in _grams(word) & found.keys():
             others[gram] += n
-    least = 14 / np.log((n_toxic + n_clean) / max(n_toxic, 1))
+    least = 14 / np.log((n_toxic + n_clean + 2) / max(n_toxic, 1))
     ratio = 10 * n_toxic / max(n_clean, 1)
     chosen = {gram for gram, n in found.items() if n >= least and n >= ratio * (others[gram] + 0.5)}
     return {word for word in toxic if _grams(word) & chosen}
@@ -245,20 +261,40 @@ def train(toxic: Sequence[str], clean: Sequence[str], seed: int = 5) -> Model:
     # Harmless words that look worst become examples too.
     worst = np.argsort(-model.margins(harmless))[:4000]
     _train(model, landmarks, list(insults), sorted({*harmless[:8000], *(harmless[i] for i in worst)}), seen | insults)
-    model.evidence = _fit_evidence(np.vstack([model.measures(toxic), model.measures(clean)]),
+    model.evidence = _fit_evidence(np.vstack([model.measures(some) for texts in (toxic, clean) for some in _some_at_a_time(texts)]),
                                    np.repeat([1.0, 0.0], [len(toxic), len(clean)]))
     return model
 
 
+def _first_in_hash_order(keys: DataFrame, n_rows: int, size: int) -> list[int]:
+    """The ``size`` smallest hashes, or all.  A threshold lets about twice as many reach the sort."""
+    highest = min(int((2 * size / max(n_rows, 1) - 0.5) * 2 ** 64), 2 ** 63 - 1)
+    return [row["at"] for row in keys.where(F.col("at") <= highest).orderBy("at").limit(size).collect()]
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame) -> tuple[list[str], list[str]]:
+    """Toxic and clean texts to learn from: of each class the first in hash order.
+
+    ``toxic`` labels are 1 or 0; others, null ones too, are left out.  Only ids
+    and hashes are joined and sorted; the texts of the chosen ones come last, so
+    what reaches the driver has the same size however many rows there are.
+    Repeated rows count once.
+    """
+    texts = docs.where(F.length("text").between(1, SAMPLE_CHARS)).select(
+        "doc_id", "text", F.xxhash64("doc_id", "text").alias("at"))
+    keys = stored(texts.select("doc_id", "at").join(labels.where("toxic in (0, 1)").select("doc_id", "toxic"), "doc_id")
+                  .select("toxic", "at").distinct(), "labelled")
+    counts = dict(keys.groupBy("toxic").count().collect())
+    chosen = {toxic: _first_in_hash_order(keys.where(F.col("toxic") == toxic), counts.get(toxic, 0), size)
+              for toxic, size in ((1, SAMPLE_TOXIC), (0, SAMPLE_CLEAN))}
+    wanted = docs.sparkSession.createDataFrame([(at,) for at in {*chosen[1], *chosen[0]}], "at bigint")
+    found = dict(texts.join(F.broadcast(wanted), "at").groupBy("at").agg(F.first("text")).collect())
+    return [found[at] for at in chosen[1]], [found[at] for at in chosen[0]]
+
+
 def fit(docs: DataFrame, labels: DataFrame) -> Model:
-    """Fits a model on a bounded sample of labelled documents: the first of each class in hash order."""
-    labelled = docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id").where(
-        F.length("text").between(1, SAMPLE_CHARS)).select("text", "toxic", F.xxhash64("doc_id", "text").alias("at"))
-    samples = []
-    for toxic, size in ((1, SAMPLE_TOXIC), (0, SAMPLE_CLEAN)):
-        rows = labelled.where(F.col("toxic") == toxic).orderBy("at").limit(size).collect()
-        samples.append([row["text"] for row in rows])
-    return train(*samples)
+    """Fits a model on a bounded sample of labelled documents; without any, every score is low."""
+    return train(*labelled_sample(docs, labels))
 
 
 def _scorer(model: Model):
