@@ -9,6 +9,7 @@ column; empty text is not missing.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -85,10 +86,15 @@ def columns_with_missing(df: DataFrame, more_than: int = 1) -> DataFrame:
 
 
 def column_cardinality(df: DataFrame) -> DataFrame:
-    """(column_name, n_distinct): exact distinct non-null values per column."""
-    cols = df.columns
-    row = df.agg(*[F.count_distinct(_present(df, c)).alias(f"n_distinct_{i}") for i, c in enumerate(cols)])
-    return _stack(row, cols, ["n_distinct"])
+    """(column_name, n_distinct): exact distinct non-null values per column.
+
+    Every column is an aggregate of its own, which reads that column alone
+    from a columnar source.  Repeats are dropped in each task before the
+    shuffle, and no row is copied for the sake of another column.
+    """
+    counts = [df.select(_present(df, c).alias("value")).agg(F.count_distinct("value").alias("n_distinct"))
+              .select(F.lit(c).alias("column_name"), "n_distinct") for c in df.columns]
+    return reduce(DataFrame.union, counts)
 
 
 def sketch_distinct(c: Column, dtype: T.DataType, lg_k: int = 14) -> Column:

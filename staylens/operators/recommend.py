@@ -16,7 +16,6 @@ import pandas as pd
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from staylens.functions.labels import run_date as stamp
 from staylens.operators.joins import fits_broadcast
@@ -29,7 +28,9 @@ REG_PARAM = 0.01
 SEED = 42
 TOP_K = 5
 TEST_FRACTION = 0.2
-FACTOR_BLOCKS = 10
+# Factor blocks, each one task's work: at least so many, and one more for every so many ratings.
+LEAST_BLOCKS = 10
+RATINGS_PER_BLOCK = 2_000_000
 
 _INT_MAX = 2**31 - 1
 
@@ -64,19 +65,27 @@ def als(rank: int = RANK, max_iter: int = MAX_ITER, reg_param: float = REG_PARAM
     return estimator
 
 
-def fit(indexed: DataFrame, **params) -> ALSModel:
-    """Fits the model; the number of factor blocks is part of it.
+def factor_blocks(n_ratings: int) -> int:
+    """How many blocks of factors a model is fitted in.
 
-    The starting factors depend on the blocks, so their number is a constant
-    and never follows the cluster.  Pass ``num_blocks`` to use more tasks.
+    The starting factors depend on the blocks, so their number follows the
+    ratings and never the cluster: equal ratings give equal models.
     """
-    params.setdefault("num_blocks", FACTOR_BLOCKS)
+    return max(LEAST_BLOCKS, -(-n_ratings // RATINGS_PER_BLOCK))
+
+
+def fit(indexed: DataFrame, **params) -> ALSModel | None:
+    """Fits the model; None when there are no ratings to learn from."""
+    n_ratings = indexed.count()
+    if not n_ratings:
+        return None
+    params.setdefault("num_blocks", factor_blocks(n_ratings))
     return als(**params).fit(indexed)
 
 
-def predictions(model: ALSModel, indexed: DataFrame) -> DataFrame:
-    """(user, item, rating, prediction) for every scorable rating."""
-    scored = model.transform(indexed)
+def predictions(model: ALSModel | None, indexed: DataFrame) -> DataFrame:
+    """(user, item, rating, prediction) for every scorable rating; none without a model."""
+    scored = model.transform(indexed) if model else indexed.where(F.lit(False)).withColumn("prediction", F.lit(0.0))
     return scored.select(F.col("user").cast("bigint"), F.col("item").cast("bigint"), "rating",
                          F.col("prediction").cast("double").alias("prediction"))
 
@@ -88,13 +97,13 @@ def squared_error(scored: DataFrame) -> DataFrame:
 
 
 # Item factor tables up to this many rows are broadcast to score users
-# locally; larger ones go through Spark ML's blockwise recommender.
+# locally; larger ones meet the users in blocks.
 ITEM_BROADCAST_LIMIT = 100_000
+BLOCK_ITEMS = 50_000
+BLOCK_USERS = 50_000
 
-_RECS = T.ArrayType(T.StructType([T.StructField("item", T.LongType()),
-                                  T.StructField("rating", T.DoubleType())]))
-_SCORED = T.StructType([T.StructField("user_idx", T.IntegerType()),
-                        T.StructField("recommendations", _RECS)])
+_BEST = "user_idx int, item bigint, rating double"
+_RECS = "array<struct<item: bigint, rating: double>>"
 
 
 # Scores held at a time: users are taken in blocks of this many user-item pairs.
@@ -113,48 +122,76 @@ def best_items(scores: np.ndarray, k: int) -> np.ndarray:
     return best
 
 
+def _scored(users: pd.DataFrame, ids: np.ndarray, factors: np.ndarray, k: int) -> Iterator[pd.DataFrame]:
+    """The ``k`` best items of each user, one row each; ``ids`` ascend."""
+    block = max(1, SCORES_AT_ONCE // len(ids))
+    for first in range(0, len(users), block):
+        some = users.iloc[first:first + block]
+        # Summed in double precision and then rounded, so that equal factors score alike wherever they stand.
+        scores = (np.stack(some["features"].to_numpy()).astype(np.float64) @ factors.T).astype(np.float32)
+        best = best_items(scores, k)
+        yield pd.DataFrame({"user_idx": np.repeat(some["id"].to_numpy(np.int32), best.shape[1]), "item": ids[best].ravel(),
+                            "rating": np.take_along_axis(scores, best, axis=1).ravel().astype(np.float64)})
+
+
+def _item_arrays(items: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    items = items.sort_values("id")
+    return items["id"].to_numpy(np.int64), np.stack(items["features"].to_numpy()).astype(np.float64)
+
+
 def _score_partitions(items, k: int):
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids, factors = items.value
-        if not len(ids):
-            return
-        block = max(1, SCORES_AT_ONCE // len(ids))
         for batch in batches:
-            for first in range(0, len(batch), block):
-                some = batch.iloc[first:first + block]
-                scores = np.stack(some["features"].to_numpy()).astype(np.float32) @ factors.T
-                best = best_items(scores, k)
-                picked = np.take_along_axis(scores, best, axis=1)
-                recs = [[{"item": int(ids[i]), "rating": float(v)} for i, v in zip(row_i, row_v)]
-                        for row_i, row_v in zip(best, picked)]
-                yield pd.DataFrame({"user_idx": some["id"].astype("int32"), "recommendations": recs})
+            yield from _scored(batch, *items.value, k)
     return score
 
 
-def top_k(model: ALSModel, index: DataFrame, k: int = TOP_K,
+def _score_block(k: int):
+    def score(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
+        found = list(_scored(users, *_item_arrays(items), k)) if len(users) and len(items) else []
+        return pd.concat(found) if found else pd.DataFrame({"user_idx": [], "item": [], "rating": []})
+    return score
+
+
+def best_scores(users: DataFrame, items: DataFrame, k: int, item_broadcast_limit: int = ITEM_BROADCAST_LIMIT) -> DataFrame:
+    """(user_idx, recommendations): the ``k`` items with the largest factor products, best first.
+
+    ``users`` and ``items`` hold ``id`` and ``features``.  Ties go to the smaller
+    item id, however many items there are.  Item factors that are proven small
+    are broadcast, and users are scored where they are; otherwise blocks of
+    users meet blocks of items, and each user's best of all blocks are merged.
+    """
+    if fits_broadcast(items, item_broadcast_limit):
+        rows = items.toPandas()
+        if rows.empty:
+            return users.select(F.col("id").alias("user_idx"), F.array().cast(_RECS).alias("recommendations"))
+        shared = items.sparkSession.sparkContext.broadcast(_item_arrays(rows))
+        found = users.mapInPandas(_score_partitions(shared, k), _BEST)
+    else:
+        user_blocks, item_blocks = -(-users.count() // BLOCK_USERS) or 1, -(-items.count() // BLOCK_ITEMS)
+
+        def dealt(factors: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
+            return factors.select("id", "features", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias(own),
+                                  F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other)).groupBy("u", "i")
+        found = dealt(users, "u", user_blocks, "i", item_blocks).cogroup(
+            dealt(items, "i", item_blocks, "u", user_blocks)).applyInPandas(_score_block(k), _BEST)
+    best_first = F.array_sort(F.collect_list(F.struct((-F.col("rating")).alias("_order"), "item", "rating")))
+    return found.groupBy("user_idx").agg(F.transform(F.slice(best_first, 1, k), lambda rec: F.struct(
+        rec["item"].alias("item"), rec["rating"].alias("rating"))).alias("recommendations"))
+
+
+def top_k(model: ALSModel | None, index: DataFrame, k: int = TOP_K,
           item_broadcast_limit: int = ITEM_BROADCAST_LIMIT) -> DataFrame:
     """(user, recommendations): the k best-scoring items per trained user, best first.
 
-    Items already rated are not excluded; ties go to the smaller item id.
-    When the item factors are proven small they are broadcast and every
-    partition of user factors is scored with one matrix product, with no
-    shuffle; otherwise Spark ML's blockwise ``recommendForAllUsers`` runs.
-    The index join maps guests back to their ids.
+    Items already rated are not excluded; ties go to the smaller item id.  The
+    index join maps guests back to their ids.  Without a model there are no
+    recommendations.
     """
-    items = model.itemFactors
-    if fits_broadcast(items, item_broadcast_limit):
-        rows = sorted(items.collect(), key=lambda row: row["id"])
-        ids = np.array([r["id"] for r in rows], dtype=np.int64)
-        factors = np.array([r["features"] for r in rows], dtype=np.float32).reshape(len(rows), model.rank)
-        shared = items.sparkSession.sparkContext.broadcast((ids, factors))
-        recs = model.userFactors.mapInPandas(_score_partitions(shared, k), _SCORED)
-        return (recs.join(index, "user_idx")
-                .select(F.col("user").cast("bigint"), "recommendations"))
-    recs = model.recommendForAllUsers(k)
-    as_pairs = F.transform("recommendations", lambda r: F.struct(
-        r["item_idx"].cast("bigint").alias("item"), r["rating"].cast("double").alias("rating")))
-    return (recs.join(index, "user_idx")
-            .select(F.col("user").cast("bigint"), as_pairs.alias("recommendations")))
+    if model is None:
+        return index.where(F.lit(False)).select(F.col("user").cast("bigint"), F.array().cast(_RECS).alias("recommendations"))
+    recs = best_scores(model.userFactors, model.itemFactors, k, item_broadcast_limit)
+    return recs.join(index, "user_idx").select(F.col("user").cast("bigint"), "recommendations")
 
 
 def backtest(recommended: DataFrame, past: DataFrame, future: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -205,7 +242,7 @@ def holdout_error(ratings: DataFrame, seed: int = SEED, test_fraction: float = T
                .checkpoint(eager=True))
     train = indexed.where(F.col("split") == "train")
     model = fit(train.drop("split"), seed=seed, **params)
-    scored = model.transform(indexed).withColumn("se", F.pow(F.col("rating") - F.col("prediction"), 2))
+    scored = predictions(model, indexed).withColumn("split", split_flag(seed, test_fraction)).withColumn("se", F.pow(F.col("rating") - F.col("prediction"), 2))
     counts = indexed.agg(F.count_if(F.col("split") == "train").alias("train_rows"),
                          F.count_if(F.col("split") == "test").alias("test_rows"))
     errors = scored.agg(F.count_if(F.col("split") == "test").alias("scored_rows"),
@@ -220,6 +257,21 @@ def holdout_error(ratings: DataFrame, seed: int = SEED, test_fraction: float = T
 NAMED_IN_PLACE = 1_000
 
 
+def named_lists(recommended: DataFrame, keys: DataFrame, missing: str = "empty") -> DataFrame:
+    """(user, neighbourhoodNames): ranked district ids as names in order, ``missing`` for an unknown id."""
+    if fits_broadcast(keys, NAMED_IN_PLACE):
+        # Few districts: their names are one small map, and no list is taken apart.
+        pairs = [(row["neighbourhood_id"], row["neighbourhood"]) for row in keys.collect()]
+        by_id = F.create_map(*(F.lit(value) for pair in pairs for value in pair)) if pairs else None
+        return recommended.select("user", F.transform("recommendations", lambda rec: F.coalesce(
+            F.try_element_at(by_id, rec["item"]), F.lit(missing)) if pairs else F.lit(missing)).alias("neighbourhoodNames"))
+    ranked = recommended.select("user", F.posexplode("recommendations").alias("pos", "rec"))
+    named = (ranked.join(keys, F.col("rec.item") == F.col("neighbourhood_id"), "left")
+             .select("user", "pos", F.coalesce("neighbourhood", F.lit(missing)).alias("name")))
+    return named.groupBy("user").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("pos", "name"))), lambda s: s["name"]).alias("neighbourhoodNames"))
+
+
 def named_recommendations(recommended: DataFrame, names: DataFrame, keys: DataFrame,
                           run_date: str | None = None, missing: str = "empty") -> DataFrame:
     """(reviewerId, reviewerName, neighbourhoodNames, date) with scores dropped.
@@ -228,21 +280,8 @@ def named_recommendations(recommended: DataFrame, names: DataFrame, keys: DataFr
     id); guests take their display name.  ``run_date`` is one value for the
     whole run: today's date unless given.
     """
-    if fits_broadcast(keys, NAMED_IN_PLACE):
-        # Few districts: their names are one small map, and no list is taken apart.
-        pairs = [(row["neighbourhood_id"], row["neighbourhood"]) for row in keys.collect()]
-        by_id = F.create_map(*(F.lit(value) for pair in pairs for value in pair)) if pairs else None
-        lists = recommended.select("user", F.transform("recommendations", lambda rec: F.coalesce(
-            F.try_element_at(by_id, rec["item"]), F.lit(missing)) if pairs else F.lit(missing)).alias("neighbourhoodNames"))
-    else:
-        ranked = recommended.select("user", F.posexplode("recommendations").alias("pos", "rec"))
-        named = (ranked.join(keys, F.col("rec.item") == F.col("neighbourhood_id"), "left")
-                 .select("user", "pos", F.coalesce("neighbourhood", F.lit(missing)).alias("name")))
-        lists = named.groupBy("user").agg(
-            F.transform(F.array_sort(F.collect_list(F.struct("pos", "name"))), lambda s: s["name"])
-            .alias("neighbourhoodNames"))
     date = stamp(run_date)
-    return (lists.join(names.withColumnRenamed("reviewer_id", "user"), "user", "left")
+    return (named_lists(recommended, keys, missing).join(names.withColumnRenamed("reviewer_id", "user"), "user", "left")
             .select(F.col("user").alias("reviewerId"),
                     F.coalesce("reviewer_name", F.lit(missing)).alias("reviewerName"),
                     "neighbourhoodNames", date.alias("date")))

@@ -82,25 +82,22 @@ def recommendation_backtest(spark: SparkSession, data_dir: str, cutoff: str = "2
     dated = dated.where("day is not null").checkpoint(eager=True)
     past, future = dated.where(F.col("day") < F.lit(cutoff)), dated.where(F.col("day") >= F.lit(cutoff))
     ratings = inter.neighbourhood_ratings(past).checkpoint(eager=True)
-    if ratings.isEmpty():
-        recommended = past.select("reviewer_id", F.array("neighbourhood").alias("names"))
-    else:
-        index = rec.user_index(ratings)
-        best = rec.top_k(rec.fit(rec.indexed_ratings(ratings, index)), index)
-        names = past.select("reviewer_id").distinct().select("reviewer_id", F.lit(None).cast("string").alias("reviewer_name"))
-        recommended = rec.named_recommendations(best, names, keys).select(
-            F.col("reviewerId").alias("reviewer_id"), F.col("neighbourhoodNames").alias("names"))
+    index = rec.user_index(ratings)
+    best = rec.top_k(rec.fit(rec.indexed_ratings(ratings, index)), index)
+    recommended = rec.named_lists(best, keys).select(F.col("user").alias("reviewer_id"), F.col("neighbourhoodNames").alias("names"))
     return rec.backtest(recommended, past, future)
 
 
 def recommend_neighbourhoods(spark: SparkSession, listings: DataFrame, reviews: DataFrame,
                              neighbourhoods: DataFrame, model_path: str, output_path: str,
                              k: int = rec.TOP_K, seed: int = rec.SEED, run_date: str | None = None,
-                             **als_params) -> tuple[DataFrame, float]:
+                             **als_params) -> tuple[DataFrame, float | None]:
     """Run the whole recommender; returns (result read back from Parquet, training MSE).
 
     The model is saved to ``model_path`` and the result to ``output_path``,
-    both replacing what was there, so reruns on the same paths succeed.
+    both replacing what was there, so reruns on the same paths succeed.  When
+    no review belongs to a listing in a known district, there is nothing to
+    learn: the result is empty, the error None, and no model is saved.
     """
     checkpoint_root(spark)
     keys = inter.neighbourhood_keys(neighbourhoods)
@@ -112,8 +109,9 @@ def recommend_neighbourhoods(spark: SparkSession, listings: DataFrame, reviews:
     error = rec.squared_error(rec.predictions(model, indexed)).first()
     mse = error["mse"]
     log.info("training mean squared error %s over %s ratings", mse, error["n_ratings"])
-    model.write().overwrite().save(model_path)
-    reloaded = ALSModel.load(model_path)
+    if model:
+        model.write().overwrite().save(model_path)
+    reloaded = ALSModel.load(model_path) if model else None
     names = inter.reviewer_names(reviews)
     result = rec.named_recommendations(rec.top_k(reloaded, index, k), names, keys, run_date)
     result.write.mode("overwrite").parquet(output_path)

@@ -29,7 +29,8 @@ def read_inferred(spark: SparkSession, path: str) -> DataFrame:
     """
     raw = (spark.read.option("header", True).option("multiLine", True).option("quote", '"').option("escape", '"')
            .option("nullValue", _NULL_MARKER).csv(path))
-    fits = {"bigint": r"^[+-]?[0-9]+$", "double": r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"}
+    # \z is the very end: $ would also match before a last line break.
+    fits = {"bigint": r"^[+-]?[0-9]+\z", "double": r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"}
     names = [f"`{name.replace('`', '``')}`" for name in raw.columns]
     # Nulls fit any type; a column without values stays text.
     found = raw.agg(*(F.coalesce(F.bool_and(F.when(F.col(name).isNotNull(), F.col(name).rlike(pattern)

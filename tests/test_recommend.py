@@ -131,3 +131,38 @@ def test_user_index_guards_against_overflow(spark):
     index = big.select("user", F.lit(2**31).cast("bigint").alias("user_idx"))
     with pytest.raises(Exception):
         rec.indexed_ratings(big, index).collect()
+
+
+@pytest.mark.parametrize("limit", [0, 100_000])
+def test_tied_scores_go_to_the_smaller_item(spark, monkeypatch, limit):
+    monkeypatch.setattr(rec, "BLOCK_ITEMS", 7)
+    monkeypatch.setattr(rec, "BLOCK_USERS", 3)
+    # Many items have equal factors, also across blocks.
+    items = spark.createDataFrame([(i, [float(i % 4), 0.3]) for i in range(40)], "id int, features array<float>")
+    users = spark.createDataFrame([(u, [1.0 if u % 2 else -1.0, 0.7]) for u in range(8)], "id int, features array<float>")
+    found = {r["user_idx"]: [best["item"] for best in r["recommendations"]]
+             for r in rec.best_scores(users, items, 12, limit).collect()}
+    tops = [i for i in range(40) if i % 4 == 3] + [2, 6]
+    lows = [i for i in range(40) if i % 4 == 0] + [1, 5]
+    assert found == {u: tops if u % 2 else lows for u in range(8)}
+
+
+def test_blocks_follow_the_ratings():
+    assert rec.factor_blocks(5) == rec.factor_blocks(1_000_000) == rec.LEAST_BLOCKS
+    assert rec.factor_blocks(100 * rec.RATINGS_PER_BLOCK) == 100
+
+
+def test_without_joined_reviews_results_are_empty(spark, odd_dir, scratch_dir):
+    nothing = tables.reviews(spark, odd_dir).where("listing_id < 0")
+    result, error = recommender.recommend_neighbourhoods(
+        spark, tables.listings(spark, odd_dir), nothing, tables.neighbourhoods(spark, odd_dir), f"{scratch_dir}/model", f"{scratch_dir}/out")
+    assert error is None and result.count() == 0
+    assert result.columns == ["reviewerId", "reviewerName", "neighbourhoodNames", "date"]
+    for name in ("listings", "neighbourhoods"):
+        tables.read_table(spark, odd_dir, name).write.parquet(f"{scratch_dir}/{name}.parquet")
+    nothing.write.parquet(f"{scratch_dir}/reviews.parquet")
+    for job in (recommender.als_observed_predictions, recommender.top5_neighbourhoods_per_reviewer,
+                recommender.recommendation_backtest):
+        assert job(spark, scratch_dir).count() == 0
+    assert recommender.als_training_error(spark, scratch_dir).first()["n_ratings"] == 0
+    assert recommender.als_holdout_error(spark, scratch_dir).first()["train_rows"] == 0

@@ -121,10 +121,11 @@ def test_inferred_csv_types(spark, scratch_dir):
     path = os.path.join(scratch_dir, "summary.csv")
     # Made-up rows: whole and decimal numbers, dates, quotes, commas and a line break.
     with open(path, "w", encoding="utf-8") as f:
-        f.write('id,price,name,rate,since\n7,4000,"Said ""hi"", ok",0.5,2019-01-02\n'
-                '8,99999999999,"two\nlines",,2019-01-03\n9,,"",3,\n')
+        f.write('id,price,name,rate,since,code\n7,4000,"Said ""hi"", ok",0.5,2019-01-02,"12\n"\n'
+                '8,99999999999,"two\nlines",,2019-01-03,13\n9,,"",3,,\n')
     df = csv.read_inferred(spark, path)
-    assert dict(df.dtypes) == {"id": "bigint", "price": "bigint", "name": "string", "rate": "double", "since": "string"}
+    assert dict(df.dtypes) == {"id": "bigint", "price": "bigint", "name": "string", "rate": "double", "since": "string",
+                               "code": "string"}
     assert [tuple(r) for r in df.orderBy("id").collect()] == [
-        (7, 4000, 'Said "hi", ok', 0.5, "2019-01-02"), (8, 99999999999, "two\nlines", None, "2019-01-03"),
-        (9, None, "", 3.0, None)]
+        (7, 4000, 'Said "hi", ok', 0.5, "2019-01-02", "12\n"), (8, 99999999999, "two\nlines", None, "2019-01-03", "13"),
+        (9, None, "", 3.0, None, None)]
