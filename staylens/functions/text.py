@@ -34,6 +34,9 @@ STOP_WORDS = (
     "will", "with", "would", "you", "your", "yours", "yourself", "yourselves",
 )
 
+# Words that link others and make no phrase of their own.
+LINKING_WORDS = ("a", "an", "and", "for", "in", "of", "the", "to", "with")
+
 
 def whitespace_tokens(c: Column | str) -> Column:
     """Lower-cased pieces between runs of white space; no empty pieces.

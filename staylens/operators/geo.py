@@ -7,6 +7,8 @@ GeoJSON geometry text turned into typed nested arrays.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,6 +60,28 @@ def price_nights_grid(listings: DataFrame, price_step: int = 5000, nights_step:
             .agg(F.count(F.lit(1)).alias("count")))
 
 
+def price_surface(listings: DataFrame, cell_deg: float = 0.01, radius_deg: float = 0.03) -> DataFrame:
+    """(cell_lat, cell_lon, heat, price): how dense listings are around each cell, and what a night costs there.
+
+    A listing adds weight to every cell whose centre is nearer than the radius,
+    falling from 1 at the centre to 0 at the radius.  ``heat`` sums the weights
+    and ``price`` is the weighted mean.  Each task adds up its listings' weights
+    by cell before anything is shuffled.
+    """
+    reach = math.ceil(radius_deg / cell_deg)
+    steps = F.array(*(F.lit(step) for step in range(-reach, reach + 1)))
+    cells = (_located(listings, cell_deg).select("latitude", "longitude", "price", "cell_lat", "cell_lon")
+             .withColumn("_step", F.explode(steps)).withColumn("cell_lat", F.col("cell_lat") + F.col("_step"))
+             .withColumn("_step", F.explode(steps)).withColumn("cell_lon", F.col("cell_lon") + F.col("_step")))
+
+    def away(coordinate: str, cell: str) -> F.Column:
+        return F.col(coordinate) - (F.col(cell) + 0.5) * cell_deg
+    squared = away("latitude", "cell_lat") * away("latitude", "cell_lat") + away("longitude", "cell_lon") * away("longitude", "cell_lon")
+    weighed = cells.withColumn("weight", 1 - squared / (radius_deg * radius_deg)).where("weight > 0")
+    return weighed.groupBy("cell_lat", "cell_lon").agg(
+        F.sum("weight").alias("heat"), (F.sum(F.col("weight") * F.col("price")) / F.sum("weight")).alias("price"))
+
+
 def boundaries(shapes: DataFrame) -> DataFrame:
     """(neighbourhood, geometry_type, polygons, n_points) from GeoJSON geometry text.
 

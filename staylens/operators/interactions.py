@@ -211,3 +211,19 @@ def neighbourhood_market_summary(keys: DataFrame, listings: DataFrame, joined: D
                     .alias("entire_home_percent"),
                     F.coalesce("reviews", F.lit(0)).cast("bigint").alias("reviews"),
                     F.coalesce("reviewers", F.lit(0)).cast("bigint").alias("reviewers")))
+
+
+def guest_return_cohorts(reviews: DataFrame) -> DataFrame:
+    """(cohort, years_later, cohort_guests, guests, percent): guests by first year, and how many review again later.
+
+    Guests are folded to the years that they reviewed in, so repeated rows and
+    very active guests cost no more than one row per year.
+    """
+    years = reviews.select("reviewer_id", F.year(parse_iso_date("date")).alias("year")).where(
+        F.col("reviewer_id").isNotNull() & F.col("year").isNotNull())
+    active = years.groupBy("reviewer_id").agg(F.collect_set("year").alias("years"))
+    counted = (active.select(F.array_min("years").alias("cohort"), F.explode("years").alias("year"))
+               .groupBy("cohort", (F.col("year") - F.col("cohort")).alias("years_later")).agg(F.count(F.lit(1)).alias("guests")))
+    everyone = F.max(F.when(F.col("years_later") == 0, F.col("guests"))).over(Window.partitionBy("cohort"))
+    return counted.withColumn("cohort_guests", everyone).select(
+        "cohort", "years_later", "cohort_guests", "guests", (100.0 * F.col("guests") / F.col("cohort_guests")).alias("percent"))

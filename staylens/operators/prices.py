@@ -70,3 +70,27 @@ def held_out_error(predicted: DataFrame) -> DataFrame:
     return predicted.where("held_out").agg(
         F.count(F.lit(1)).alias("n"), F.avg(F.abs(off)).alias("mean_absolute_error"),
         (1 - F.try_divide(F.sum(off * off), F.var_pop("price") * F.count(F.lit(1)))).alias("r_squared"))
+
+
+def price_by_nights_trend(listings: DataFrame, most_nights: int = 30, reach: int = 7) -> DataFrame:
+    """(room_type, minimum_nights, listings, price_trend): how the nightly price changes with the minimum stay.
+
+    A straight line is fitted around every number of nights, near listings
+    counting most (local regression with tricube weights that end ``reach``
+    nights away), and ``price_trend`` is its value there.  Listings are first added up
+    by room type and nights; the lines need only those sums.  Where all
+    near listings have the same minimum stay, the trend is their mean.
+    """
+    sums = (listings.where("room_type is not null and price is not null").where(F.col("minimum_nights").between(1 - reach, most_nights + reach))
+            .groupBy("room_type", "minimum_nights").agg(F.count(F.lit(1)).alias("n"), F.avg("price").alias("price")))
+    near = sums.select("*", F.explode(F.sequence(F.greatest(F.lit(1), F.col("minimum_nights") - reach + 1),
+                                                 F.least(F.lit(most_nights), F.col("minimum_nights") + reach - 1))).alias("nights"))
+    away = F.col("minimum_nights") - F.col("nights")
+    weight = F.col("n") * F.pow(1 - F.pow(F.abs(away) / reach, 3), 3)
+    moments = near.withColumns({"x": away, "w": weight}).groupBy("room_type", "nights").agg(
+        F.sum(F.when(F.col("x") == 0, F.col("n"))).alias("listings"), F.sum("w").alias("s0"), F.sum(F.expr("w * x")).alias("s1"),
+        F.sum(F.expr("w * x * x")).alias("s2"), F.sum(F.expr("w * price")).alias("t0"), F.sum(F.expr("w * x * price")).alias("t1"))
+    spread = F.expr("s0 * s2 - s1 * s1")
+    line = F.when(spread > F.expr("1e-9 * s0 * s0"), F.expr("s2 * t0 - s1 * t1") / spread).otherwise(F.expr("t0 / s0"))
+    return moments.select("room_type", F.col("nights").alias("minimum_nights"), F.coalesce("listings", F.lit(0)).alias("listings"),
+                          line.alias("price_trend"))

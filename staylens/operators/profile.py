@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -231,3 +232,30 @@ def column_profile(df: DataFrame) -> DataFrame:
                  F.col(f"missing_{i}").alias("missing"), F.col(f"empty_{i}").alias("empty"),
                  F.col(f"n_distinct_{i}").alias("n_distinct"))
         for i, c in enumerate(cols)])))
+
+
+def text_association(df: DataFrame) -> DataFrame:
+    """(column_a, column_b, n, v): Cramér's V of every pair of text columns.
+
+    0: no relation; 1: each value of one column goes with one value of the
+    other.  ``n`` counts the rows with both values, the only ones used; ``v`` is
+    null when one of the columns has fewer than two values there.  Values are
+    counted by 128-bit digests, so long texts do not travel.  Only combinations
+    that occur become rows: the others follow from the totals.
+    """
+    names = sorted(field.name for field in df.schema.fields if isinstance(field.dataType, T.StringType))
+    pairs = [(i, a, b) for i, (a, b) in enumerate(combinations(names, 2))]
+    if not pairs:
+        return df.sparkSession.createDataFrame([], "column_a string, column_b string, n bigint, v double")
+    digests = df.select(*(F.unhex(F.md5(F.col(name))).alias(name) for name in names))
+    cells = (digests.select(F.inline(F.array(*(F.struct(F.lit(i).alias("pair"), F.col(a).alias("a"), F.col(b).alias("b")) for i, a, b in pairs))))
+             .where("a is not null and b is not null").groupBy("pair", "a", "b").agg(F.count(F.lit(1)).alias("n")))
+    of_a, of_b = (cells.groupBy("pair", side).agg(F.sum("n").alias(f"with_{side}")) for side in ("a", "b"))
+    values = [own.groupBy("pair").agg(F.count(F.lit(1)).alias(f"values_{side}")) for own, side in ((of_a, "a"), (of_b, "b"))]
+    share = F.col("n") / F.col("with_a") * (F.col("n") / F.col("with_b"))
+    sums = cells.join(of_a, ["pair", "a"]).join(of_b, ["pair", "b"]).groupBy("pair").agg(F.sum("n").alias("n"), F.sum(share).alias("shares"))
+    named = df.sparkSession.createDataFrame(pairs, "pair int, column_a string, column_b string")
+    fewer = F.least("values_a", "values_b")
+    v = F.when(fewer > 1, F.sqrt(F.greatest(F.lit(0.0), F.least(F.lit(1.0), (F.col("shares") - 1) / (fewer - 1)))))
+    return (named.join(sums, "pair", "left").join(values[0], "pair", "left").join(values[1], "pair", "left")
+            .select("column_a", "column_b", F.coalesce("n", F.lit(0)).alias("n"), v.alias("v")))

@@ -12,12 +12,12 @@ from collections.abc import Iterator
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staylens.functions.dates import parse_iso_date
-from staylens.functions.text import DIGITS_ONLY, STOP_WORDS, whitespace_tokens, word_runs
+from staylens.functions.text import DIGITS_ONLY, LINKING_WORDS, STOP_WORDS, whitespace_tokens, word_runs
 from staylens.operators.rankings import top_k
 
 
@@ -63,6 +63,32 @@ def word_weights(listings: DataFrame, k: int = 200, stop_words=STOP_WORDS) -> Da
     return top.select("word", "count", (F.col("count") / largest).alias("weight"))
 
 
+def phrases(listings: DataFrame, least_score: float = 30.0, left_out=LINKING_WORDS) -> DataFrame:
+    """(phrase, count, score): neighbouring words of titles that occur together more often than chance explains.
+
+    ``score`` is the log-likelihood ratio of the pair's two-by-two table: first
+    word or another one, second word or another one.  Pairs with a number or a
+    word of ``left_out`` are not listed, but count in the totals.
+    """
+    words = listings.where(F.col("name").isNotNull()).select(word_runs("name").alias("words")).where(F.size("words") > 1)
+    pairs = words.select(F.explode(F.arrays_zip(F.expr("slice(words, 1, size(words) - 1)").alias("a"),
+                                                F.expr("slice(words, 2, size(words) - 1)").alias("b"))).alias("pair"))
+    counts = pairs.groupBy("pair.a", "pair.b").agg(F.count(F.lit(1)).alias("count"))
+    firsts = counts.groupBy("a").agg(F.sum("count").alias("with_a"))
+    seconds = counts.groupBy("b").agg(F.sum("count").alias("with_b"))
+    total = counts.select(F.sum("count")).scalar()
+    n, a, b = F.col("count"), F.col("with_a"), F.col("with_b")
+
+    def part(observed: Column, row: Column, column: Column) -> Column:
+        return F.when(observed > 0, observed * F.log(observed * F.col("total") / (row.cast("double") * column))).otherwise(0.0)
+    rest = F.col("total")
+    score = 2 * (part(n, a, b) + part(a - n, a, rest - b) + part(b - n, rest - a, b) + part(rest - a - b + n, rest - a, rest - b))
+    is_term = [~F.col(word).rlike(DIGITS_ONLY) & ~F.col(word).isin(list(left_out)) for word in ("a", "b")]
+    return (counts.where(is_term[0] & is_term[1]).join(firsts, "a").join(seconds, "b").withColumn("total", total)
+            .where(n * rest > a * b).withColumn("score", score).where(F.col("score") >= least_score)
+            .select(F.concat_ws(" ", "a", "b").alias("phrase"), "count", "score"))
+
+
 # Counters kept per task by the heavy-hitter summary.  With k counters the
 # summed estimate of every word is at most its true count and at least the
 # true count minus total / (k + 1); k >= 10,000 also guarantees that every

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.operators import geo as ops
+from staylens.operators import markers
 from staylens.operators.rankings import most_reviewed_listings
 from staylens.sources import tables
 
@@ -37,3 +38,13 @@ def neighbourhood_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_boundary_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's district by its map position, next to the one it states."""
     return ops.boundary_match(tables.listing_positions(spark, data_dir), tables.neighbourhood_shapes(spark, data_dir))
+
+
+def listing_price_surface(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smooth heat map of listings and nightly prices on 0.01-degree cells."""
+    return ops.price_surface(tables.listings(spark, data_dir))
+
+
+def listing_map_markers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings clustered by distance for map zoom levels 10 to 16."""
+    return markers.map_markers(tables.listings(spark, data_dir), markers.zoom_radii(range(10, 17)))

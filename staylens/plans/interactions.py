@@ -87,3 +87,8 @@ def neighbourhood_market_summary(spark: SparkSession, data_dir: str) -> DataFram
     joined = ops.listing_review_join(ops.listing_neighbourhood_join(listings, keys),
                                      tables.reviews(spark, data_dir))
     return ops.neighbourhood_market_summary(keys, listings, joined)
+
+
+def guest_return_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the guests first seen in a year, how many review a stay again in later years."""
+    return ops.guest_return_cohorts(tables.reviews(spark, data_dir))

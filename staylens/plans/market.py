@@ -6,6 +6,8 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staylens.operators import demand
+from staylens.operators import interactions as inter
 from staylens.operators import market as ops
 from staylens.operators import prices
 from staylens.session import checkpoint_root
@@ -73,3 +75,26 @@ def listing_price_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     error = prices.held_out_error(predicted).first()
     log.info("held-out listings %s, mean absolute error %s, R squared %s", *error)
     return predicted
+
+
+def district_income_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated income and occupancy per district and month, against the supply of the time."""
+    return demand.district_income_by_month(tables.listing_details(spark, data_dir), tables.reviews(spark, data_dir))
+
+
+def district_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly reviews per district: a forecast for the last known year, next to the facts, and for the coming one."""
+    checkpoint_root(spark)
+    keys = inter.neighbourhood_keys(tables.neighbourhoods(spark, data_dir))
+    visits = inter.listing_review_join(
+        inter.listing_neighbourhood_join(tables.listings(spark, data_dir), keys), tables.reviews(spark, data_dir))
+    forecasts = demand.forecast_demand(visits, keys, ("2019-06", "2020-06")).checkpoint(eager=True)
+    error, last_year = demand.forecast_errors(forecasts)
+    log.info("summed error of the forecast %s, of last year's value %s", error, last_year)
+    print(f"summed error of the forecast: {error}; of last year's value: {last_year}")
+    return forecasts
+
+
+def price_by_nights_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smoothed nightly price by minimum stay and room type."""
+    return prices.price_by_nights_trend(tables.listings(spark, data_dir))

@@ -56,3 +56,8 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, missing, empty and distinct values per reviews column."""
     return ops.column_profile(tables.reviews(spark, data_dir))
+
+
+def text_column_association(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which text columns of the detail file go together."""
+    return ops.text_association(tables.listing_details(spark, data_dir))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from staylens.functions.dates import parse_iso_date
 from staylens.operators import interactions as inter
+from staylens.operators import next_districts
 from staylens.operators import recommend as rec
 from staylens.session import checkpoint_root, fresh_work_dir
 from staylens.sources import csv, tables
@@ -71,16 +72,21 @@ def als_holdout_error(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.holdout_error(_ratings(spark, data_dir).checkpoint(eager=True))
 
 
-def recommendation_backtest(spark: SparkSession, data_dir: str, cutoff: str = "2019-01-01") -> DataFrame:
-    """Recommendations learned before ``cutoff`` against the districts that guests visited from then on."""
+def _past_and_future(spark: SparkSession, data_dir: str, cutoff: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """District keys, and the dated visits before and from ``cutoff`` on."""
     checkpoint_root(spark)
     keys = inter.neighbourhood_keys(tables.neighbourhoods(spark, data_dir))
     joined = inter.listing_review_join(
         inter.listing_neighbourhood_join(tables.listings(spark, data_dir), keys), tables.reviews(spark, data_dir))
     dated = joined.select("reviewer_id", "neighbourhood_id", "neighbourhood", parse_iso_date("date").alias("day"))
-    # Written once: ratings, popular districts and later visits all read them.
+    # Written once: the model, popular districts and later visits all read them.
     dated = dated.where("day is not null").checkpoint(eager=True)
-    past, future = dated.where(F.col("day") < F.lit(cutoff)), dated.where(F.col("day") >= F.lit(cutoff))
+    return keys, dated.where(F.col("day") < F.lit(cutoff)), dated.where(F.col("day") >= F.lit(cutoff))
+
+
+def recommendation_backtest(spark: SparkSession, data_dir: str, cutoff: str = "2019-01-01") -> DataFrame:
+    """Recommendations learned before ``cutoff`` against the districts that guests visited from then on."""
+    keys, past, future = _past_and_future(spark, data_dir, cutoff)
     ratings = inter.neighbourhood_ratings(past).checkpoint(eager=True)
     index = rec.user_index(ratings)
     best = rec.top_k(rec.fit(rec.indexed_ratings(ratings, index)), index)
@@ -88,6 +94,18 @@ def recommendation_backtest(spark: SparkSession, data_dir: str, cutoff: str = "2
     return rec.backtest(recommended, past, future)
 
 
+def new_district_recommendations(spark: SparkSession, data_dir: str, cutoff: str = "2019-01-01") -> DataFrame:
+    """Up to five districts new to each guest, by where they will likely go next, against their later visits."""
+    _, past, future = _past_and_future(spark, data_dir, cutoff)
+    model_path = f"{fresh_work_dir(spark, 'next-districts')}/model"
+    next_districts.fit(past).write.mode("overwrite").parquet(model_path)
+    result = next_districts.backtest_new(spark.read.parquet(model_path), past, future).checkpoint(eager=True)
+    hits, popular = result.agg(F.sum("hits"), F.sum("popular_hits")).first()
+    log.info("hits %s, of the most popular districts %s", hits, popular)
+    print(f"recommended districts visited later: {hits}; most popular ones: {popular}")
+    return result
+
+
 def recommend_neighbourhoods(spark: SparkSession, listings: DataFrame, reviews: DataFrame,
                              neighbourhoods: DataFrame, model_path: str, output_path: str,
                              k: int = rec.TOP_K, seed: int = rec.SEED, run_date: str | None = None,

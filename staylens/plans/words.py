@@ -44,3 +44,8 @@ def review_script_mix_by_district(spark: SparkSession, data_dir: str) -> DataFra
     keys = neighbourhood_keys(tables.neighbourhoods(spark, data_dir))
     listing_keys = listing_neighbourhood_join(tables.listings(spark, data_dir), keys)
     return ops.review_script_mix_by_district(tables.reviews(spark, data_dir), listing_keys)
+
+
+def name_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two-word terms of listing titles for the word cloud."""
+    return ops.phrases(tables.listings(spark, data_dir))

@@ -114,3 +114,14 @@ def start_validation(reviews: DataFrame, clean_dir: str, quarantine_dir: str, ch
     """Loads arriving reviews into a clean table and a quarantine, exactly once."""
     return _start(reviews, validation_sink(clean_dir, quarantine_dir), checkpoint_dir, available_now,
                   output_mode="append")
+
+
+def start_deduplicated(reviews: DataFrame, output_dir: str, checkpoint_dir: str, available_now: bool = False,
+                       state_partitions: int | None = None) -> StreamingQuery:
+    """Writes every review once, by its id, however often and however late it is delivered; read it with ``appended_rows``.
+
+    The state store remembers all ids for good, as no delay is too long; that
+    is one small row per review, which RocksDB keeps on disk.
+    """
+    return _start(reviews.dropDuplicates(["id"]), changelog_sink(output_dir), checkpoint_dir, available_now,
+                  output_mode="append", state_partitions=state_partitions)
