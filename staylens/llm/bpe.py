@@ -62,8 +62,8 @@ def _unpack(packed: bytes) -> np.ndarray:
 def _blocks(batches: Iterator[pa.RecordBatch], block_chars: int) -> Iterator[tuple[list, list]]:
     ids, texts, chars = [], [], 0
     for batch in batches:
-        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            text = text or ""
+        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            text = text.as_py() or ""
             if ids and chars + len(text) > block_chars:
                 yield ids, texts
                 ids, texts, chars = [], [], 0

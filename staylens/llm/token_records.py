@@ -103,9 +103,9 @@ class _Encoder:
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list]]:
     ids, texts, size = [], [], 0
     for batch in batches:
-        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             ids.append(doc_id)
-            texts.append(text or "")
+            texts.append(text.as_py() or "")
             size += len(texts[-1])
             if size >= _TEXTS_AT_ONCE:
                 yield ids, texts
