@@ -39,7 +39,7 @@ _INDEX_SCHEMA = ("doc_id bigint, file string, file_number int, offset bigint, le
                  "id_bytes int, n_tokens bigint, tokens_before bigint")
 _TEXTS_AT_ONCE = 2_000_000
 _READ_AT_ONCE = 4_000_000
-_KNOWN_PIECES = 300_000
+_KNOWN_PIECES = 800_000
 
 
 def masked_crc(data: bytes) -> int:
@@ -83,21 +83,37 @@ class _Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.id_type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        vocabulary = self.tokenizer.get_vocab()
+        self.id_type = np.dtype("<u2" if max(vocabulary.values()) < 1 << 16 else "<u4")
+        # Byte-level vocabularies write every byte of a token as one character.
+        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self.known: dict[str, bytes] = {}
 
+    def _learn(self, pieces: list[str]) -> None:
+        for piece, encoding in zip(pieces, self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)):
+            self.known[piece] = np.array(encoding.ids, self.id_type).tobytes()
+
+    def _learn_together(self, pieces: list[str]) -> None:
+        """Encodes pieces that all start a word as one text, and finds out by their bytes which ids are whose."""
+        for at in range(0, len(pieces), 5000):
+            some = pieces[at:at + 5000]
+            ids = np.array(self.tokenizer.encode_batch_fast(["".join(some)], add_special_tokens=False)[0].ids, self.id_type)
+            piece_ends = np.cumsum([len(piece.encode()) for piece in some])
+            ends = (np.searchsorted(np.cumsum(self.token_bytes[ids]), piece_ends) + 1) * self.id_type.itemsize
+            data = ids.tobytes()
+            self.known.update(zip(some, map(data.__getitem__, map(slice, [0, *ends[:-1].tolist()], ends.tolist()))))
+
     def encode(self, texts: list[str], end_id: int) -> list[bytes]:
         pieces = [_pieces(text) for text in texts]
-        coded = pa.array(itertools.chain.from_iterable(pieces), pa.large_string()).dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
         if len(self.known) > _KNOWN_PIECES:
             self.known.clear()
-        new = [piece for piece in distinct if piece not in self.known]
-        for piece, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[piece] = np.array(encoding.ids, self.id_type).tobytes()
-        ids = [self.known[piece] for piece in distinct]
-        codes, end = iter(coded.indices.to_pylist()), np.array([end_id], self.id_type).tobytes()
-        return [b"".join(map(ids.__getitem__, itertools.islice(codes, len(own)))) + end for own in pieces]
+        new = set().union(*pieces) - self.known.keys()
+        words = [piece for piece in new if piece[:1] == " " and not piece[1:2].isspace() and len(piece) > 1]
+        self._learn_together(words)
+        self._learn(list(new.difference(words)))
+        end = np.array([end_id], self.id_type).tobytes()
+        return [b"".join(map(self.known.__getitem__, own)) + end for own in pieces]
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list]]:
