@@ -316,5 +316,6 @@ def drop_toxic(docs: DataFrame, model: Model, threshold: float = 0.5) -> DataFra
 
     Rows that share a ``doc_id`` are judged together: one toxic text rejects all.
     """
-    toxic = score(docs, model).where(F.col("score") >= threshold).select(F.col("doc_id").alias("_toxic_id")).distinct()
+    # Written first: the texts then need no shuffle as long as the rejected ids are few.
+    toxic = stored(score(docs, model).where(F.col("score") >= threshold).select(F.col("doc_id").alias("_toxic_id")), "toxic").distinct()
     return docs.join(toxic, docs["doc_id"] == toxic["_toxic_id"], "left_anti")
