@@ -37,6 +37,7 @@ BLOCK_CHARS = 6_000_000
 # Words whose ids an encoding task remembers.
 _KNOWN_WORDS = 500_000
 
+_DECODED_AT_ONCE = 500  # documents
 _DOCUMENTS = -1  # the bucket number of a block's row of documents
 _SPLIT_SCHEMA = ("block string, bucket int, doc_ids array<bigint>, n_words array<int>, "
                  "ranks binary, words binary, lengths binary")
@@ -189,7 +190,7 @@ def _byte_joiner(ranks_file: str):
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by_id = {rank: token for token, rank in read_ranks(SparkFiles.get(ranks_file)).items()}
         table = pa.array([by_id.get(i) for i in range(max(by_id) + 1)], pa.large_binary())
-        for batch in batches:
+        for batch in (some.slice(first, _DECODED_AT_ONCE) for some in batches for first in range(0, len(some), _DECODED_AT_ONCE)):
             ids = batch.column("ids")
             # Taking the tokens' bytes in order lays them side by side, so a
             # document's bytes are one slice of the result's buffer.

@@ -41,13 +41,15 @@ _REACH = 6  # farthest letters of a subsequence
 _LONGEST = 20  # letters per piece of a word; longer words are judged piece by piece
 _GRAMS = (5, 6)
 _CODES = 48  # letters told apart; all others only make gaps
-_CHARS_AT_ONCE = 4_000_000
+_CHARS_AT_ONCE = 2_000_000
+_WORDS_AT_ONCE = 20_000
+_TEXTS_AT_ONCE = 1000
 _SPACED = re.compile(r"(?<!\S)\S(?: \S){2,}(?!\S)")
 _NO_LETTERS = re.compile(r"[\W_]+")
 
 
 def _some_at_a_time(texts: Sequence[str]) -> Iterator[Sequence[str]]:
-    """Slices of about a few million characters, so that memory does not depend on the number of texts."""
+    """Slices of about two million characters, so that memory does not depend on the number of texts."""
     first = chars = 0
     for at, text in enumerate(texts):
         chars += len(text)
@@ -117,7 +119,8 @@ class Model:
 
     def margins(self, words: Sequence[str]) -> np.ndarray:
         """How much each piece of a word looks like an insult; above 0 rather than not."""
-        return self.similarities(words) @ self.weights[:-1] + self.weights[-1]
+        some = (self.similarities(words[at:at + _WORDS_AT_ONCE]) @ self.weights[:-1] for at in range(0, len(words), _WORDS_AT_ONCE))
+        return np.concatenate([np.zeros(0, np.float32), *some]) + self.weights[-1]
 
     def measures(self, texts: Sequence[str]) -> np.ndarray:
         """Per text: worst margin, sum of positive margins and logarithm of length.  Each word is judged once."""
@@ -300,8 +303,10 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
 def _scorer(model: Model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = model.scores([text or "" for text in batch.column("text").to_pylist()])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
+            for first in range(0, len(batch), _TEXTS_AT_ONCE):
+                some = batch.slice(first, _TEXTS_AT_ONCE)
+                scores = model.scores([text or "" for text in some.column("text").to_pylist()])
+                yield pa.RecordBatch.from_arrays([some.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
     return run
 
 
