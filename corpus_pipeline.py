@@ -44,7 +44,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``ids`` and the text that the ids decode to."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    decoded = bpe.decode_documents(bpe.encode_documents(docs, ranks), ranks)
+    # Written between the two, so that one set of Python workers does both.
+    decoded = bpe.decode_documents(stored(bpe.encode_documents(docs, ranks), "ids"), ranks)
     return decoded.select("doc_id", F.size("ids").alias("n_tokens"), "ids", F.col("decoded").cast("string").alias("text"))
 
 
