@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens.operators import demand
+from staylens.operators import comparables, demand
 from staylens.operators import interactions as inter
 from staylens.operators import market as ops
 from staylens.operators import prices
@@ -98,3 +98,8 @@ def district_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_by_nights_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smoothed nightly price by minimum stay and room type."""
     return prices.price_by_nights_trend(tables.listings(spark, data_dir))
+
+
+def listing_price_comparables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest listings of the same kind for every listing, and their median price."""
+    return comparables.price_comparables(tables.listing_details(spark, data_dir))
