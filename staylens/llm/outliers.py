@@ -4,8 +4,9 @@ Fixed rules reject texts that are too short or repeat themselves.  Of the rest,
 texts are judged by five statistics, transformed to be roughly symmetric,
 against those of their language and source.  Centre and covariance are the
 minimum-covariance-determinant estimate: concentration steps keep the most
-central part of a group and estimate again from it, so odd texts cannot hide
-by stretching the estimate.  A text far from the centre in Mahalanobis distance
+central part of a group and estimate again from it, from several starts, and
+the smallest determinant wins.  So odd texts cannot hide by stretching the
+estimate.  A text far from the centre in Mahalanobis distance
 is rejected.  Every step is an aggregate over all documents.
 """
 
@@ -28,17 +29,21 @@ LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 REPEAT_WINDOW = 5
 
-#: Share of a group that the estimate rests on.
-CENTRAL_SHARE = 0.75
+#: Share of a group that the estimate rests on; all others may be odd.
+CENTRAL_SHARE = 0.6
 #: Share of ordinary texts that may lie beyond the cut if statistics were normal.
 #: They have longer tails, so it is far below the share really rejected.
 TAIL = 1e-12
-CONCENTRATION_STEPS = 4
+#: Each start begins with this share of a group.
+FIRST_SHARE = 0.5
+#: Concentration steps of every start, and further ones of the best.
+FIRST_STEPS, LAST_STEPS = 2, 2
 #: A group's estimate is blended with that of all texts, which counts as so many documents.
 PRIOR_DOCUMENTS = 50
 
 _STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 _GROUP = ["lang", "source"]
+_FITTED = [*_GROUP, "start"]
 _SIZE = len(_STATISTICS)
 #: Smallest standard deviation of each transformed statistic: most texts have
 #: no symbol or repeated line at all, and one must not be an outlier for it.
@@ -130,42 +135,67 @@ def chi_square_quantile(tail: float, degrees: int) -> float:
     return high
 
 
-def _estimates(scale: float, total: dict):
-    """Centre and precision matrix of each group from its sums."""
-    weight = PRIOR_DOCUMENTS / max(total["n"], 1)
+def _join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Adds the other columns of ``groups``, which has one row per group; null is a group like any other."""
+    own = groups.withColumnsRenamed({name: f"_{name}" for name in keys})
+    joined = rows.join(own, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in keys], how)
+    return joined.drop(*(f"_{name}" for name in keys))
+
+
+def _starts(rows: DataFrame) -> DataFrame:
+    """``rows`` once for each start, with the distance by which that start picks its first central part.
+
+    The first start takes all rows alike.  The others go by the distance from the
+    median of every statistic, in median deviations: summed, and the largest.
+    Medians hold as long as less than half of a group is odd.
+    """
+    def medians(values: str, change=lambda median, i: median) -> Column:
+        return F.array(*(change(F.percentile_approx(F.col(values)[i], 0.5, 1000), i) for i in range(_SIZE)))
+    centres = rows.groupBy(*_GROUP).agg(medians("x").alias("median"))
+    off = _join_groups(rows, centres, _GROUP).withColumn("off", F.zip_with("x", "median", lambda x, median: F.abs(x - median)))
+    spreads = off.groupBy(*_GROUP).agg(medians(
+        "off", lambda median, i: F.greatest(1.4826 * median, F.lit(float(_LEAST_SPREAD[i])))).alias("spread"))
+    squares = _join_groups(off, spreads, _GROUP).withColumn("squares", F.zip_with("off", "spread", lambda a, b: a * a / (b * b)))
+    distances = F.array(F.lit(0.0), F.aggregate("squares", F.lit(0.0), lambda total, square: total + square), F.array_max("squares"))
+    return squares.select(*_GROUP, "x", F.posexplode(distances).alias("start", "distance"))
+
+
+def _estimates(scale: float, totals: dict[int, dict]):
+    """Centre, precision matrix and logarithm of the covariance's determinant of each group from its sums."""
     upper = np.triu_indices(_SIZE)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            centres, precisions = [], []
+            centres, precisions, sizes = [], [], []
             for row in batch.itertuples():
+                total = totals[row.start]
+                weight = PRIOR_DOCUMENTS / total["n"]
                 n = row.n + PRIOR_DOCUMENTS
                 centre = (np.array(row.sums) + np.array(total["sums"]) * weight) / n
                 second = np.zeros((_SIZE, _SIZE))
                 second[upper] = (np.array(row.products) + np.array(total["products"]) * weight) / n
                 covariance = second + np.triu(second, 1).T - np.outer(centre, centre)
+                covariance = scale * covariance + np.diag(_LEAST_SPREAD ** 2)
                 centres.append(centre)
-                precisions.append(np.linalg.inv(scale * covariance + np.diag(_LEAST_SPREAD ** 2)).ravel())
-            yield batch[_GROUP].assign(centre=centres, precision=precisions)
+                precisions.append(np.linalg.inv(covariance).ravel())
+                sizes.append(np.linalg.slogdet(covariance)[1])
+            yield batch[_FITTED].assign(centre=centres, precision=precisions, log_determinant=sizes)
     return run
 
 
-def _fit(central: DataFrame, groups: DataFrame, scale: float) -> DataFrame:
-    """Estimates for all ``groups`` from the central rows."""
+def _fit(central: DataFrame, scale: float) -> DataFrame:
+    """The estimate of each group and start from its central rows."""
     x = [F.col("x")[i] for i in range(_SIZE)]
     pairs = [(i, j) for i in range(_SIZE) for j in range(i, _SIZE)]
-    own = stored(central.groupBy(*_GROUP).agg(
+    own = stored(central.groupBy(*_FITTED).agg(
         F.count(F.lit(1)).alias("n"), F.array(*map(F.sum, x)).alias("sums"),
         F.array(*(F.sum(x[i] * x[j]) for i, j in pairs)).alias("products")), "sums")
-    sizes = {"sums": _SIZE, "products": len(pairs)}
-    total = own.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), *(
-        F.array(*(F.coalesce(F.sum(F.col(name)[i]), F.lit(0.0)) for i in range(size))).alias(name)
-        for name, size in sizes.items())).first().asDict()
-    rows = groups.join(own, [groups[name].eqNullSafe(own[name]) for name in _GROUP], "left").select(
-        *(groups[name] for name in _GROUP), F.coalesce("n", F.lit(0)).alias("n"),
-        *(F.coalesce(name, F.array_repeat(F.lit(0.0), size)).alias(name) for name, size in sizes.items()))
-    return rows.mapInPandas(_estimates(scale, total),
-                            "lang string, source string, centre array<double>, precision array<double>")
+    totals = own.groupBy("start").agg(F.sum("n").alias("n"), *(
+        F.array(*(F.sum(F.col(name)[i]) for i in range(size))).alias(name)
+        for name, size in {"sums": _SIZE, "products": len(pairs)}.items())).collect()
+    return own.mapInPandas(
+        _estimates(scale, {row["start"]: row.asDict() for row in totals}),
+        "lang string, source string, start int, centre array<double>, precision array<double>, log_determinant double")
 
 
 def _add_distance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,9 +210,7 @@ def _add_distance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _distances(rows: DataFrame, estimates: DataFrame) -> DataFrame:
     """Adds ``distance``, the squared Mahalanobis distance from the group's centre."""
-    own = estimates.select(*(F.col(name).alias(f"_{name}") for name in _GROUP), "centre", "precision")
-    joined = rows.join(own, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in _GROUP]).select(
-        *rows.columns, "centre", "precision")
+    joined = _join_groups(rows, estimates.drop("log_determinant"), _FITTED)
     schema = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in rows.schema)
     return stored(joined.mapInArrow(_add_distance, schema + ", distance double"), "distances")
 
@@ -190,13 +218,32 @@ def _distances(rows: DataFrame, estimates: DataFrame) -> DataFrame:
 def _central(distances: DataFrame, share: float) -> DataFrame:
     """The ``share`` of each group with the smallest distances, to a fine step of distance."""
     step = F.floor(F.log(F.col("distance") + 1e-9) * 200)
-    counts = distances.groupBy(*_GROUP, step.alias("step")).agg(F.count(F.lit(1)).alias("n"))
-    group = Window.partitionBy(*_GROUP)
+    counts = distances.groupBy(*_FITTED, step.alias("step")).agg(F.count(F.lit(1)).alias("n"))
+    group = Window.partitionBy(*_FITTED)
     before = F.sum("n").over(group.orderBy("step")) - F.col("n")
     last = (counts.withColumn("before", before).withColumn("all", F.sum("n").over(group))
-            .where(F.col("before") < share * F.col("all")).groupBy(*_GROUP).agg(F.max("step").alias("last")))
-    last = last.select(*(F.col(name).alias(f"_{name}") for name in _GROUP), "last")
-    return distances.join(last, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in _GROUP]).where(step <= F.col("last"))
+            .where(F.col("before") < share * F.col("all")).groupBy(*_FITTED).agg(F.max("step").alias("last")))
+    return _join_groups(distances, last, _FITTED).where(step <= F.col("last"))
+
+
+def _concentrate(rows: DataFrame, estimates: DataFrame, share: float, steps: int) -> DataFrame:
+    """Estimates again from the central rows, ``steps`` times; the determinant shrinks with every step."""
+    # The central part of a normal distribution has a smaller covariance than all of it.
+    scale = share / chi_square_cdf(chi_square_quantile(1 - share, _SIZE), _SIZE + 2)
+    for _ in range(steps):
+        estimates = _fit(_central(_distances(rows, estimates), share), scale)
+    return estimates
+
+
+def minimum_determinant(rows: DataFrame, share: float) -> DataFrame:
+    """The estimate of each group whose central ``share`` has the smallest determinant, over all starts."""
+    starts = stored(_starts(rows), "starts")
+    estimates = _concentrate(starts.drop("distance"), _fit(_central(starts, FIRST_SHARE), 1.0), share, FIRST_STEPS)
+    best = estimates.groupBy(*_GROUP).agg(F.min_by(F.struct("centre", "precision", "log_determinant"),
+                                                   F.struct("log_determinant", "start")).alias("best"))
+    # From here on every group has one estimate.
+    best = stored(best.select(*_GROUP, F.lit(0).alias("start"), "best.*"), "best")
+    return _concentrate(rows.select(*_GROUP, F.lit(0).alias("start"), "x"), best, share, LAST_STEPS)
 
 
 def judge_documents(docs: DataFrame, share: float = CENTRAL_SHARE, tail: float = TAIL) -> DataFrame:
@@ -209,13 +256,7 @@ def judge_documents(docs: DataFrame, share: float = CENTRAL_SHARE, tail: float =
     """
     statistics = stored(text_statistics(docs), "statistics")
     rows = stored(statistics.where("not base_failed").withColumn("x", _transformed()), "vectors")
-    groups = stored(rows.select(*_GROUP).distinct(), "groups")
-    # The central part of a normal distribution has a smaller covariance than all of it.
-    inner = chi_square_quantile(1 - share, _SIZE)
-    scale = share / chi_square_cdf(inner, _SIZE + 2)
-    estimates = _fit(rows, groups, 1.0)
-    for _ in range(CONCENTRATION_STEPS):
-        estimates = _fit(_central(_distances(rows, estimates), share), groups, scale)
-    judged = _distances(rows, estimates).drop("x").withColumn("kept", F.col("distance") <= chi_square_quantile(tail, _SIZE))
+    judged = _distances(rows.withColumn("start", F.lit(0)), minimum_determinant(rows, share)).drop("x", "start")
+    judged = judged.withColumn("kept", F.col("distance") <= chi_square_quantile(tail, _SIZE))
     failed = statistics.where("base_failed").withColumns({"distance": F.lit(None).cast("double"), "kept": F.lit(False)})
     return judged.unionByName(failed).select("doc_id", *_GROUP, *_STATISTICS, "base_failed", "kept", "distance")
