@@ -20,7 +20,7 @@ from staylens.operators import interactions as inter
 from staylens.operators import next_districts
 from staylens.operators import recommend as rec
 from staylens.session import checkpoint_root, fresh_work_dir
-from staylens.sources import csv, tables
+from staylens.sources import rental_csv, tables
 
 log = logging.getLogger(__name__)
 
@@ -148,7 +148,10 @@ def guest_neighbourhood_recommendations(spark: SparkSession, data_dir: str) -> D
 
 def recommend_from_csv(spark: SparkSession, listings_csv: str, reviews_csv: str, neighbourhoods_csv: str,
                        model_path: str, output_path: str, **options) -> tuple[DataFrame, float]:
-    """``recommend_neighbourhoods`` over the raw CSV files, read with declared schemas."""
+    """``recommend_neighbourhoods`` over the raw CSV files, read with declared schemas.
+
+    Records whose ids cannot be read are dropped.
+    """
     return recommend_neighbourhoods(
-        spark, csv.read_records(spark, listings_csv, tables.LISTINGS), csv.read_records(spark, reviews_csv, tables.REVIEWS),
-        csv.read_records(spark, neighbourhoods_csv, tables.NEIGHBOURHOODS), model_path, output_path, **options)
+        spark, rental_csv.load_listings(spark, listings_csv), rental_csv.load_reviews(spark, reviews_csv),
+        rental_csv.load_neighbourhoods(spark, neighbourhoods_csv), model_path, output_path, **options)
