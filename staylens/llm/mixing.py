@@ -7,6 +7,8 @@ at every node a random half of the blocks goes left, which draws the sources'
 shares from the multivariate hypergeometric distribution.  Every shard then
 takes its own, disjoint stretch of each source's permuted blocks.  Only counts
 of blocks go through the tree; its size does not depend on the documents.
+At last every shard shuffles the documents of its blocks among each other, so
+that neither sources nor blocks stand together in it.
 """
 
 from __future__ import annotations
@@ -21,6 +23,9 @@ from staylens.llm.storage import stored
 
 BLOCKS_PER_SOURCE = 256
 
+# A shard is shuffled in this many (two to the power of) cells, each of them on its own.
+_CELL_BITS = 10
+
 _SOURCE = ["no_source", "source"]  # a null source is one of its own, and the last
 
 
@@ -85,6 +90,21 @@ def _block_plan(blocks: DataFrame, targets: DataFrame, levels: int, seed: int) -
     return taken.join(stretches, [*_SOURCE, "at"]).select(*_SOURCE, "block", "words", "shard")
 
 
+def _with_places(rows: DataFrame, seed: int) -> DataFrame:
+    """Adds ``places``: for every time that a row is taken, its place in the random order of that shard, from 0."""
+    times = rows.select("*", F.posexplode_outer("shards").alias("time", "shard"))
+    times = times.withColumn("at", F.xxhash64(F.lit(seed), "doc", "copy", "time"))
+    # Random numbers deal a shard's rows among cells; the cells' sizes say where each one starts.
+    times = times.withColumn("cell", F.shiftright("at", 64 - _CELL_BITS))
+    starts = times.groupBy("shard", "cell").agg(F.count(F.lit(1)).alias("n")).where("shard is not null").select(
+        "shard", "cell", F.coalesce(F.sum("n").over(_before(Window.partitionBy("shard").orderBy("cell"))), F.lit(0)).alias("start"))
+    inside = Window.partitionBy("shard", "cell").orderBy("at", "doc", "copy", "time", "shards", "source_size", "target")
+    placed = times.withColumn("nth", F.row_number().over(inside) - 1).join(starts, ["shard", "cell"], "left")
+    place = F.when(F.col("shard").isNotNull(), F.struct("time", (F.col("start") + F.col("nth")).alias("place")))
+    return placed.groupBy("row", *(name for name in rows.columns if name != "row")).agg(
+        F.array_sort(F.collect_list(place))["place"].alias("places")).drop("row")
+
+
 def _word_count() -> Column:
     text = F.coalesce("text", F.lit(""))
     return F.size(F.filter(F.split(text, r"[ \t-\r]+"), lambda word: word != "")).cast("bigint")
@@ -92,10 +112,10 @@ def _word_count() -> Column:
 
 def mix_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: float = 2.0,
                   shard_levels: int = 4, seed: int = 11, blocks: int = BLOCKS_PER_SOURCE) -> DataFrame:
-    """``doc``, ``copy``, ``size``, ``source_size``, ``target`` and ``shards``, one row per row of ``docs``.
+    """``doc``, ``copy``, ``size``, ``source_size``, ``target``, ``shards`` and ``places``, one row per row of ``docs``.
 
     ``size`` counts words, ``shards`` names the output shard of every time that
-    the mix takes the document.  The words taken from a source miss its target
+    the mix takes the document, and ``places`` its place in that shard.  The words taken from a source miss its target
     by less than one document.  Results depend on the rows and ``seed`` alone.
     A null source is a source of its own; texts without words (null ones
     too) have size 0.
@@ -103,7 +123,8 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share:
     sizes = docs.select(*key_columns(), F.col("source").isNull().alias("no_source"),
                         F.coalesce("source", F.lit("")).alias("source"), _word_count().alias("size"))
     drawn = F.xxhash64(F.lit(seed), "doc", "copy")
-    sizes = stored(sizes.withColumns({"drawn": drawn, "block": F.pmod(drawn, F.lit(blocks)).cast("int")}), "sizes")
+    sizes = stored(sizes.withColumns({"drawn": drawn, "block": F.pmod(drawn, F.lit(blocks)).cast("int"),
+                                      "row": F.monotonically_increasing_id()}), "sizes")
     by_block = sizes.groupBy(*_SOURCE, "block").agg(F.sum("size").alias("block_size"))
     targets = stored(source_targets(by_block.groupBy(*_SOURCE).agg(F.sum("block_size").alias("source_size")),
                                     weights, share, most), "targets")
@@ -112,7 +133,7 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share:
         F.collect_list(F.when(F.col("words").isNull(), F.col("shard"))).alias("whole"),
         F.max("words").alias("words"), F.max(F.when(F.col("words").isNotNull(), F.col("shard"))).alias("last"))
     rows = sizes.join(targets, _SOURCE).join(by_block, [*_SOURCE, "block"], "left")
-    columns = ["doc", "copy", "size", "source_size", "target"]
+    columns = ["row", "doc", "copy", "size", "source_size", "target"]
     whole = rows.where("words is null").select(*columns, F.coalesce("whole", F.array().cast("array<int>")).alias("shards"))
     # One block per source is taken in part: document by document, up to the
     # point that is nearest to the target.
@@ -120,15 +141,14 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share:
     middle = F.coalesce(F.sum("size").over(_before(order)), F.lit(0)) + F.col("size") / 2
     part = rows.where("words is not null").select(*columns, F.when(
         middle <= F.col("words"), F.array_append("whole", F.col("last"))).otherwise(F.col("whole")).alias("shards"))
-    return whole.union(part)
+    return _with_places(stored(whole.union(part), "taken"), seed + 2)
 
 
 def mixed_documents(docs: DataFrame, seed: int = 11, **options) -> DataFrame:
-    """The mix itself: rows of ``docs``, repeated as often as taken, by shard and shuffled inside each."""
-    taken = mix_documents(docs, seed=seed, **options).groupBy("doc", "copy").agg(F.first("shards").alias("shards"))
+    """The mix itself: rows of ``docs``, repeated as often as taken, by shard and in the shard's random order."""
+    times = F.arrays_zip("shards", "places")
+    taken = mix_documents(docs, seed=seed, **options).groupBy("doc", "copy").agg(F.max(times).alias("times"))
     rows = docs.select(*key_columns(), F.struct("*").alias("row")).join(taken, ["doc", "copy"])
-    copies = rows.select("doc", "copy", "row", F.posexplode("shards").alias("time", "shard"))
-    # A shard may be spread over several tasks; each task's share is in random order.
-    local = F.xxhash64(F.lit(seed + 2), "doc", "copy", "time")
-    return copies.withColumn("_at", local).repartition("shard", F.pmod("_at", F.lit(64))).sortWithinPartitions(
-        "shard", "_at").select("row.*")
+    copies = rows.select("row", F.inline("times"))
+    # A shard may be spread over several tasks; each has its share in the shard's order.
+    return copies.repartition("shards", F.pmod("places", F.lit(64))).sortWithinPartitions("shards", "places").select("row.*")

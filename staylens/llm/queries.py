@@ -64,10 +64,10 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words the weighted mix of sources takes from each document, and for which output shards."""
+    """How many words the weighted mix of sources takes from each document, and where they stand in the output shards."""
     mix = mixing.mix_documents(_table(spark, data_dir, "documents"))
     return mix.select(original_id(), "size", "source_size", "target",
-                      (F.col("size") * F.size("shards")).alias("taken"), "shards")
+                      (F.col("size") * F.size("shards")).alias("taken"), "shards", "places")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -214,6 +214,40 @@ def test_mix_meets_its_targets(docs, rows, nothing):
     assert mixing.mix_documents(nothing).count() == 0
 
 
+def test_mix_shuffles_the_documents_of_every_shard(spark):
+    docs = spark.range(600).selectExpr("id as doc_id", "concat('one two ', id) as text", "if(id < 400, 'a', 'b') as source")
+    docs = docs.union(docs.where("doc_id < 50"))  # repeated rows have places of their own
+    mix = mixing.mix_documents(docs, shard_levels=1, blocks=8).collect()
+    shards = {0: {}, 1: {}}
+    for row in mix:
+        assert len(row["places"]) == len(row["shards"])
+        for shard, place in zip(row["shards"], row["places"]):
+            assert shards[shard].setdefault(place, row["doc"]) == row["doc"]
+    assert sum(map(len, shards.values())) == sum(len(row["shards"]) for row in mix)
+    for order in shards.values():
+        assert sorted(order) == list(range(len(order)))
+        ids = [order[place] for place in range(len(order))]
+        # Neighbours are of one source as often as chance has it, and half of them ascend.
+        share = sum(i < 400 for i in ids) / len(ids)
+        equal = sum((a < 400) == (b < 400) for a, b in zip(ids, ids[1:])) / len(ids)
+        assert abs(equal - share ** 2 - (1 - share) ** 2) < 0.12
+        assert 0.4 < sum(a < b for a, b in zip(ids, ids[1:])) / len(ids) < 0.6
+    unique = docs.distinct()
+    places = {}
+    for row in mixing.mix_documents(unique, shard_levels=0, blocks=8).collect():
+        places.update(dict.fromkeys(row["places"], row["doc"]))
+    mixed = mixing.mixed_documents(unique, shard_levels=0, blocks=8)
+    parts = [[row["doc_id"] for row in part] for part in mixed.rdd.glom().collect()]
+    assert sorted(sum(parts, [])) == sorted(places.values())
+    at = {}
+    for place, doc in sorted(places.items()):
+        at.setdefault(doc, []).append(place)
+    for part in parts:
+        last = -1
+        for doc in part:
+            last = next(place for place in at[doc] if place > last)
+
+
 def test_odd_texts_are_outliers(spark, nothing):
     draw = random.Random(8)
     texts = [" ".join("".join(draw.choices("abcdefgh", k=draw.randint(2, 8))) for _ in range(draw.randint(30, 300)))
