@@ -2,11 +2,11 @@
 
 Spark's ``percentile`` aggregate keeps every distinct value of a group in
 one buffer, which fails when a column such as ``id`` has billions of values.
-Here the (group, value) frequencies are range-partitioned and sorted, each
-partition computes running counts (vectorized, in order), and partition
-offsets turn those into global ranks.  The handful of ranks a quantile needs
-are then picked out by a broadcast join against a table of target ranks,
-whose size is the number of groups times the number of quantiles.
+Here the (group, value) frequencies are range-partitioned, a window over
+each partition computes running counts in order, and partition offsets turn
+those into global ranks.  The handful of ranks a quantile needs are then
+picked out by a broadcast join against a table of target ranks, whose size is
+the number of groups times the number of quantiles.
 
 Quantiles follow linear interpolation between closest ranks: position
 ``q * (n - 1)`` in the sorted values, 0-based.
@@ -14,13 +14,10 @@ Quantiles follow linear interpolation between closest ranks: position
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from staylens.operators.joins import fits_broadcast, small_side
 from staylens.session import checkpoint_root
@@ -31,18 +28,6 @@ from staylens.session import checkpoint_root
 SMALL_FREQUENCIES = 1_000_000
 
 
-def _running_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    # Runs right after the range shuffle, so the task's partition index
-    # orders the partitions by their value ranges.
-    part = TaskContext.get().partitionId()
-    carried = 0
-    for batch in batches:
-        ends = batch["_c"].cumsum() + carried
-        if len(ends):
-            carried = int(ends.iloc[-1])
-        yield batch.assign(_part=part, _end=ends.astype("int64"))
-
-
 def ranked_frequencies(df: DataFrame, value: str, group: Sequence[str], counted: bool = False) -> DataFrame:
     """Distinct (group, value) pairs with the global rank range they occupy.
 
@@ -54,14 +39,12 @@ def ranked_frequencies(df: DataFrame, value: str, group: Sequence[str], counted:
     """
     freq = df if counted else df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
     order = [F.col(g).asc_nulls_first() for g in group] + [F.col(value).asc()]
-    tagged = freq.repartitionByRange(*order).sortWithinPartitions(*order)
-    schema = T.StructType(tagged.schema.fields + [T.StructField("_part", T.LongType()),
-                                                  T.StructField("_end", T.LongType())])
     # The offsets and the rows must come from one range partitioning (a second
     # range shuffle would sample its own bounds), so the running counts are
     # written once to the shared checkpoint folder.
     checkpoint_root(df.sparkSession)
-    local = tagged.mapInPandas(_running_counts, schema).checkpoint(eager=True)
+    tagged = freq.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
+    local = tagged.withColumn("_end", F.sum("_c").over(Window.partitionBy("_part").orderBy(*order))).checkpoint(eager=True)
     offsets = (local.groupBy("_part").agg(F.max("_end").alias("_t"))
                .withColumn("_off", F.coalesce(F.sum("_t").over(
                    Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))

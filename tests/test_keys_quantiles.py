@@ -65,3 +65,15 @@ def test_exact_quantiles_without_groups(spark, limit):
     row = exact_quantiles(df, "x", [0.1, 0.9], ["p10", "p90"], single_buffer_limit=limit).first()
     want = _numpy_quantiles([i * 3 % 101 for i in range(1, 1001)], [0.1, 0.9])
     assert [row["p10"], row["p90"]] == pytest.approx(want)
+
+
+def test_running_counts_send_no_values_to_python(spark, monkeypatch):
+    df = spark.range(1, 1001).select((F.col("id") * 7 % 13).cast("double").alias("x"))
+
+    def refuse(*_):
+        raise AssertionError("values leave the JVM")
+    for name in ("mapInPandas", "mapInArrow"):
+        monkeypatch.setattr(type(df), name, refuse)
+    row = exact_quantiles(df, "x", [0.25, 0.5], ["p25", "p50"], single_buffer_limit=0).first()
+    want = _numpy_quantiles([i * 7 % 13 for i in range(1, 1001)], [0.25, 0.5])
+    assert [row["p25"], row["p50"]] == pytest.approx(want)
