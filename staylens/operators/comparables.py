@@ -1,31 +1,43 @@
 """Comparable stays: the nearest listings of the same kind, and what they cost.
 
 How far to look depends on the place: a few metres in a city centre, many
-kilometres in the country.  Points in space are counted in cubes of every size,
-each half as wide as the one before.  The smallest cube around a place that
-holds enough priced listings bounds how far away the nearest ones can be, and
-only listings within that bound are compared.  A smaller cube holds fewer of
-them, so few places look into any one cube, and work grows with the listings,
-however crowded a place is.
+kilometres in the country.  Space is cut into cubes, and crowded cubes into
+halves again, until each holds a few hundred places.  The listings in a place's
+own cube bound how far away the nearest ones can be.  Most places have all of
+that distance inside their cube; the others also look into those cubes that it
+touches.  Only listings within the bound leave the cube where they were
+compared, so what is sent around grows with the listings alone.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.money import parse_money
+from staylens.operators.joins import small_side
 from staylens.operators.markers import EARTH_RADIUS
 from staylens.session import checkpoint_root
 
-# The world fits one cube of this width, with the earth's radius as unit; the smallest ones are 3 metres wide.
+# The world fits one cube of this width, with the earth's radius as unit; the smallest ones are 24 metres wide.
 _WIDEST = 4.0
-_FINEST = 23
+_FINEST = 20
+
+# Cubes with more places and priced listings than this are cut in halves.
+_CROWD = 600
+
+# Distances in one matrix: 16 MB.
+_MATRIX = 2_000_000
+
+# Six micrometres: more than rounding can move a place.
+_SLACK = 1e-12
 
 _KIND = ["room_type", "accommodates"]
 _PLACE = [*_KIND, "latitude", "longitude"]
 _AXES = ["x", "y", "z"]
-_CUBE = [*_KIND, "level", *_AXES]
+_CUBE = [*_KIND, "level", "i", "j", "k"]
 
 
 def _places(details: DataFrame, most: int) -> DataFrame:
@@ -39,22 +51,78 @@ def _places(details: DataFrame, most: int) -> DataFrame:
             "x": F.cos(latitude) * F.cos(longitude) + 1, "y": F.cos(latitude) * F.sin(longitude) + 1, "z": F.sin(latitude) + 1})
 
 
-def _in_cubes(places: DataFrame, widest: int, finest: int, *columns: str) -> DataFrame:
-    """``places`` once for each size of cube, in the cube that holds them."""
-    sized = places.withColumn("level", F.explode(F.sequence(F.lit(widest), F.lit(finest))))
-    return sized.select(*_KIND, "level", *(F.floor(F.col(axis) / _width(F.col("level"))).alias(axis) for axis in _AXES), *columns)
-
-
 def _width(level: Column) -> Column:
     return F.lit(_WIDEST) / F.pow(F.lit(2.0), level)
 
 
+def _in_cube(places: DataFrame) -> DataFrame:
+    """Adds the position of the cube of size ``level`` that holds each place."""
+    return places.withColumns({name: F.floor(F.col(axis) / _width(F.col("level"))) for name, axis in zip("ijk", _AXES)})
+
+
+def _dealt(places: DataFrame, enough: int) -> DataFrame:
+    """Adds each place's cube, and ``bound``: within it there are ``enough`` priced listings (null: unknown)."""
+    in_all = _in_cube(places.select(*_PLACE, *_AXES, F.size("members").alias("n"), F.explode(
+        F.sequence(F.lit(0), F.lit(_FINEST - 1))).alias("level")))
+    crowded = (in_all.groupBy(*_CUBE).agg(F.sum("n").alias("priced"), F.count(F.lit(1)).alias("places"))
+               .where(F.col("priced") + F.col("places") > _CROWD)
+               .select(*_CUBE, (F.col("priced") >= enough).alias("enough")).checkpoint(eager=True))
+    # Two places in one cube are at most its diagonal apart.
+    levels = in_all.join(small_side(crowded), _CUBE).groupBy(*_PLACE).agg(
+        (F.max("level") + 1).alias("level"), F.min(F.when(F.col("enough"), _width(F.col("level")) * 3 ** 0.5)).alias("bound"))
+    return _in_cube(places.join(levels, _PLACE, "left").fillna(0, ["level"]))
+
+
 def _with_reach(places: DataFrame, enough: int) -> DataFrame:
-    """Adds ``level``, the smallest cube around each place with ``enough`` priced listings (0: none has)."""
-    full = (_in_cubes(places.where(F.size("members") > 0), 1, _FINEST, F.size("members").alias("n"))
-            .groupBy(*_CUBE).agg(F.sum("n").alias("n")).where(F.col("n") >= enough).drop("n"))
-    levels = _in_cubes(places, 1, _FINEST, "latitude", "longitude").join(full, _CUBE).groupBy(*_PLACE).agg(F.max("level").alias("level"))
-    return places.drop("members").join(levels, _PLACE, "left").fillna(0, ["level"])
+    """Adds ``reach``: no farther away than this are the ``enough`` nearest priced listings."""
+    columns = [*_PLACE, *_AXES, "level", "i", "j", "k", "bound"]
+
+    def measured(cube: pa.Table) -> pa.Table:
+        at = np.column_stack([cube[axis].to_numpy() for axis in _AXES])
+        priced = np.repeat(at, cube["n"].to_numpy(), axis=0)
+        reach = np.full(len(at), np.inf)
+        if len(priced) >= enough:
+            step = max(1, _MATRIX // len(priced))
+            for start in range(0, len(at), step):
+                some = at[start:start + step]
+                apart = sum(np.subtract.outer(some[:, axis], priced[:, axis]) ** 2 for axis in range(3))
+                reach[start:start + step] = np.sqrt(np.partition(apart, enough - 1, axis=1)[:, enough - 1])
+        return cube.select(columns).append_column("reach", pa.array(reach))
+
+    counted = places.select(*columns, F.size("members").alias("n"))
+    schema = counted.drop("n").withColumn("reach", F.lit(0.0)).schema
+    found = counted.groupBy(*_CUBE).applyInArrow(measured, schema)
+    # No two places on earth are more than two radiuses apart.
+    return found.withColumn("reach", F.least("reach", "bound", F.lit(2.0)) + _SLACK).drop("bound")
+
+
+def _visits(places: DataFrame, cubes: DataFrame) -> DataFrame:
+    """Each place once for every one of ``cubes`` that its reach touches."""
+    def end(axis: str, sign: int) -> Column:
+        return F.floor((F.col(axis) + sign * F.col("reach")) / _width(F.col("level")))
+
+    inside = F.lit(True)
+    for axis in _AXES:
+        inside = inside & (end(axis, -1) == end(axis, 1))
+    # Cubes as wide as the reach on both sides cover it with two each way.  What
+    # lies there is either cut into smaller cubes or part of a wider one.
+    fitting = F.greatest(F.lit(0), F.least(F.lit(_FINEST), F.floor(1 - F.log2("reach")))).cast("int")
+    looking = places.where(~inside).drop("level", "i", "j", "k").withColumn("fitting", fitting).withColumn(
+        "level", F.explode(F.sequence(F.lit(0), F.col("fitting"))))
+    for name, axis in zip("ijk", _AXES):
+        looking = looking.withColumn(name, F.explode(F.sequence(end(axis, -1), end(axis, 1))))
+    looking = looking.withColumn("wider", F.col("level") < F.col("fitting")).drop("fitting")
+    cube = F.struct("level", "i", "j", "k").alias("cube")
+    up = F.pow(F.lit(2.0), F.col("cube.level") - F.col("level"))
+    around = cubes.select(*_KIND, cube, F.explode(F.sequence(F.lit(0), F.col("level"))).alias("level")).select(
+        *_KIND, "cube", "level", *(F.floor(F.col(f"cube.{name}") / up).alias(name) for name in "ijk"), F.lit(False).alias("wider"))
+    itself = cubes.select(*_KIND, cube, "level", "i", "j", "k", F.lit(True).alias("wider"))
+    touched = looking.join(small_side(around.union(itself)), [*_CUBE, "wider"]).select(*_PLACE, *_AXES, "reach", "cube.*")
+    away = F.lit(0.0)
+    for name, axis in zip("ijk", _AXES):
+        low = F.col(name) * _width(F.col("level"))
+        away = away + F.pow(F.greatest(low - F.col(axis), F.col(axis) - low - _width(F.col("level")), F.lit(0.0)), 2)
+    return places.where(inside).select(touched.columns).union(touched.where(away <= F.col("reach") * F.col("reach")))
 
 
 def _haversine(latitude: Column, longitude: Column, other_latitude: Column, other_longitude: Column) -> Column:
@@ -67,24 +135,19 @@ def _haversine(latitude: Column, longitude: Column, other_latitude: Column, othe
 
 def _nearest(places: DataFrame, most: int) -> DataFrame:
     """Each place with its ``most`` nearest priced listings, its own ones included."""
-    # Two places in one cube are at most its diagonal apart.  Cubes twice as wide
-    # are wider than that, so a few of them cover all that is within reach.
-    reach = F.when(F.col("level") > 0, _width(F.col("level")) * 3 ** 0.5).otherwise(0.0)
-    looking = _with_reach(places, most).withColumn("reach", reach).withColumn("level", F.greatest(F.col("level") - 1, F.lit(0)))
-    for axis in _AXES:
-        looking = looking.withColumn(axis, F.explode(F.sequence(
-            F.floor((F.col(axis) - F.col("reach")) / _width(F.col("level"))), F.floor((F.col(axis) + F.col("reach")) / _width(F.col("level"))))))
-    found = _in_cubes(places.where(F.size("members") > 0), 0, _FINEST - 1, F.col("latitude").alias("_latitude"),
-                      F.col("longitude").alias("_longitude"), "members")
-    apart = _haversine(F.col("latitude"), F.col("longitude"), F.col("_latitude"), F.col("_longitude"))
-    within = (F.col("reach") == 0) | (F.col("apart") <= F.col("reach") * F.col("reach") / 4 * (1 + 1e-9))
+    dealt = _dealt(places, most).checkpoint(eager=True)
+    priced = dealt.where(F.size("members") > 0)
+    cubes = priced.select(*_CUBE).distinct().checkpoint(eager=True)
+    visits = _visits(_with_reach(dealt, most).checkpoint(eager=True), cubes)
+    found = priced.select(*_CUBE, *(F.col(name).alias(f"_{name}") for name in [*_PLACE[2:], *_AXES]), "members")
+    apart = sum((F.pow(F.col(axis) - F.col(f"_{axis}"), 2) for axis in _AXES), F.lit(0.0))
+    pairs = visits.join(found, _CUBE)
     # Rounded to micrometres, so that equal distances are equal whatever their last digits.
-    metres = F.round(2 * EARTH_RADIUS * F.asin(F.sqrt(F.least(F.col("apart"), F.lit(1.0)))), 6)
-    pairs = looking.join(found, _CUBE).withColumn("apart", apart).where(within).select(*_PLACE, metres.alias("metres"), "members")
-    order = Window.partitionBy(*_PLACE).orderBy("metres", F.col("members")[0]["id"])
-    best = pairs.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= most)
+    chord = _haversine(F.col("latitude"), F.col("longitude"), F.col("_latitude"), F.col("_longitude"))
+    metres = F.round(2 * EARTH_RADIUS * F.asin(F.sqrt(F.least(chord, F.lit(1.0)))), 6)
+    within = pairs.where(apart <= F.col("reach") * F.col("reach")).select(*_PLACE, metres.alias("metres"), "members")
     ranked = F.transform("members", lambda member: F.struct("metres", member["id"].alias("id"), member["price"].alias("price")))
-    return best.groupBy(*_PLACE).agg(F.slice(F.array_sort(F.flatten(F.collect_list(ranked))), 1, most).alias("nearest"))
+    return within.groupBy(*_PLACE).agg(F.slice(F.array_sort(F.flatten(F.collect_list(ranked))), 1, most).alias("nearest"))
 
 
 def _median(prices: Column) -> Column:

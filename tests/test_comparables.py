@@ -6,6 +6,7 @@ import math
 import random
 import statistics
 
+from staylens.operators import comparables
 from staylens.operators.comparables import price_comparables
 
 SCHEMA = "id bigint, price string, room_type string, accommodates bigint, latitude double, longitude double, level string"
@@ -48,3 +49,14 @@ def test_repeated_rows_stay_and_count_once(spark):
     found = price_comparables(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sorted(map(tuple, found)) == [(1, 10.0, [2], 20.0), (1, 10.0, [2], 20.0), (2, 20.0, [1], 10.0)]
     assert price_comparables(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_places_look_into_few_cubes(spark):
+    draw = random.Random(3)
+    rows = [(i, "home", 2, 35 + draw.random(), 139 + draw.random(), float(i)) for i in range(4000)]
+    details = spark.createDataFrame(rows, "id bigint, room_type string, accommodates bigint, latitude double, longitude double, price double")
+    dealt = comparables._dealt(comparables._places(details, 11), 11).checkpoint()
+    cubes = dealt.select(*comparables._CUBE).distinct()
+    assert 4 < cubes.count() < 100
+    visits = comparables._visits(comparables._with_reach(dealt, 11), cubes)
+    assert len(rows) < visits.count() < 3 * len(rows)
