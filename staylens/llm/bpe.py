@@ -5,8 +5,8 @@ through its documents in blocks; per block it keeps the distinct words and,
 for each document, the sequence of word numbers, which is the exploded word
 list with its positions in packed form.  The distinct words of all blocks are
 shuffled by word, encoded once, and their ids travel back to the blocks, where
-the documents are put together by position.  Only words, numbers and ids move,
-never one row per word occurrence.
+the documents are put together by position.  Only words and ids move: the
+word numbers are written in buckets by block, and wait there for the ids.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.llm.storage import stored
+from staylens.llm.storage import stored_by
 
 # How byte-level BPE vocabularies of this family cut a text into words.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -41,6 +41,7 @@ _DECODED_AT_ONCE = 500  # documents
 _DOCUMENTS = -1  # the bucket number of a block's row of documents
 _SPLIT_SCHEMA = ("block string, bucket int, doc_ids array<bigint>, n_words array<int>, "
                  "ranks binary, words binary, lengths binary")
+_ENCODED_SCHEMA = "block string, ranks binary, ids binary, counts binary"
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -127,10 +128,9 @@ def _word_encoder(ranks_file: str):
                 counts_column.append(_pack(np.array([len(own) for own in ids])))
                 ids_column.append(_pack(np.array(list(itertools.chain.from_iterable(ids)))))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("block"), batch.column("bucket"), pa.nulls(len(batch), pa.list_(pa.int64())),
-                 pa.nulls(len(batch), pa.list_(pa.int32())), batch.column("ranks"),
+                [batch.column("block"), batch.column("ranks"),
                  pa.array(ids_column, pa.binary()), pa.array(counts_column, pa.binary())],
-                ["block", "bucket", "doc_ids", "n_words", "ranks", "words", "lengths"])
+                ["block", "ranks", "ids", "counts"])
     return encode
 
 
@@ -140,14 +140,12 @@ def _gather(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - counts), counts)
 
 
-def _assemble(table: pa.Table) -> pa.Table:
+def _assemble(block: pa.Table, encoded: pa.Table) -> pa.Table:
     """The ids of a block's documents, from its word numbers and the ids of its words."""
-    rows = table.to_pylist()
-    documents = next(row for row in rows if row["bucket"] == _DOCUMENTS)
-    coded = [row for row in rows if row["bucket"] != _DOCUMENTS]
+    documents, coded = block.to_pylist()[0], encoded.to_pylist()
     ranks = np.concatenate([np.cumsum(_unpack(row["ranks"])) for row in coded] or [np.zeros(0, np.int64)])
-    counts_read = np.concatenate([_unpack(row["lengths"]) for row in coded] or [np.zeros(0, np.int64)]).astype(np.int64)
-    ids = np.concatenate([_unpack(row["words"]) for row in coded] or [np.zeros(0, np.uint32)]).astype(np.int32)
+    counts_read = np.concatenate([_unpack(row["counts"]) for row in coded] or [np.zeros(0, np.int64)]).astype(np.int64)
+    ids = np.concatenate([_unpack(row["ids"]) for row in coded] or [np.zeros(0, np.uint32)]).astype(np.int32)
     starts, counts = np.zeros(len(ranks), np.int64), np.zeros(len(ranks), np.int64)
     starts[ranks], counts[ranks] = np.cumsum(counts_read) - counts_read, counts_read
     words = _unpack(documents["ranks"])
@@ -179,11 +177,13 @@ def encode_documents(docs: DataFrame, ranks_path: str, pattern: str = WORD_PATTE
     spark.sparkContext.addFile(ranks_path)
     n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).alias("text"))
-    split = stored(texts.mapInArrow(_word_splitter(pattern, n_buckets, block_chars), _SPLIT_SCHEMA), "words")
-    words = split.where(F.col("bucket") != _DOCUMENTS).repartition(n_buckets, "bucket")
-    encoded = words.mapInArrow(_word_encoder(os.path.basename(ranks_path)), _SPLIT_SCHEMA)
-    return (split.where(F.col("bucket") == _DOCUMENTS).unionByName(encoded)
-            .groupBy("block").applyInArrow(_assemble, "doc_id bigint, ids array<int>"))
+    split = stored_by(texts.mapInArrow(_word_splitter(pattern, n_buckets, block_chars), _SPLIT_SCHEMA),
+                      "words", "block", n_buckets)
+    words = split.where(F.col("bucket") != _DOCUMENTS).select("block", "bucket", "ranks", "words", "lengths")
+    encoded = words.repartition(n_buckets, "bucket").mapInArrow(_word_encoder(os.path.basename(ranks_path)), _ENCODED_SCHEMA)
+    documents = split.where(F.col("bucket") == _DOCUMENTS).select("block", "doc_ids", "n_words", "ranks")
+    return (documents.groupBy("block").cogroup(encoded.groupBy("block"))
+            .applyInArrow(_assemble, "doc_id bigint, ids array<int>"))
 
 
 def _byte_joiner(ranks_file: str):

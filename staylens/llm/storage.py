@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from staylens.session import fresh_work_dir
@@ -28,3 +30,13 @@ def stored_alone(df: DataFrame, purpose: str) -> DataFrame:
         return stored(df, purpose)
     finally:
         conf.unset(name) if before is None else conf.set(name, before)
+
+
+def stored_by(df: DataFrame, purpose: str, column: str, buckets: int) -> DataFrame:
+    """As ``stored``, with the rows in ``buckets`` by the hash of ``column``: grouping by it shuffles them no more."""
+    spark, name = df.sparkSession, f"{purpose}_{uuid.uuid4().hex}"
+    path = fresh_work_dir(spark, purpose)
+    df.write.format("parquet").bucketBy(buckets, column).option("path", path).saveAsTable(name)
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # only the name: the files of a table with a path of its own stay
+    return table

@@ -65,6 +65,13 @@ def test_bpe_ids_equal_those_of_the_whole_text(docs, rows, nothing):
     assert bpe.encode_documents(nothing, path).count() == 0
 
 
+def test_bpe_shuffles_words_but_no_documents(docs):
+    encoded = bpe.encode_documents(docs, _vocabulary("byte_bpe_multi_50k.tiktoken"))
+    plan = encoded._jdf.queryExecution().executedPlan().toString()
+    to_documents = plan[:plan.index("FileScan")]
+    assert "doc_ids" in to_documents and "Exchange" not in to_documents
+
+
 def test_token_records_round_trip(spark, docs, rows, nothing, tmp_path):
     path, texts, start = _vocabulary("byte_bpe_50k.json"), _texts(rows), 0
     token_records.write_token_records(docs, path, f"{tmp_path}/records", file_text_bytes=50_000)
