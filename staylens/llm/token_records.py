@@ -25,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs
 from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -37,9 +38,14 @@ FILE_TEXT_BYTES = 96_000_000
 _MASK_DELTA = 0xA282EAD8
 _INDEX_SCHEMA = ("doc_id bigint, file string, file_number int, offset bigint, length bigint, "
                  "id_bytes int, n_tokens bigint, tokens_before bigint")
-_TEXTS_AT_ONCE = 2_000_000
+_TEXTS_AT_ONCE = 6_000_000
 _READ_AT_ONCE = 4_000_000
-_KNOWN_PIECES = 800_000
+_KNOWN_PARTS = 800_000
+
+# A space before other white space, or after it at the end (in the syntax of Arrow, where \s is ASCII only).
+_SPACES = r" [\x09-\x0D\x1C-\x1F\x{85}\pZ]|[\x09-\x0D\x1C-\x1F\x{85}\pZ] \z"
+# Between a word, the punctuation or line break after it, and the word after that line break.
+_SEAM = re.compile(r"(?<=[^\W\d_])(?=[,.;:!?\n])|(?<=[,.;:!?])(?=\n)|(?<=\S\n)(?=[^\W\d_])")
 
 
 def masked_crc(data: bytes) -> int:
@@ -64,20 +70,24 @@ def unframe(record: memoryview) -> memoryview:
     return payload
 
 
-def _pieces(text: str) -> list[str]:
-    """A text cut before spaces, where byte-level BPE never joins what is left and right.
+def _at_spaces(texts: list[str]) -> tuple[pa.Array, np.ndarray]:
+    """Texts cut before every space, where byte-level BPE never joins what is left and right: pieces, and how many each has."""
+    cut = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+    counts = cut.value_lengths().to_numpy().astype(np.int64)
+    first = np.zeros(counts.sum(), bool)
+    first[np.cumsum(counts) - counts] = True
+    nothing, space = pa.scalar("", pa.large_string()), pa.scalar(" ", pa.large_string())
+    return pc.binary_join_element_wise(pc.if_else(pa.array(first), nothing, space), cut.flatten(), nothing), counts
 
-    A space inside a run of white space may belong to what precedes it, so
-    such texts are cut only before a space and a letter or digit.
-    """
-    if re.search(r" \s", text):
-        return re.split(r"(?= \w)", text)
-    first, *others = text.split(" ")
-    return [first, *map(" ".__add__, others)]
+
+def _at_words(texts: list[str]) -> tuple[pa.Array, np.ndarray]:
+    """As ``_at_spaces``, for texts where a space may belong to the white space before it: cut before a space and a letter or digit."""
+    cut = [re.split(r"(?= \w)", text) for text in texts]
+    return pa.array(itertools.chain.from_iterable(cut), pa.large_string()), np.array([len(own) for own in cut])
 
 
 class _Encoder:
-    """Encodes many texts at a time; each distinct piece of them goes through the tokenizer once."""
+    """Encodes many texts at a time; each distinct part of them goes through the tokenizer once."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -104,16 +114,35 @@ class _Encoder:
             data = ids.tobytes()
             self.known.update(zip(some, map(data.__getitem__, map(slice, [0, *ends[:-1].tolist()], ends.tolist()))))
 
+    def _payloads(self, pieces: pa.Array, counts: np.ndarray, end: bytes) -> list[bytes]:
+        coded = pieces.dictionary_encode()
+        own_pieces, known = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), self.known
+        if len(known) > _KNOWN_PARTS:
+            known.clear()
+        new = [piece for piece in own_pieces if piece not in known]
+        # Without the punctuation beside it, a word is the same part wherever it stands.
+        parts = {piece: _SEAM.split(piece) for piece in new if not piece[1:].isalpha()}
+        unknown = {piece for piece in new if piece not in parts}
+        unknown.update(part for part in itertools.chain.from_iterable(parts.values()) if part not in known)
+        words = {part for part in unknown if part[:1] == " " and not part[1:2].isspace() and len(part) > 1}
+        self._learn_together(list(words))
+        self._learn(list(unknown - words))
+        joined = {piece: b"".join([known[part] for part in own]) for piece, own in parts.items()}
+        ids = pa.array([*(joined[piece] if piece in joined else known[piece] for piece in own_pieces), end], pa.large_binary())
+        # Taking the pieces' ids in order lays them side by side: a text's ids are one slice.
+        taken = ids.take(pa.array(np.insert(coded.indices.to_numpy(), np.cumsum(counts), len(own_pieces))))
+        ends = np.frombuffer(taken.buffers()[1], np.int64)[np.concatenate([[0], np.cumsum(counts + 1)])].tolist()
+        data = taken.buffers()[2].to_pybytes()
+        return [data[start:stop] for start, stop in zip(ends, ends[1:])]
+
     def encode(self, texts: list[str], end_id: int) -> list[bytes]:
-        pieces = [_pieces(text) for text in texts]
-        if len(self.known) > _KNOWN_PIECES:
-            self.known.clear()
-        new = set().union(*pieces) - self.known.keys()
-        words = [piece for piece in new if piece[:1] == " " and not piece[1:2].isspace() and len(piece) > 1]
-        self._learn_together(words)
-        self._learn(list(new.difference(words)))
-        end = np.array([end_id], self.id_type).tobytes()
-        return [b"".join(map(self.known.__getitem__, own)) + end for own in pieces]
+        end, payloads = np.array([end_id], self.id_type).tobytes(), [b""] * len(texts)
+        spaced = pc.match_substring_regex(pa.array(texts, pa.large_string()), _SPACES).to_pylist()
+        for cut, kind in ((_at_spaces, False), (_at_words, True)):
+            if own := [number for number, found in enumerate(spaced) if found == kind]:
+                for number, payload in zip(own, self._payloads(*cut([texts[i] for i in own]), end)):
+                    payloads[number] = payload
+        return payloads
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list]]:

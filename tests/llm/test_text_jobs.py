@@ -72,6 +72,19 @@ def test_bpe_shuffles_words_but_no_documents(docs):
     assert "doc_ids" in to_documents and "Exchange" not in to_documents
 
 
+def test_record_encoder_learns_a_word_once_and_equals_whole_texts():
+    encoder = token_records._Encoder(_vocabulary("byte_bpe_50k.json"))
+    encoder.encode(["The cat, a cat. My cat!\ncat", "cat: cat"], 0)
+    assert {part for part in encoder.known if "cat" in part} == {" cat", "cat"}
+    # Made-up texts of words, punctuation and every kind of white space.
+    draw = random.Random(5)
+    signs = ["a", "The", "é", "字", "1", "²", " ", " ", "  ", "\n", "\r\n", "\t", "\xa0", "\x1c", "\x85", ".", ",", "!", "'", "'s", "_", "😀"]
+    texts = ["".join(draw.choices(signs, k=draw.randint(0, 12))) for _ in range(5000)]
+    for text, payload in zip(texts, encoder.encode(texts, 0), strict=True):
+        ids = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(payload, encoder.id_type).tolist() == [*ids, 0], repr(text)
+
+
 def test_token_records_round_trip(spark, docs, rows, nothing, tmp_path):
     path, texts, start = _vocabulary("byte_bpe_50k.json"), _texts(rows), 0
     token_records.write_token_records(docs, path, f"{tmp_path}/records", file_text_bytes=50_000)
