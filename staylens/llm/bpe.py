@@ -12,8 +12,8 @@ word numbers are written in buckets by block, and wait there for the ids.
 from __future__ import annotations
 
 import base64
-import itertools
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,7 +35,7 @@ WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 BLOCK_CHARS = 6_000_000
 
 # Words whose ids an encoding task remembers.
-_KNOWN_WORDS = 500_000
+_KNOWN_WORDS = 250_000
 
 _DECODED_AT_ONCE = 500  # documents
 _DOCUMENTS = -1  # the bucket number of a block's row of documents
@@ -76,35 +76,41 @@ def _blocks(batches: Iterator[pa.RecordBatch], block_chars: int) -> Iterator[tup
         yield ids, texts
 
 
+def _split_block(find, block: str, doc_ids: list, texts: list[str], n_buckets: int) -> pa.RecordBatch:
+    # Packed text by text: a block's words as Python strings would take many times its size.
+    found = [pa.array(find(text), pa.large_string()) for text in texts]
+    n_words = [len(words) for words in found]
+    coded = pa.concat_arrays(found).dictionary_encode()
+    del found
+    codes, words = coded.indices.to_numpy(), coded.dictionary
+    # Frequent words get small numbers, which pack well.
+    order = np.argsort(-np.bincount(codes, minlength=len(words)), kind="stable")
+    rank = np.empty(len(order), np.uint32)
+    rank[order] = np.arange(len(order), dtype=np.uint32)
+    rows = [(block, _DOCUMENTS, doc_ids, n_words, _pack(rank[codes]), None, None)]
+    del codes, coded
+    names = np.array(words.take(pa.array(order)).to_pylist(), object)
+    buckets = pd.util.hash_array(names, categorize=False) % n_buckets if len(names) else order
+    by_bucket = np.argsort(buckets, kind="stable")
+    cuts = np.flatnonzero(np.diff(buckets[by_bucket])) + 1
+    for ranks in np.split(by_bucket, cuts) if len(names) else []:
+        own = [name.encode() for name in names[ranks]]
+        rows.append((block, int(buckets[ranks[0]]), None, None, _pack(np.diff(ranks, prepend=0)),
+                     zstandard.compress(b"".join(own), 3), _pack(np.array([len(x) for x in own]))))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(column, kind) for column, kind in zip(zip(*rows), (
+            pa.string(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int32()),
+            pa.binary(), pa.binary(), pa.binary()))],
+        ["block", "bucket", "doc_ids", "n_words", "ranks", "words", "lengths"])
+
+
 def _word_splitter(pattern: str, n_buckets: int, block_chars: int):
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find = regex.compile(pattern).findall
         task = TaskContext.get().partitionId()
         for number, (doc_ids, texts) in enumerate(_blocks(batches, block_chars)):
-            found = [find(text) for text in texts]
-            n_words = [len(words) for words in found]
-            coded = pa.array(itertools.chain.from_iterable(found), pa.large_string()).dictionary_encode()
-            del found
-            codes, words = coded.indices.to_numpy(), coded.dictionary
-            # Frequent words get small numbers, which pack well.
-            order = np.argsort(-np.bincount(codes, minlength=len(words)), kind="stable")
-            rank = np.empty(len(order), np.uint32)
-            rank[order] = np.arange(len(order), dtype=np.uint32)
-            names = np.array(words.take(pa.array(order)).to_pylist(), object)
-            buckets = pd.util.hash_array(names, categorize=False) % n_buckets if len(names) else order
-            block = f"{task}-{number}"
-            rows = [(block, _DOCUMENTS, doc_ids, n_words, _pack(rank[codes]), None, None)]
-            by_bucket = np.argsort(buckets, kind="stable")
-            cuts = np.flatnonzero(np.diff(buckets[by_bucket])) + 1
-            for ranks in np.split(by_bucket, cuts) if len(names) else []:
-                own = [name.encode() for name in names[ranks]]
-                rows.append((block, int(buckets[ranks[0]]), None, None, _pack(np.diff(ranks, prepend=0)),
-                             zstandard.compress(b"".join(own), 3), _pack(np.array([len(x) for x in own]))))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(column, kind) for column, kind in zip(zip(*rows), (
-                    pa.string(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int32()),
-                    pa.binary(), pa.binary(), pa.binary()))],
-                ["block", "bucket", "doc_ids", "n_words", "ranks", "words", "lengths"])
+            yield _split_block(find, f"{task}-{number}", doc_ids, texts, n_buckets)
+            pa.default_memory_pool().release_unused()
     return split
 
 
@@ -112,7 +118,7 @@ def _word_encoder(ranks_file: str):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = read_ranks(SparkFiles.get(ranks_file))
         encoding = tiktoken.Encoding("words", pat_str=r"(?s:.+)", mergeable_ranks=vocabulary, special_tokens={})
-        known: dict[bytes, np.ndarray] = {}  # the words of this task's buckets, each encoded once
+        known: dict[bytes, bytes] = {}  # the words of this task's buckets, each encoded once
         for batch in batches:
             if len(known) > _KNOWN_WORDS:
                 known.clear()
@@ -123,10 +129,10 @@ def _word_encoder(ranks_file: str):
                 for start, end in zip([0, *ends], ends):
                     word = text[start:end]
                     if (own := known.get(word)) is None:
-                        own = known[word] = encoding.encode_ordinary(word.decode())
+                        own = known[word] = array("I", encoding.encode_ordinary(word.decode())).tobytes()
                     ids.append(own)
-                counts_column.append(_pack(np.array([len(own) for own in ids])))
-                ids_column.append(_pack(np.array(list(itertools.chain.from_iterable(ids)))))
+                counts_column.append(_pack(np.array([len(own) for own in ids]) // 4))
+                ids_column.append(_pack(np.frombuffer(b"".join(ids), np.uint32)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("block"), batch.column("ranks"),
                  pa.array(ids_column, pa.binary()), pa.array(counts_column, pa.binary())],

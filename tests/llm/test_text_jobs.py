@@ -5,9 +5,12 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
@@ -72,6 +75,20 @@ def test_bpe_shuffles_words_but_no_documents(docs):
     assert "doc_ids" in to_documents and "Exchange" not in to_documents
 
 
+def test_bpe_splitter_never_holds_a_block_as_single_words(monkeypatch):
+    monkeypatch.setattr(bpe.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    texts = ["ab cd " * 500] * 300
+    batch = pa.record_batch([pa.array(range(300)), pa.array(texts)], ["doc_id", "text"])
+    tracemalloc.start()
+    try:
+        blocks = list(bpe._word_splitter(bpe.WORD_PATTERN, 4, 10_000_000)(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert blocks[0].column("n_words")[0].as_py() == [1001] * 300
+    assert peak < 12 * sum(map(len, texts))
+
+
 def test_record_encoder_learns_a_word_once_and_equals_whole_texts():
     encoder = token_records._Encoder(_vocabulary("byte_bpe_50k.json"))
     encoder.encode(["The cat, a cat. My cat!\ncat", "cat: cat"], 0)
