@@ -15,17 +15,17 @@ are numbered in ascending order of the documents they hold.
 
 from __future__ import annotations
 
+import functools
 import itertools
 import os
-import re
 import struct
+import unicodedata
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import pyarrow.fs
 from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -42,10 +42,8 @@ _TEXTS_AT_ONCE = 6_000_000
 _READ_AT_ONCE = 4_000_000
 _KNOWN_PARTS = 800_000
 
-# A space before other white space, or after it at the end (in the syntax of Arrow, where \s is ASCII only).
-_SPACES = r" [\x09-\x0D\x1C-\x1F\x{85}\pZ]|[\x09-\x0D\x1C-\x1F\x{85}\pZ] \z"
-# Between a word, the punctuation or line break after it, and the word after that line break.
-_SEAM = re.compile(r"(?<=[^\W\d_])(?=[,.;:!?\n])|(?<=[,.;:!?])(?=\n)|(?<=\S\n)(?=[^\W\d_])")
+# Kinds of characters; 0 stands for those that a version of Unicode may see differently.
+_LETTER, _DIGIT, _SIGN, _SPACE = 1, 2, 3, 4
 
 
 def masked_crc(data: bytes) -> int:
@@ -70,20 +68,68 @@ def unframe(record: memoryview) -> memoryview:
     return payload
 
 
-def _at_spaces(texts: list[str]) -> tuple[pa.Array, np.ndarray]:
-    """Texts cut before every space, where byte-level BPE never joins what is left and right: pieces, and how many each has."""
-    cut = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
-    counts = cut.value_lengths().to_numpy().astype(np.int64)
-    first = np.zeros(counts.sum(), bool)
-    first[np.cumsum(counts) - counts] = True
-    nothing, space = pa.scalar("", pa.large_string()), pa.scalar(" ", pa.large_string())
-    return pc.binary_join_element_wise(pc.if_else(pa.array(first), nothing, space), cut.flatten(), nothing), counts
+@functools.cache
+def _kinds() -> np.ndarray:
+    """The kind of every character below 2**16."""
+    old, kinds = unicodedata.ucd_3_2_0.category, np.zeros(1 << 16, np.uint8)
+    for code, char in enumerate(map(chr, range(1 << 16))):
+        category = unicodedata.category(char)
+        if char.isspace():
+            kinds[code] = 0 if "\x1c" <= char <= "\x1f" else _SPACE
+        elif category[0] == old(char)[0] and category != "Cn":
+            kinds[code] = {"L": _LETTER, "N": _DIGIT}.get(category[0], _SIGN)
+    return kinds
 
 
-def _at_words(texts: list[str]) -> tuple[pa.Array, np.ndarray]:
-    """As ``_at_spaces``, for texts where a space may belong to the white space before it: cut before a space and a letter or digit."""
-    cut = [re.split(r"(?= \w)", text) for text in texts]
-    return pa.array(itertools.chain.from_iterable(cut), pa.large_string()), np.array([len(own) for own in cut])
+def _byte_kinds(data: np.ndarray) -> np.ndarray:
+    """For every byte of UTF-8 the kind of its character."""
+    kinds = np.where(np.arange(256) < 128, _kinds()[:256], 0).astype(np.uint8)[data]
+    two = np.flatnonzero(data & 0xE0 == 0xC0)
+    kinds[two] = kinds[two + 1] = _kinds()[(data[two] & 31).astype(np.int32) << 6 | data[two + 1] & 63]
+    three = np.flatnonzero(data & 0xF0 == 0xE0)
+    kinds[three] = kinds[three + 1] = kinds[three + 2] = _kinds()[
+        (data[three] & 15).astype(np.int32) << 12 | (data[three + 1] & 63).astype(np.int32) << 6 | data[three + 2] & 63]
+    return kinds
+
+
+def _buffers(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Where the strings of a fresh array start and end, and their bytes."""
+    _, ends, data = strings.buffers()
+    ends = np.frombuffer(ends, np.int64)[:len(strings) + 1] if len(strings) else np.zeros(1, np.int64)
+    return ends, np.frombuffer(data or b"", np.uint8)[:ends[-1]]
+
+
+def _cut(texts: list[str]) -> tuple[pa.Array, np.ndarray]:
+    """Texts cut where byte-level BPE never joins what is left and right: pieces, and how many each text has.
+
+    A piece is mostly one word with the space before it, or punctuation.
+    """
+    strings = pa.array(texts, pa.large_string())
+    ends, data = _buffers(strings)
+    kinds, blank = _byte_kinds(data), data == ord(" ")
+    solid = (kinds != 0) & (kinds != _SPACE)
+    cut = np.zeros(len(data), bool)
+    # Between two kinds, but not inside "'s".
+    cut[1:] = ((kinds[1:] != kinds[:-1]) & solid[:-1] & (kinds[1:] != 0)
+               & ~((data[:-1] == ord("'")) & (kinds[1:] == _LETTER)))
+    # After a single line break or tab.
+    cut[2:] |= solid[:-2] & (kinds[1:-1] == _SPACE) & ~blank[1:-1] & solid[2:]
+    # Before a space that belongs to what follows it in its text.
+    last = blank[:-1] & solid[1:]
+    inner = ends[1:-1]
+    last[inner[(inner > 0) & (inner < len(data))] - 1] = False
+    cut[:-1] |= last
+    cut[ends[:-1][ends[:-1] < len(data)]] = True
+    starts = np.flatnonzero(cut)
+    pieces = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(np.append(starts, len(data))), strings.buffers()[2])
+    return pieces, np.diff(np.searchsorted(starts, ends))
+
+
+def _byte_names() -> dict[int, str]:
+    """The characters by which byte-level vocabularies write bytes: printable ones as they are, the others from 256 on."""
+    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = itertools.count(256)
+    return {byte: chr(byte if byte in plain else next(others)) for byte in range(256)}
 
 
 class _Encoder:
@@ -93,56 +139,48 @@ class _Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        vocabulary = self.tokenizer.get_vocab()
-        self.id_type = np.dtype("<u2" if max(vocabulary.values()) < 1 << 16 else "<u4")
-        # Byte-level vocabularies write every byte of a token as one character.
-        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self.id_type = np.dtype("<u2" if max(self.tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
+        self.byte_names = _byte_names()
         self.known: dict[str, bytes] = {}
 
-    def _learn(self, pieces: list[str]) -> None:
-        for piece, encoding in zip(pieces, self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)):
-            self.known[piece] = np.array(encoding.ids, self.id_type).tobytes()
-
-    def _learn_together(self, pieces: list[str]) -> None:
-        """Encodes pieces that all start a word as one text, and finds out by their bytes which ids are whose."""
-        for at in range(0, len(pieces), 5000):
-            some = pieces[at:at + 5000]
-            ids = np.array(self.tokenizer.encode_batch_fast(["".join(some)], add_special_tokens=False)[0].ids, self.id_type)
-            piece_ends = np.cumsum([len(piece.encode()) for piece in some])
-            ends = (np.searchsorted(np.cumsum(self.token_bytes[ids]), piece_ends) + 1) * self.id_type.itemsize
-            data = ids.tobytes()
-            self.known.update(zip(some, map(data.__getitem__, map(slice, [0, *ends[:-1].tolist()], ends.tolist()))))
-
-    def _payloads(self, pieces: pa.Array, counts: np.ndarray, end: bytes) -> list[bytes]:
+    def _learn(self, pieces: list[str], ids: Iterable[list[int]]) -> None:
+        ids = list(ids)
+        ends = (np.cumsum([len(own) for own in ids], dtype=np.int64) * self.id_type.itemsize).tolist()
+        data = np.fromiter(itertools.chain.from_iterable(ids), self.id_type).tobytes()
+        self.known.update(zip(pieces, map(data.__getitem__, map(slice, [0, *ends], ends))))
+
+    def _learn_words(self, words: list[str]) -> None:
+        """Letters with or without a space before them: there is nothing to split, so the merges alone do."""
+        names, tokenize = self.byte_names, self.tokenizer.model.tokenize
+        named = "\n".join(words).encode().decode("latin-1").translate(names).split(names[ord("\n")])
+        self._learn(words, ([token.id for token in tokenize(word)] for word in named))
+
+    def _ids_of(self, pieces: pa.Array) -> list[bytes]:
+        """The ids of distinct pieces."""
+        if len(self.known) > _KNOWN_PARTS:
+            self.known.clear()
+        own, known = pieces.to_numpy(zero_copy_only=False).tolist(), self.known
+        new = [number for number, piece in enumerate(own) if piece not in known]
+        if new:
+            ends, data = _buffers(pieces)
+            letters = _byte_kinds(data) == _LETTER
+            letters[ends[:-1]] |= data[ends[:-1]] == ord(" ")
+            is_word = np.logical_and.reduceat(letters, ends[:-1]).tolist()
+            if words := [own[number] for number in new if is_word[number]]:
+                self._learn_words(words)
+            rest = [own[number] for number in new if not is_word[number]]
+            self._learn(rest, (found.ids for found in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)))
+        return list(map(known.__getitem__, own))
+
+    def encode(self, texts: list[str], end_id: int) -> list[bytes]:
+        pieces, counts = _cut(texts)
         coded = pieces.dictionary_encode()
-        own_pieces, known = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), self.known
-        if len(known) > _KNOWN_PARTS:
-            known.clear()
-        new = [piece for piece in own_pieces if piece not in known]
-        # Without the punctuation beside it, a word is the same part wherever it stands.
-        parts = {piece: _SEAM.split(piece) for piece in new if not piece[1:].isalpha()}
-        unknown = {piece for piece in new if piece not in parts}
-        unknown.update(part for part in itertools.chain.from_iterable(parts.values()) if part not in known)
-        words = {part for part in unknown if part[:1] == " " and not part[1:2].isspace() and len(part) > 1}
-        self._learn_together(list(words))
-        self._learn(list(unknown - words))
-        joined = {piece: b"".join([known[part] for part in own]) for piece, own in parts.items()}
-        ids = pa.array([*(joined[piece] if piece in joined else known[piece] for piece in own_pieces), end], pa.large_binary())
+        ids = pa.array([*self._ids_of(coded.dictionary), np.array([end_id], self.id_type).tobytes()], pa.large_binary())
         # Taking the pieces' ids in order lays them side by side: a text's ids are one slice.
-        taken = ids.take(pa.array(np.insert(coded.indices.to_numpy(), np.cumsum(counts), len(own_pieces))))
+        taken = ids.take(pa.array(np.insert(coded.indices.to_numpy(), np.cumsum(counts), len(ids) - 1)))
         ends = np.frombuffer(taken.buffers()[1], np.int64)[np.concatenate([[0], np.cumsum(counts + 1)])].tolist()
-        data = taken.buffers()[2].to_pybytes()
-        return [data[start:stop] for start, stop in zip(ends, ends[1:])]
-
-    def encode(self, texts: list[str], end_id: int) -> list[bytes]:
-        end, payloads = np.array([end_id], self.id_type).tobytes(), [b""] * len(texts)
-        spaced = pc.match_substring_regex(pa.array(texts, pa.large_string()), _SPACES).to_pylist()
-        for cut, kind in ((_at_spaces, False), (_at_words, True)):
-            if own := [number for number, found in enumerate(spaced) if found == kind]:
-                for number, payload in zip(own, self._payloads(*cut([texts[i] for i in own]), end)):
-                    payloads[number] = payload
-        return payloads
+        data = memoryview(taken.buffers()[2])
+        return [bytes(data[start:stop]) for start, stop in zip(ends, ends[1:])]
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list]]:

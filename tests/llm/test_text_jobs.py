@@ -102,6 +102,34 @@ def test_record_encoder_learns_a_word_once_and_equals_whole_texts():
         assert np.frombuffer(payload, encoder.id_type).tolist() == [*ids, 0], repr(text)
 
 
+def test_record_encoder_sends_no_plain_word_through_the_whole_tokenizer():
+    encoder = token_records._Encoder(_vocabulary("byte_bpe_50k.json"))
+    plain, sent = encoder.tokenizer, []
+
+    class Watched:
+        model = plain.model
+
+        def encode_batch_fast(self, texts, **options):
+            sent.extend(texts)
+            return plain.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Watched()
+    text = "Words (some été) stand-alone, 12words\nor \"quoted\" жук."
+    assert np.frombuffer(encoder.encode([text], 0)[0], encoder.id_type).tolist() == [*plain.encode(text).ids, 0]
+    assert sent and not any(char.isalpha() for char in "".join(sent))
+
+
+def test_record_encoder_cuts_beside_rare_characters_as_the_tokenizer_does():
+    encoder = token_records._Encoder(_vocabulary("byte_bpe_50k.json"))
+    # Made-up texts; some of these characters changed their kind between versions of Unicode.
+    draw = random.Random(8)
+    signs = ["a", " ", " ", "\n", "'", "'t", "ß", "\u0301", "\u0663", "\u2177", "\u180e", "\u200b", "\u2028", "\u3000", "\u1c89", "\ua7dc", "𝒜", "."]
+    texts = ["".join(draw.choices(signs, k=draw.randint(0, 8))) for _ in range(5000)]
+    for text, payload in zip(texts, encoder.encode(texts, 0), strict=True):
+        ids = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(payload, encoder.id_type).tolist() == [*ids, 0], repr(text)
+
+
 def test_token_records_round_trip(spark, docs, rows, nothing, tmp_path):
     path, texts, start = _vocabulary("byte_bpe_50k.json"), _texts(rows), 0
     token_records.write_token_records(docs, path, f"{tmp_path}/records", file_text_bytes=50_000)
