@@ -38,9 +38,9 @@ FILE_TEXT_BYTES = 96_000_000
 _MASK_DELTA = 0xA282EAD8
 _INDEX_SCHEMA = ("doc_id bigint, file string, file_number int, offset bigint, length bigint, "
                  "id_bytes int, n_tokens bigint, tokens_before bigint")
-_TEXTS_AT_ONCE = 6_000_000
+_TEXTS_AT_ONCE = 3_000_000
 _READ_AT_ONCE = 4_000_000
-_KNOWN_PARTS = 800_000
+_KNOWN_PARTS = 400_000
 
 # Kinds of characters; 0 stands for those that a version of Unicode may see differently.
 _LETTER, _DIGIT, _SIGN, _SPACE = 1, 2, 3, 4
