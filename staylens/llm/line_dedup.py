@@ -11,6 +11,8 @@ expressions.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,29 +29,37 @@ def _place() -> Column:
     return F.struct(*_PLACE)
 
 
-def _words(line: str) -> Column:
-    """The words of a line that has any."""
-    return F.split(F.btrim(line, F.lit(" \t\n\v\f\r")), r"[ \t-\r]+")
+def _plain(line: str) -> Column:
+    """The words of a line with one blank between them; most lines are like that but for blanks around them."""
+    text = F.col(line)
+    other_blanks = reduce(Column.__or__, (F.contains(text, F.lit(blanks)) for blanks in ("  ", "\t", "\v", "\f", "\r")))
+    return F.trim(F.when(other_blanks, F.regexp_replace(text, r"[ \t-\r]+", " ")).otherwise(text))
 
 
 def _half_keys(least: int) -> Column:
-    """Hashes of a line's halves, as the shorter and as the longer line of a pair."""
-    keys = []
-    for shorter in (F.col("n"), F.col("n") - 1):
-        half = F.floor(shorter / 2).cast("int")
-        first = F.xxhash64(F.lit(0), shorter, F.slice("words", 1, F.greatest(half, F.lit(0))))
-        second = F.xxhash64(F.lit(1), shorter, F.slice("words", F.greatest(F.col("n") - shorter + half + 1, F.lit(1)),
-                                                       F.greatest(shorter - half, F.lit(0))))
-        keys += [F.when(shorter >= least, F.struct(F.lit(is_first).alias("is_first"), key.alias("half")))
-                 for is_first, key in ((True, first), (False, second))]
-    return F.array_compact(F.array(*keys))
+    """Hashes of the halves of ``plain``, a line of ``n`` words; null for lines too short to compare.
+
+    The first half has the smaller part of an odd number of words.  The other
+    line of a pair can have one word less, which shortens one of the halves.
+    """
+    half = F.floor(F.col("n") / 2).cast("int")
+
+    def key(is_first: Column, size: Column) -> Column:
+        words = F.call_function("substring_index", F.col("plain"), F.lit(" "), F.when(is_first, size).otherwise(-size))
+        return F.struct(is_first.alias("is_first"), F.xxhash64(is_first, words).alias("half"))
+
+    even = F.col("n") % 2 == 0
+    own = [key(F.lit(True), half), key(F.lit(False), F.col("n") - half)]
+    shorter = key(even, F.when(even, half - 1).otherwise(half))
+    return F.when(F.col("n") > least, F.array(*own, shorter)).when(F.col("n") == least, F.array(*own))
 
 
 def _distinct_lines(lines: DataFrame, least: int) -> DataFrame:
-    """Each different line once: its hashes, first place and half keys."""
-    words = lines.select(*_PLACE, "h1", "h2", _words("text").alias("words")).withColumn("n", F.size("words"))
+    """Each different line once: its hashes, how often it stands, its first place and half keys."""
+    blanks = F.octet_length("plain") - F.octet_length(F.replace("plain", F.lit(" "), F.lit("")))
+    words = lines.select(*_PLACE, "h1", "h2", _plain("text").alias("plain")).withColumn("n", blanks + 1)
     keys = words.select(*_PLACE, "h1", "h2", _half_keys(least).alias("halves"))
-    return keys.groupBy("h1", "h2").agg(F.min(F.struct(*_PLACE, "halves")).alias("first"))
+    return keys.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("times"), F.min(F.struct(*_PLACE, "halves")).alias("first"))
 
 
 def _without(words: Column, at: Column) -> Column:
@@ -58,6 +68,11 @@ def _without(words: Column, at: Column) -> Column:
     return F.when(at < 0, words).otherwise(F.concat(F.slice(words, 1, F.greatest(at, F.lit(0))), rest))
 
 
+def _repeated(rows: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` that stand in several rows, to be joined without sorting those rows."""
+    return rows.groupBy(key).count().where("count > 1").select(key).hint("shuffle_hash")
+
+
 def _near_lines(candidates: DataFrame) -> DataFrame:
     """Places of candidate lines that have an earlier line within one word edit.
 
@@ -76,10 +91,13 @@ def _near_lines(candidates: DataFrame) -> DataFrame:
     after = F.bit_xor("moved").over(in_line).bitwiseXOR(F.bit_xor("moved").over(so_far))
     middle = F.col("n") / 2  # the halves of a pair of lines meet within one word of it
     differs = (F.col("same_first") & (F.col("at") >= middle - 1)) | (F.col("same_second") & (F.col("at") <= middle + 1))
-    variants = (words.withColumn("variant", before.bitwiseXOR(after)).where(differs)
-                .select(_place().alias("place"), "at", "variant"))
-    wholes = words.groupBy(*_PLACE).agg(F.bit_xor("here").alias("variant")).select(
-        _place().alias("place"), F.lit(-1).alias("at"), "variant")
+    variants = words.withColumn("variant", before.bitwiseXOR(after)).where(differs).select(*_PLACE, "at", "variant")
+    wholes = words.groupBy(*_PLACE).agg(F.bit_xor("here").alias("variant")).select(*_PLACE, F.lit(-1).alias("at"), "variant")
+    keys = stored(variants.union(wholes), "line-variants")
+    # Most variants stand alone; the others are few enough to be joined in three ways.
+    shared = stored(keys.join(_repeated(keys, "variant"), "variant").select(_place().alias("place"), "at", "variant"),
+                    "shared-variants")
+    variants, wholes = shared.where("at >= 0"), shared.where("at < 0")
 
     def earlier(lines: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
         first = others.groupBy(*keys).agg(F.min(F.struct("place", F.col("at").alias("left_out"))).alias("other"))
@@ -111,15 +129,13 @@ def remove_repeated_lines(docs: DataFrame, near_line_words: int = NEAR_LINE_WORD
     lines = lines.withColumns({"h1": F.xxhash64("text"), "h2": F.hash("text")})
     distinct = stored(_distinct_lines(lines, near_line_words), "lines")
 
+    kept = F.struct(*(f"first.{name}" for name in _PLACE)).alias("kept")
     equal = (lines.select("h1", "h2", _place().alias("place"))
-             .join(distinct.select("h1", "h2", F.struct(*(f"first.{name}" for name in _PLACE)).alias("kept")), ["h1", "h2"])
+             .join(distinct.where("times > 1").select("h1", "h2", kept), ["h1", "h2"])
              .where(F.col("place") > F.col("kept")).select("place.*"))
 
     halves = distinct.select("first.*").select(*_PLACE, F.inline("halves"))
-    place_hash = F.xxhash64(*_PLACE)
-    shared = (halves.groupBy("half").agg(F.min(place_hash).alias("_a"), F.max(place_hash).alias("_b"))
-              .where("_a != _b").select("half"))
-    partners = (halves.join(shared, "half").groupBy(*_PLACE)
+    partners = (halves.join(_repeated(halves, "half"), "half").groupBy(*_PLACE)
                 .agg(F.bool_or("is_first").alias("same_first"), F.bool_or(~F.col("is_first")).alias("same_second"))
                 .groupBy("doc", "copy").agg(F.collect_list(F.struct("line", "same_first", "same_second")).alias("wanted")))
     all_lines = F.split("text", "\n")
@@ -127,7 +143,7 @@ def remove_repeated_lines(docs: DataFrame, near_line_words: int = NEAR_LINE_WORD
     candidates = (texts.join(partners, ["doc", "copy"]).withColumn("all_lines", all_lines)
                   .select("doc", "copy", F.explode(F.transform("wanted", lambda own: own.withField(
                       "text", F.get("all_lines", own["line"])))).alias("own"))
-                  .select("doc", "copy", "own.*").withColumn("words", _words("text")).drop("text")
+                  .select("doc", "copy", "own.*").withColumn("words", F.split(_plain("text"), " ")).drop("text")
                   .dropDuplicates(list(_PLACE)))
     near = _near_lines(stored(candidates, "candidate-lines"))
 

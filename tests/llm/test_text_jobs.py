@@ -263,6 +263,23 @@ def test_lines_one_word_apart(spark):
     assert [row["text"] for row in cut if row["text"]] == [" ".join(line) for line in kept]
 
 
+def test_three_half_keys_find_every_line_one_word_apart(spark):
+    draw = random.Random(5)
+    pairs = []
+    for size in range(5, 14):
+        words = [f"w{i}" for i in range(size)]
+        for at in range(size):
+            pairs += [(words, words[:at] + ["X"] + words[at + 1:]), (words, words[:at] + ["X"] + words[at:])]
+    blanks = [" ", "  ", "\t", " \r", "\v\f"]
+    lines = [(i, copy, 0, "".join(word + draw.choice(blanks) for word in line), 2 * i + copy, 0)
+             for i, pair in enumerate(pairs) for copy, line in enumerate(pair)]
+    frame = spark.createDataFrame(lines, "doc bigint, copy int, line int, text string, h1 bigint, h2 int")
+    keys = {(row["first"]["doc"], row["first"]["copy"]): set(row["first"]["halves"])
+            for row in line_dedup._distinct_lines(frame, 5).collect()}
+    assert all(keys[i, 0] & keys[i, 1] for i in range(len(pairs)))
+    assert max(map(len, keys.values())) == 3
+
+
 def test_mix_meets_its_targets(docs, rows, nothing):
     mix = mixing.mix_documents(docs, blocks=8)
     result = sorted(map(tuple, mix.collect()))
