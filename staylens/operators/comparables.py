listing_price_comparables: keep lone places from being compared with whole cities

Symptom: ranking the nearest listings spilled to disk; one stage held 48 million candidate pairs for 595,703 places.
Evidence: 6,176 places whose own cube has fewer than eleven priced listings made 39 million of these pairs. Their search distance was the diagonal of a wider, crowded cube, so some were compared with 138,170 listings.
Fix: such a place now searches no farther than the far end of the nearest cube that has enough priced listings. Results are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 599 -> 417 s, shuffle 1.71 -> 0.75 GB, spill 1.08 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 18 -> 5 s, peak JVM execution memory of a task 73 -> 73 MB; at 6 GB of input CPU 2128 -> 980 s, shuffle 11.77 -> 4.46 GB, spill 8.81 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 71 -> 10 s, peak JVM execution memory of a task 243 -> 289 MB; with hot keys, at 1 GB of input CPU 604 -> 392 s, shuffle 1.71 -> 0.75 GB, spill 1.08 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 14 -> 4 s, peak JVM execution memory of a task 73 -> 73 MB.

@@ -5,8 +5,10 @@ kilometres in the country.  Space is cut into cubes, and crowded cubes into
 halves again, until each holds a few hundred places.  The listings in a place's
 own cube bound how far away the nearest ones can be.  Most places have all of
 that distance inside their cube; the others also look into those cubes that it
-touches.  Only listings within the bound leave the cube where they were
-compared, so what is sent around grows with the listings alone.
+touches.  A place in a nearly empty cube has no such bound and takes the far end
+of the nearest cube with enough listings.  Only listings within the bound leave
+the cube where they were compared, so what is sent around grows with the
+listings alone.
 """
 
 from __future__ import annotations
@@ -74,7 +76,10 @@ def _dealt(places: DataFrame, enough: int) -> DataFrame:
 
 
 def _with_reach(places: DataFrame, enough: int) -> DataFrame:
-    """Adds ``reach``: no farther away than this are the ``enough`` nearest priced listings."""
+    """Adds ``reach``: no farther away than this are the ``enough`` nearest priced listings.
+
+    ``alone`` marks places whose own cube holds fewer; their reach is that of a wider cube.
+    """
     columns = [*_PLACE, *_AXES, "level", "i", "j", "k", "bound"]
 
     def measured(cube: pa.Table) -> pa.Table:
@@ -93,7 +98,27 @@ def _with_reach(places: DataFrame, enough: int) -> DataFrame:
     schema = counted.drop("n").withColumn("reach", F.lit(0.0)).schema
     found = counted.groupBy(*_CUBE).applyInArrow(measured, schema)
     # No two places on earth are more than two radiuses apart.
-    return found.withColumn("reach", F.least("reach", "bound", F.lit(2.0)) + _SLACK).drop("bound")
+    return found.withColumns({"reach": F.least("reach", "bound", F.lit(2.0)) + _SLACK, "alone": F.col("reach") == np.inf}).drop("bound")
+
+
+def _cubes(priced: DataFrame) -> DataFrame:
+    """Every cube with priced listings: how many, and between which ends of each axis."""
+    ends = [end(axis).alias(f"{name}_{axis}") for axis in _AXES for name, end in (("low", F.min), ("high", F.max))]
+    return priced.groupBy(*_CUBE).agg(F.sum(F.size("members")).alias("priced"), *ends)
+
+
+def _with_near_reach(places: DataFrame, cubes: DataFrame, enough: int) -> DataFrame:
+    """Shortens the reach of places that are ``alone`` to the far end of the nearest cube with ``enough`` priced listings.
+
+    A wider cube around such a place can hold a whole city, which the place would be compared with.
+    """
+    alone = places.where("alone")
+    far = F.sqrt(sum((F.pow(F.greatest(F.col(axis) - F.col(f"low_{axis}"), F.col(f"high_{axis}") - F.col(axis)), 2)
+                      for axis in _AXES), F.lit(0.0)))
+    nearest = (_visits(alone, cubes).join(cubes.where(F.col("priced") >= enough), _CUBE)
+               .groupBy(*_PLACE).agg((F.min(far) + _SLACK).alias("far")))
+    shortened = alone.join(nearest, _PLACE, "left").withColumn("reach", F.least("reach", "far")).select(places.columns)
+    return places.where(~F.col("alone")).union(shortened.checkpoint(eager=True))
 
 
 def _visits(places: DataFrame, cubes: DataFrame) -> DataFrame:
@@ -137,8 +162,9 @@ def _nearest(places: DataFrame, most: int) -> DataFrame:
     """Each place with its ``most`` nearest priced listings, its own ones included."""
     dealt = _dealt(places, most).checkpoint(eager=True)
     priced = dealt.where(F.size("members") > 0)
-    cubes = priced.select(*_CUBE).distinct().checkpoint(eager=True)
-    visits = _visits(_with_reach(dealt, most).checkpoint(eager=True), cubes)
+    cubes = _cubes(priced).checkpoint(eager=True)
+    reaching = _with_near_reach(_with_reach(dealt, most).checkpoint(eager=True), cubes, most)
+    visits = _visits(reaching, cubes)
     found = priced.select(*_CUBE, *(F.col(name).alias(f"_{name}") for name in [*_PLACE[2:], *_AXES]), "members")
     apart = sum((F.pow(F.col(axis) - F.col(f"_{axis}"), 2) for axis in _AXES), F.lit(0.0))
     pairs = visits.join(found, _CUBE)

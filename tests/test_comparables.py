@@ -60,3 +60,19 @@ def test_places_look_into_few_cubes(spark):
     assert 4 < cubes.count() < 100
     visits = comparables._visits(comparables._with_reach(dealt, 11), cubes)
     assert len(rows) < visits.count() < 3 * len(rows)
+
+
+def test_lone_places_are_compared_with_the_near_side_of_a_city_only(spark):
+    draw = random.Random(4)
+    rows = [(i, "home", 2, 35 + draw.random(), 139 + draw.random(), float(i)) for i in range(4000)]
+    rows += [(5000, "home", 2, 37.0, 140.5, 1.0), (5001, "home", 2, -20.0, 30.0, 1.0), (5002, "home", 2, 34.5, 138.0, None)]
+    details = spark.createDataFrame(rows, "id bigint, room_type string, accommodates bigint, latitude double, longitude double, price double")
+    dealt = comparables._dealt(comparables._places(details, 11), 11).checkpoint()
+    cubes = comparables._cubes(dealt.where("size(members) > 0")).checkpoint()
+    reaching = comparables._with_near_reach(comparables._with_reach(dealt, 11).checkpoint(), cubes, 11).collect()
+    assert len(reaching) == len(rows)
+    lone = [place for place in reaching if place["alone"]]
+    assert {(37.0, 140.5), (-20.0, 30.0), (34.5, 138.0)} <= {(place["latitude"], place["longitude"]) for place in lone}
+    for place in lone:
+        within = sum(math.dist([place[axis] for axis in "xyz"], [other[axis] for axis in "xyz"]) <= place["reach"] for other in reaching)
+        assert 11 <= within < 1000
