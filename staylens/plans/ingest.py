@@ -46,9 +46,9 @@ def load_well_formed_reviews(spark: SparkSession, csv_path: str, parquet_path: s
     The quarantine holds the full text of each malformed record and the reason.
     Both folders must be new.  Returns the table read back.
     """
-    typed, malformed = csv.read_well_formed(spark, csv_path, tables.REVIEWS)
-    files.write_parquet_new(typed, parquet_path)
-    files.write_parquet_new(malformed, quarantine_path)
+    with csv.read_well_formed(spark, csv_path, tables.REVIEWS) as (typed, malformed):
+        files.write_parquet_new(typed, parquet_path)
+        files.write_parquet_new(malformed, quarantine_path)
     return files.read_parquet(spark, parquet_path)
 
 

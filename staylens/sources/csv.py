@@ -9,12 +9,14 @@ unquoted field and empty text an empty quoted field; the two stay apart.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from staylens.session import checkpoint_root
-
 # A null marker that never occurs as a whole field, so that only an empty
 # unquoted field reads as null and an empty quoted field stays empty text.
 _NULL_MARKER = "\u0000"
@@ -87,21 +89,26 @@ def read_typed(spark: SparkSession, path: str, schema: T.StructType, multi_line:
     return typed, malformed
 
 
-def read_well_formed(spark: SparkSession, path: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+@contextmanager
+def read_well_formed(spark: SparkSession, path: str, schema: T.StructType) -> Iterator[tuple[DataFrame, DataFrame]]:
     """(typed rows, malformed records) of a header CSV file read against a declared schema.
 
     A record is malformed when it has more or fewer fields than ``schema`` or a
     field does not read as its column's type.  Malformed records are (record,
-    reason) with their full text.  The file is parsed once, with all columns, so
-    which records are malformed does not depend on what is selected later.
+    reason) with their full text.  The file is parsed with all columns, so which
+    records are malformed does not depend on what is selected later.  It is parsed
+    by the first job that uses either frame; the others read the parsed records
+    from the executors' disks, where they stay until the context ends.
     """
-    checkpoint_root(spark)
     columns = T.StructType([*schema.fields, T.StructField("_record", T.StringType())])
     rows = (spark.read.schema(columns).option("header", True).option("multiLine", True).option("quote", '"')
             .option("escape", '"').option("nullValue", _NULL_MARKER)
-            .option("columnNameOfCorruptRecord", "_record").csv(path).checkpoint(eager=True))
+            .option("columnNameOfCorruptRecord", "_record").csv(path).persist(StorageLevel.DISK_ONLY))
     as_text = ", ".join(f"`{name}` string" for name in schema.names) + ", _record string"
     fields = F.from_csv("_record", as_text, {"quote": '"', "escape": '"', "multiLine": "true", "columnNameOfCorruptRecord": "_record"})
     reason = F.when(fields["_record"].isNotNull(), "wrong number of fields").otherwise("unreadable value")
     malformed = rows.where(F.col("_record").isNotNull()).select(F.col("_record").alias("record"), reason.alias("reason"))
-    return rows.where(F.col("_record").isNull()).drop("_record"), malformed
+    try:
+        yield rows.where(F.col("_record").isNull()).drop("_record"), malformed
+    finally:
+        rows.unpersist()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import json
 import os
 from fractions import Fraction
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 
 from staylens.operators import geo, prices
 from staylens.plans import ingest, recommender
-from staylens.sources import tables
+from staylens.session import checkpoint_root
+from staylens.sources import csv, tables
 
 
 def _inside(rings, x, y) -> bool:
@@ -116,3 +118,19 @@ def test_malformed_records_go_to_the_quarantine(spark, scratch_dir):
         (1, 10, "2018-01-01", 5, "Ana", 'Calm, "very" calm\nindeed'), (1, 11, "no date", 5, "Ana", None), (2, 12, None, None, None, "fine")]
     assert rows.select("id").count() == 3
     assert {row["record"]: row["reason"] for row in spark.read.parquet(quarantine).collect()} == bad
+
+
+def test_records_are_parsed_once_and_no_copy_stays(spark, scratch_dir):
+    # Made-up reviews, one of them damaged on purpose.
+    path = os.path.join(scratch_dir, "reviews.csv")
+    with open(path, "w", encoding="utf-8") as file:
+        file.write("\n".join([",".join(tables.REVIEWS.names), "1,10,2018-01-01,5,Ana,fine", "n/a,11,2018-01-01,5,Ana,fine"]) + "\n")
+    copies = os.path.join(checkpoint_root(spark), "*", "rdd-*")
+    stored, cached = set(glob.glob(copies)), set(spark.sparkContext._jsc.getPersistentRDDs())
+    with csv.read_well_formed(spark, path, tables.REVIEWS) as (typed, malformed):
+        assert [row["id"] for row in typed.collect()] == [10]
+        with open(path, "w", encoding="utf-8") as file:
+            file.write("another file\n")
+        assert [row["record"] for row in malformed.collect()] == ["n/a,11,2018-01-01,5,Ana,fine"]
+    assert set(glob.glob(copies)) <= stored
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
