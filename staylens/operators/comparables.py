listing_price_comparables: size the comparing tasks by the places they hold

Symptom: with shuffle partitions of 64 MB, comparing the places still spilled 192 MB.
Evidence: two tasks read 89 MB of places and ranked about eleven million pairs made from them. Adaptive execution sizes tasks by what they read, not by the pairs.
Fix: one task now compares about 100 cubes of places, however large the table and the shuffle partitions are. Results are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 599 -> 417 s, shuffle 1.71 -> 0.75 GB, spill 1.08 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 18 -> 5 s, peak JVM execution memory of a task 73 -> 73 MB; at 6 GB of input CPU 2128 -> 980 s, shuffle 11.77 -> 4.46 GB, spill 8.81 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 71 -> 10 s, peak JVM execution memory of a task 243 -> 289 MB; with hot keys, at 1 GB of input CPU 604 -> 392 s, shuffle 1.71 -> 0.75 GB, spill 1.08 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 14 -> 4 s, peak JVM execution memory of a task 73 -> 73 MB.

@@ -30,6 +30,9 @@ _FINEST = 20
 # Cubes with more places and priced listings than this are cut in halves.
 _CROWD = 600
 
+# One task compares the places of about this many cubes.
+_CUBES_A_TASK = 100
+
 # Distances in one matrix: 16 MB.
 _MATRIX = 2_000_000
 
@@ -167,7 +170,9 @@ def _nearest(places: DataFrame, most: int) -> DataFrame:
     visits = _visits(reaching, cubes)
     found = priced.select(*_CUBE, *(F.col(name).alias(f"_{name}") for name in [*_PLACE[2:], *_AXES]), "members")
     apart = sum((F.pow(F.col(axis) - F.col(f"_{axis}"), 2) for axis in _AXES), F.lit(0.0))
-    pairs = visits.join(found, _CUBE)
+    # A task ranks many more pairs than it reads places, so tasks are not sized by what they read.
+    tasks = cubes.count() // _CUBES_A_TASK + 1
+    pairs = visits.repartition(tasks, *_CUBE).join(found.repartition(tasks, *_CUBE), _CUBE)
     # Rounded to micrometres, so that equal distances are equal whatever their last digits.
     chord = _haversine(F.col("latitude"), F.col("longitude"), F.col("_latitude"), F.col("_longitude"))
     metres = F.round(2 * EARTH_RADIUS * F.asin(F.sqrt(F.least(chord, F.lit(1.0)))), 6)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 import statistics
 
 from staylens.operators import comparables
@@ -76,3 +77,15 @@ def test_lone_places_are_compared_with_the_near_side_of_a_city_only(spark):
     for place in lone:
         within = sum(math.dist([place[axis] for axis in "xyz"], [other[axis] for axis in "xyz"]) <= place["reach"] for other in reaching)
         assert 11 <= within < 1000
+
+
+def test_comparison_tasks_grow_with_the_cubes(spark, monkeypatch):
+    draw = random.Random(3)
+    rows = [(i, "home", 2, 35 + draw.random(), 139 + draw.random(), float(i)) for i in range(4000)]
+    details = spark.createDataFrame(rows, "id bigint, room_type string, accommodates bigint, latitude double, longitude double, price double")
+    places = comparables._places(details, 11).checkpoint()
+    cubes = comparables._dealt(places, 11).select(*comparables._CUBE).distinct().count()
+    for a_task in (1, 3):
+        monkeypatch.setattr(comparables, "_CUBES_A_TASK", a_task)
+        plan = comparables._nearest(places, 11)._jdf.queryExecution().optimizedPlan().toString()
+        assert re.findall(r"RepartitionByExpression \[.*\], (\d+)", plan) == [str(cubes // a_task + 1)] * 2
